@@ -54,7 +54,7 @@ def date_grid(prices: DataFrame) -> DataFrame:
     return grid.join(prices, ["trade_date", "ticker"], "left")
 
 
-def daily_returns(prices: DataFrame, gaps: str = "skip") -> DataFrame:
+def daily_returns(prices: DataFrame, gaps: str = "skip", keys: tuple[str, ...] = ()) -> DataFrame:
     """Simple daily return per ticker, rounded half to even to 6 places.
 
     ``gaps`` chooses how missing closes are treated:
@@ -66,12 +66,16 @@ def daily_returns(prices: DataFrame, gaps: str = "skip") -> DataFrame:
     * ``null`` -- one row per calendar date and ticker; a gap and the day
       after it are NULL.
 
-    A previous close of 0 gives NULL instead of an error.
+    A previous close of 0 gives NULL instead of an error. ``keys`` names
+    outer columns (such as a watchlist id) that make separate series of the
+    same ticker; they are kept in front of the output columns.
     """
     if gaps == "skip":
         p = priced(prices)
-        ret = _simple_return(F.col("close_price"), F.lag("close_price").over(by_ticker()))
-        return p.select("trade_date", "ticker", ret.alias("daily_return"))
+        ret = _simple_return(F.col("close_price"), F.lag("close_price").over(by_ticker(*keys)))
+        return p.select(*keys, "trade_date", "ticker", ret.alias("daily_return"))
+    if keys:
+        raise ValueError("calendar gap modes take a single panel without outer keys")
     grid = date_grid(prices)
     if gaps == "pad":
         filled = F.last("close_price", ignorenulls=True).over(running())

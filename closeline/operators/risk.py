@@ -57,7 +57,7 @@ def rolling_volatility(returns: DataFrame, window: int = 30, periods: int = 252)
     )
 
 
-def summary_stats(prices: DataFrame, periods: int = 252) -> DataFrame:
+def summary_stats(prices: DataFrame, periods: int = 252, keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per ticker with at least one non-NULL close.
 
     start/end date and price (2 places), total return from the 4-place closes
@@ -65,19 +65,21 @@ def summary_stats(prices: DataFrame, periods: int = 252) -> DataFrame:
     lowest unrounded drawdown and the number of priced days; all half to even.
 
     The window and the aggregate share the ticker partitioning, so the plan
-    has one exchange for both.
+    has one exchange for both. ``keys`` adds outer grouping columns (such as a
+    watchlist id), kept in front of the output columns.
     """
     p = priced(prices)
-    prev = F.lag("close_price").over(by_ticker())
-    peak = F.max("close_price").over(running())
+    prev = F.lag("close_price").over(by_ticker(*keys))
+    peak = F.max("close_price").over(running(*keys))
     steps = p.select(
+        *keys,
         "ticker",
         "trade_date",
         "close_price",
         (safe_divide(F.col("close_price"), prev) - F.lit(1.0)).alias("ret"),
         safe_divide(F.col("close_price") - peak, peak).alias("dd"),
     )
-    agg = steps.groupBy("ticker").agg(
+    agg = steps.groupBy(*keys, "ticker").agg(
         F.min("trade_date").alias("start_date"),
         F.max("trade_date").alias("end_date"),
         F.min_by("close_price", "trade_date").alias("first_close"),
@@ -88,6 +90,7 @@ def summary_stats(prices: DataFrame, periods: int = 252) -> DataFrame:
     )
     total = safe_divide(F.col("last_close") - F.col("first_close"), F.col("first_close"))
     return agg.select(
+        *keys,
         "ticker",
         "start_date",
         "end_date",

@@ -10,8 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closeline.operators import correlation, prices, returns, risk
-from closeline.sources.tables import read_quotes
+from closeline.functions.lineage import materialize
+from closeline.operators import (
+    correlation,
+    prices,
+    quality,
+    reports,
+    reshape,
+    returns,
+    risk,
+    watchlists,
+)
+from closeline.sources.tables import read_quotes, read_table
 
 
 def _prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +105,193 @@ def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def correlation_matrix_pairwise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Textbook pair correlation over shared dates."""
     return correlation.correlation_matrix(_returns(spark, tables_dir), moments="pairwise")
+
+
+def top_correlated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most correlated pairs with at least 60 shared return dates."""
+    rets = materialize(_returns(spark, tables_dir))
+    pairs = correlation.pairwise_correlation(correlation.pair_sums(rets))
+    return correlation.top_correlated_pairs(pairs, k=20, min_shared=60)
+
+
+def high_correlation_pairs_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Screen for pairs correlated at 0.8 or more over at least 60 shared dates."""
+    return correlation.high_correlation_screen(_returns(spark, tables_dir), threshold=0.8, min_shared=60)
+
+
+def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.summary_stats(_prices(spark, tables_dir))
+
+
+def total_return_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickers ranked by total return."""
+    return reports.total_return_ranking(_summary(spark, tables_dir))
+
+
+def volatility_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickers ranked by annualised volatility, with return per unit of risk."""
+    return reports.volatility_ranking(_summary(spark, tables_dir))
+
+
+def annual_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual returns as a ticker-by-year heatmap (2016 to 2026)."""
+    return reports.annual_matrix(returns.annual_returns(_prices(spark, tables_dir)))
+
+
+def vw_cumulative_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reporting view of running compound returns, registered as vw_cumulative_returns."""
+    view = reports.cumulative_view(returns.cumulative_returns(_returns(spark, tables_dir)))
+    return reports.register_view(spark, view, "vw_cumulative_returns")
+
+
+def vw_monthly_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reporting view of compound monthly returns, registered as vw_monthly_performance."""
+    view = reports.monthly_view(returns.monthly_returns(_returns(spark, tables_dir)))
+    return reports.register_view(spark, view, "vw_monthly_performance")
+
+
+def vw_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reporting view of daily drawdowns, registered as vw_drawdown."""
+    view = reports.drawdown_view(risk.drawdown(_prices(spark, tables_dir)))
+    return reports.register_view(spark, view, "vw_drawdown")
+
+
+def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price rows per ticker, NULL prices included."""
+    return quality.row_counts(_prices(spark, tables_dir))
+
+
+def date_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last price date per ticker."""
+    return quality.date_ranges(_prices(spark, tables_dir))
+
+
+def missing_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price dates against return dates per ticker."""
+    p = _prices(spark, tables_dir)
+    return quality.missing_returns(p, returns.daily_returns(p))
+
+
+def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared-rule violations of the three base tables."""
+    quotes = read_quotes(spark, tables_dir)
+    p = prices.select_closes(quotes)
+    return quality.constraint_violations(quotes, returns.daily_returns(p), risk.summary_stats(p))
+
+
+def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the three base tables."""
+    p = _prices(spark, tables_dir)
+    return quality.load_counts(p, returns.daily_returns(p), risk.summary_stats(p))
+
+
+def delivery_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys delivered more than once."""
+    return quality.delivery_duplicates(read_quotes(spark, tables_dir))
+
+
+def price_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closes that a later delivery changed."""
+    return quality.price_corrections(read_quotes(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late quote rows per trading day and lateness."""
+    return quality.late_arrivals(read_quotes(spark, tables_dir))
+
+
+def quote_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of trading days without a usable price inside each ticker's history."""
+    return quality.quote_gaps(_prices(spark, tables_dir))
+
+
+def symbol_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbol spellings differing only by case or surrounding blanks."""
+    return quality.symbol_variants(read_quotes(spark, tables_dir))
+
+
+def exchange_daily_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gainers and losers per venue and day."""
+    return reports.exchange_daily_breadth(_returns(spark, tables_dir), read_table(spark, tables_dir, "instruments"))
+
+
+def exchange_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing and quote coverage per venue."""
+    return reports.exchange_coverage(
+        _prices(spark, tables_dir),
+        read_table(spark, tables_dir, "instruments"),
+        read_table(spark, tables_dir, "exchanges"),
+    )
+
+
+def instrument_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-ticker summary with sector and venue from the securities master."""
+    return reports.instrument_summary(_summary(spark, tables_dir), read_table(spark, tables_dir, "instruments"))
+
+
+# The basket tickers whose returns make up the daily return sheet.
+BASKET_SHEET_TICKERS = ["QVX", "MRB", "KLV.B", "PXA", "NEF", "ULM", "GRD", "HIK"]
+
+
+def _basket_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "basket_closes")
+
+
+def _basket_tickers(wide: DataFrame) -> list[str]:
+    return [reshape.ticker_for(c) for c in wide.columns if c != "quote_date"]
+
+
+def basket_to_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide basket download as long price rows, empty cells kept."""
+    return reshape.to_long(_basket_wide(spark, tables_dir))
+
+
+def basket_price_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily price sheet of the basket, one column per ticker."""
+    wide = _basket_wide(spark, tables_dir)
+    return reshape.to_wide(reshape.to_long(wide), _basket_tickers(wide), "close_price")
+
+
+def _basket_return_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    long = reshape.to_long(_basket_wide(spark, tables_dir))
+    padded = returns.daily_returns(long, gaps="pad")
+    wide = reshape.to_wide(padded, BASKET_SHEET_TICKERS, "daily_return")
+    return reshape.complete_dates(wide)
+
+
+def basket_return_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily return sheet of the chosen basket tickers, complete dates only."""
+    return _basket_return_sheet(spark, tables_dir)
+
+
+def basket_return_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gain or loss flags on the dates of the basket return sheet."""
+    return reshape.return_direction(_basket_return_sheet(spark, tables_dir), BASKET_SHEET_TICKERS)
+
+
+def basket_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-ticker summary of the basket download."""
+    return risk.summary_stats(reshape.to_long(_basket_wide(spark, tables_dir)))
+
+
+def basket_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Own-history correlation matrix of the basket tickers."""
+    rets = returns.daily_returns(reshape.to_long(_basket_wide(spark, tables_dir)))
+    return correlation.correlation_matrix(rets, moments="own")
+
+
+def watchlist_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative returns of each watchlist's tickers."""
+    cum = reports.cumulative_view(returns.cumulative_returns(_returns(spark, tables_dir)))
+    out = watchlists.watchlist_slice(cum, read_table(spark, tables_dir, "watchlists"))
+    return out.select("watchlist_id", "trade_date", "ticker", "cumulative_return")
+
+
+def watchlist_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-ticker summary of every watchlist over its own tickers and range."""
+    return watchlists.watchlist_refresh(_prices(spark, tables_dir), read_table(spark, tables_dir, "watchlists"))
+
+
+def watchlist_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairwise correlation within each watchlist over its tickers and range."""
+    return watchlists.watchlist_correlation(_prices(spark, tables_dir), read_table(spark, tables_dir, "watchlists"))
