@@ -31,3 +31,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint directory now and continue from the written copy."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def job_output_dir(spark: SparkSession, job: str) -> str:
+    """Output folder of a job run: a subfolder of the session's shared checkpoint directory."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/outputs/{job}"

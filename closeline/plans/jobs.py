@@ -9,8 +9,9 @@ reads down to the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from closeline.functions.lineage import materialize
+from closeline.functions.lineage import job_output_dir, materialize
 from closeline.operators import (
     correlation,
     prices,
@@ -21,6 +22,8 @@ from closeline.operators import (
     risk,
     watchlists,
 )
+from closeline.plans import refresh
+from closeline.sources import base_tables, csv_files
 from closeline.sources.tables import read_quotes, read_table
 
 
@@ -295,3 +298,102 @@ def watchlist_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watchlist_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairwise correlation within each watchlist over its tickers and range."""
     return watchlists.watchlist_correlation(_prices(spark, tables_dir), read_table(spark, tables_dir, "watchlists"))
+
+
+# Jobs that write files. Their output goes to a folder of this run under the
+# session's shared checkpoint directory; each returns what it wrote.
+
+
+def _base(spark: SparkSession, tables_dir: str):
+    return refresh.base_tables_from_quotes(read_quotes(spark, tables_dir))
+
+
+def write_base_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the three base CSV files with display headers."""
+    prices_, rets, summary = _base(spark, tables_dir)
+    return csv_files.write_base_csv(spark, prices_, rets, summary, job_output_dir(spark, "write_base_csv"))
+
+
+def _written_base_files(spark: SparkSession, tables_dir: str, job: str) -> str:
+    out = job_output_dir(spark, job)
+    prices_, rets, summary = _base(spark, tables_dir)
+    csv_files.write_base_csv(spark, prices_, rets, summary, out)
+    return out
+
+
+def read_prices_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price rows read back from the written stock_prices.csv with the declared schema."""
+    out = _written_base_files(spark, tables_dir, "read_prices_csv")
+    return csv_files.read_prices_csv(spark, f"{out}/stock_prices.csv")[0]
+
+
+def read_returns_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return rows read back from the written stock_returns.csv with the declared schema."""
+    out = _written_base_files(spark, tables_dir, "read_returns_csv")
+    return csv_files.read_returns_csv(spark, f"{out}/stock_returns.csv")[0]
+
+
+def read_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary rows read back from the written stock_summary.csv, headers mapped to columns."""
+    out = _written_base_files(spark, tables_dir, "read_summary_csv")
+    return csv_files.read_summary_csv(spark, f"{out}/stock_summary.csv")[0]
+
+
+def replace_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the three base tables; row counts read back."""
+    prices_, rets, summary = _base(spark, tables_dir)
+    return base_tables.replace_tables(spark, prices_, rets, summary, job_output_dir(spark, "replace_tables"))
+
+
+def export_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the seven analytics queries as sorted CSV files."""
+    prices_, rets, _ = _base(spark, tables_dir)
+    return refresh.export_analytics(spark, prices_, rets, job_output_dir(spark, "export_analytics"))
+
+
+def base_files_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phase one: landed quotes to the three base files (all tickers, whole span)."""
+    return refresh.base_files_build(spark, read_quotes(spark, tables_dir), job_output_dir(spark, "base_files_build"))
+
+
+def analytics_load_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phase two: base files to tables and the seven exports."""
+    out = job_output_dir(spark, "analytics_load_export")
+    refresh.base_files_build(spark, read_quotes(spark, tables_dir), f"{out}/base_files")
+    return refresh.analytics_load_export(spark, f"{out}/base_files", f"{out}/tables", f"{out}/exports")
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both phases as one job."""
+    return refresh.daily_refresh(spark, read_quotes(spark, tables_dir), job_output_dir(spark, "daily_refresh"))
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the six dashboard datasets as tables."""
+    return refresh.dashboard_refresh(spark, read_quotes(spark, tables_dir), job_output_dir(spark, "dashboard_refresh"))
+
+
+def workbook_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three workbook sheets for the five tickers with the longest priced history."""
+    quotes = read_quotes(spark, tables_dir)
+    tickers = refresh.busiest_tickers(prices.select_closes(quotes))
+    return refresh.workbook_datasets(spark, quotes, tickers, job_output_dir(spark, "workbook_datasets"))
+
+
+def quarantine_bad_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quote rows with an unusable close, with the reason (clean rows are written beside them)."""
+    _, bad = refresh.quarantine_bad_quotes(read_quotes(spark, tables_dir), job_output_dir(spark, "quarantine_bad_quotes"))
+    return bad
+
+
+# Deliveries received from this instant on are merged into a table built before it.
+DEFAULT_CUTOFF = "2026-07-01 00:00:00"
+
+
+def merge_late_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the price table from deliveries before the cutoff, then merge the later ones into it."""
+    quotes = read_quotes(spark, tables_dir)
+    table = f"{job_output_dir(spark, 'merge_late_quotes')}/stock_prices"
+    cut = F.lit(DEFAULT_CUTOFF).cast("timestamp")
+    refresh.build_price_table(quotes.where(F.col("received_at") < cut), table)
+    return refresh.merge_late_quotes(spark, quotes, table, DEFAULT_CUTOFF)
