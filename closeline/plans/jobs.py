@@ -23,7 +23,9 @@ from closeline.operators import (
     watchlists,
 )
 from closeline.plans import refresh
-from closeline.sources import base_tables, csv_files
+from closeline import schema
+from closeline.sources import base_tables, csv_files, price_table
+from closeline.streaming import quotes as quotes_stream
 from closeline.sources.tables import read_quotes, read_table
 
 
@@ -397,3 +399,39 @@ def merge_late_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = F.lit(DEFAULT_CUTOFF).cast("timestamp")
     refresh.build_price_table(quotes.where(F.col("received_at") < cut), table)
     return refresh.merge_late_quotes(spark, quotes, table, DEFAULT_CUTOFF)
+
+
+# Streaming jobs: the quote file is read as a stream and processed to the end
+# (an available-now trigger); the returned DataFrame is the maintained table.
+
+
+def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quotes_stream.quote_stream(spark, tables_dir, file_pattern="daily_quotes.parquet")
+
+
+def incremental_quote_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price table maintained by upserting deliveries as they stream in."""
+    root = job_output_dir(spark, "incremental_quote_load")
+    quotes_stream.incremental_quote_load(spark, _stream(spark, tables_dir), root)
+    return quotes_stream.stored_price_rows(spark, f"{root}/stock_prices")
+
+
+def streaming_daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return table maintained as quotes stream in."""
+    root = job_output_dir(spark, "streaming_daily_returns")
+    quotes_stream.streaming_daily_returns(spark, _stream(spark, tables_dir), root)
+    return price_table.read_table(spark, f"{root}/stock_returns", schema.RETURNS)
+
+
+def streaming_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drawdown table maintained as quotes stream in."""
+    root = job_output_dir(spark, "streaming_drawdown")
+    quotes_stream.streaming_drawdown(spark, _stream(spark, tables_dir), root)
+    return price_table.read_table(spark, f"{root}/drawdown", quotes_stream.DRAWDOWNS)
+
+
+def quote_arrivals_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quote rows per arrival hour and feed, counted from the stream."""
+    root = job_output_dir(spark, "quote_arrivals_by_hour")
+    quotes_stream.quote_arrivals_by_hour(spark, _stream(spark, tables_dir), root)
+    return quotes_stream.hourly_arrivals(spark, root)

@@ -14,18 +14,23 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from closeline.functions.lineage import materialize
+from closeline.functions.numeric import utc_date
 
 PARTITION = "trade_month"
 KEY = ["trade_date", "ticker"]
 
 
-def with_partition(df: DataFrame) -> DataFrame:
-    return df.withColumn(PARTITION, F.date_format("trade_date", "yyyy-MM"))
+def with_partition(df: DataFrame, date_col: str = "trade_date") -> DataFrame:
+    """Add the month partition column of ``date_col`` (a date, or an instant taken in UTC)."""
+    c = F.col(date_col)
+    if isinstance(df.schema[date_col].dataType, T.TimestampType):
+        c = utc_date(c)
+    return df.withColumn(PARTITION, F.date_format(c, "yyyy-MM"))
 
 
-def write_table(df: DataFrame, path: str) -> None:
+def write_table(df: DataFrame, path: str, date_col: str = "trade_date") -> None:
     """Replace the whole table at ``path`` with ``df``."""
-    with_partition(df).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    with_partition(df, date_col).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
@@ -38,21 +43,26 @@ def read_table(spark: SparkSession, path: str, columns: T.StructType) -> DataFra
 
 
 def upsert(spark: SparkSession, path: str, rows: DataFrame, columns: T.StructType,
-           deleted: DataFrame | None = None, key: list[str] = KEY) -> None:
+           deleted: DataFrame | None = None, key: list[str] = KEY,
+           date_col: str = "trade_date") -> None:
     """Replace rows by ``key`` with ``rows`` and drop the ``deleted`` keys.
 
     Only the month partitions holding a changed key are rewritten. The merged
     months are checkpointed before the write so the job does not read the
     files it is replacing; replaying the same update gives the same table.
+    A month whose every row is deleted keeps its old files (a dynamic
+    overwrite cannot write an empty partition); callers delete single keys.
     """
+    if rows.isEmpty() and (deleted is None or deleted.isEmpty()):
+        return
     rows = rows.select([f.name for f in columns.fields])
     changed_keys = rows.select(*key)
     if deleted is not None:
         changed_keys = changed_keys.unionByName(deleted.select(*key))
-    touched = with_partition(changed_keys).select(PARTITION).distinct()
-    current = with_partition(read_table(spark, path, columns))
+    touched = with_partition(changed_keys, date_col).select(PARTITION).distinct()
+    current = with_partition(read_table(spark, path, columns), date_col)
     kept = current.join(touched, PARTITION, "left_semi").join(changed_keys, key, "left_anti")
-    merged = materialize(kept.unionByName(with_partition(rows)))
+    merged = materialize(kept.unionByName(with_partition(rows, date_col)))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
