@@ -8,6 +8,8 @@ recomputed by every later action.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -34,5 +36,5 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def job_output_dir(spark: SparkSession, job: str) -> str:
-    """Output folder of a job run: a subfolder of the session's shared checkpoint directory."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/outputs/{job}"
+    """A new output folder for one run of ``job`` under the session's shared checkpoint directory."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/outputs/{job}/{uuid.uuid4().hex}"

@@ -28,9 +28,15 @@ def with_partition(df: DataFrame, date_col: str = "trade_date") -> DataFrame:
     return df.withColumn(PARTITION, F.date_format(c, "yyyy-MM"))
 
 
+def _clustered(df: DataFrame, by: list[str]) -> DataFrame:
+    """Range-partition by month, then ``by``, so each task writes a contiguous run of months
+    (a few files per month) instead of one file in every month it happens to hold."""
+    return df.repartitionByRange(PARTITION, *by)
+
+
 def write_table(df: DataFrame, path: str, date_col: str = "trade_date") -> None:
     """Replace the whole table at ``path`` with ``df``."""
-    with_partition(df, date_col).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    _clustered(with_partition(df, date_col), ["ticker"]).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
@@ -62,7 +68,8 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, columns: T.StructTyp
     touched = with_partition(changed_keys, date_col).select(PARTITION).distinct()
     current = with_partition(read_table(spark, path, columns), date_col)
     kept = current.join(touched, PARTITION, "left_semi").join(changed_keys, key, "left_anti")
-    merged = materialize(kept.unionByName(with_partition(rows, date_col)))
+    by = [k for k in key if k != date_col]
+    merged = materialize(_clustered(kept.unionByName(with_partition(rows, date_col)), by))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
