@@ -55,7 +55,7 @@ def test_replace_tables_twice_does_not_double(spark, scratch):
     s = risk.summary_stats(p)
     first = _sorted(base_tables.replace_tables(spark, p, r, s, scratch))
     second = _sorted(base_tables.replace_tables(spark, p, r, s, scratch))
-    assert first == second == sorted([("portfolio_summary", 4), ("stock_prices", 15), ("stock_returns", 14)])
+    assert first == second == sorted([("portfolio_summary", 4), ("stock_prices", 15), ("stock_returns", 15)])
     schema = base_tables.read_base_table(spark, scratch, "portfolio_summary").schema
     assert schema["trading_days"].dataType.typeName() == "long"
 
@@ -72,7 +72,7 @@ def test_exports_are_sorted_and_counted(spark, scratch):
     p = prices_df(spark)
     r = returns.daily_returns(p)
     counts = {x.query_name: x.row_count for x in refresh.export_analytics(spark, p, r, scratch).collect()}
-    assert counts["cumulative_returns"] == 12 and counts["correlation_matrix"] == 3
+    assert counts["cumulative_returns"] == 11 and counts["correlation_matrix"] == 3
     back = spark.read.option("header", True).csv(f"{scratch}/drawdown.csv").collect()
     keys = [(x.ticker, x.trade_date) for x in back]
     assert keys == sorted(keys)

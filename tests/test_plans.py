@@ -42,5 +42,6 @@ def test_summary_shares_one_exchange_between_window_and_aggregate(spark):
     df = jobs.summary_stats(spark, data_dir("sf0.001"))
     df.collect()
     text = df._jdf.queryExecution().executedPlan().toString()
+    final = text.split("== Initial Plan ==")[0]
     # One exchange for the price selection and one by ticker shared by the window and the aggregate.
-    assert text.count("Exchange hashpartitioning(ticker") <= 1
+    assert final.count("Exchange hashpartitioning(ticker") == 1
