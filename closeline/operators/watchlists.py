@@ -49,6 +49,7 @@ def watchlist_correlation(prices: DataFrame, watchlists: DataFrame) -> DataFrame
     """Pairwise correlation within each watchlist, over its tickers and range."""
     wp = watchlist_prices(prices, watchlists)
     rets = daily_returns(wp, keys=("watchlist_id",))
-    sums = correlation.pair_sums(rets, group_cols=["watchlist_id"])
+    prepared = correlation.prepare_returns(rets, group_cols=["watchlist_id"])
+    sums = correlation.pair_sums(prepared, group_cols=["watchlist_id"])
     out = correlation.pairwise_correlation(sums, group_cols=["watchlist_id"])
     return out.select("watchlist_id", "ticker_a", "ticker_b", "correlation")

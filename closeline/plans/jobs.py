@@ -49,12 +49,12 @@ def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_returns_pad(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily returns on the date-by-ticker grid with closes carried over gaps."""
-    return returns.daily_returns(_prices(spark, tables_dir), gaps="pad")
+    return returns.daily_returns(materialize(_prices(spark, tables_dir)), gaps="pad")
 
 
 def daily_returns_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily returns on the date-by-ticker grid, NULL around gaps."""
-    return returns.daily_returns(_prices(spark, tables_dir), gaps="null")
+    return returns.daily_returns(materialize(_prices(spark, tables_dir)), gaps="null")
 
 
 def cumulative_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,8 +114,8 @@ def correlation_matrix_pairwise(spark: SparkSession, tables_dir: str) -> DataFra
 
 def top_correlated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most correlated pairs with at least 60 shared return dates."""
-    rets = materialize(_returns(spark, tables_dir))
-    pairs = correlation.pairwise_correlation(correlation.pair_sums(rets))
+    prepared = correlation.prepare_returns(_returns(spark, tables_dir))
+    pairs = correlation.pairwise_correlation(correlation.pair_sums(prepared))
     return correlation.top_correlated_pairs(pairs, k=20, min_shared=60)
 
 

@@ -51,7 +51,7 @@ def test_blocked_correlation_matches_pair_by_pair(spark):
     r = returns.daily_returns(p).where("daily_return IS NOT NULL")
     want = brute_pairwise(r.toPandas())
     # Tiny blocks force many block pairs, including pairs across blocks.
-    sums = correlation.pair_sums(r, block_size=3)
+    sums = correlation.pair_sums(correlation.prepare_returns(r), block_size=3)
     got = {(x.ticker_a, x.ticker_b): (x.correlation, x.shared_days)
            for x in correlation.pairwise_correlation(sums).collect()}
     assert set(got) == set(want)
@@ -77,7 +77,7 @@ def test_screen_within_tolerance_of_exact(spark):
     p = spark.createDataFrame(rows, PRICES_DDL)
     r = returns.daily_returns(p)
     exact = {(x.ticker_a, x.ticker_b): (x.correlation, x.shared_days)
-             for x in correlation.pairwise_correlation(correlation.pair_sums(r)).collect()}
+             for x in correlation.pairwise_correlation(correlation.pair_sums(correlation.prepare_returns(r))).collect()}
     got = {(x.ticker_a, x.ticker_b): (x.correlation_estimate, x.shared_days)
            for x in correlation.high_correlation_screen(r, threshold=0.8, min_shared=60).collect()}
     for k, (c, n) in exact.items():
