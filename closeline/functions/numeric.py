@@ -53,3 +53,14 @@ def utc_hour_start(ts: Column | str) -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     hour = F.lit(3_600_000_000)
     return F.timestamp_micros(F.floor(F.unix_micros(c) / hour) * hour)
+
+
+def mean_half_up_6(col: Column | str) -> Column:
+    """Aggregate mean of 6-place values, half up to 6 places, from an exact sum of millionths.
+
+    A mean of 6-place values often lands exactly on a rounding tie; summing
+    integers makes it independent of summation order (and of partitioning).
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    micros = F.rint(c * F.lit(1e6)).cast("long")
+    return F.round(F.sum(micros) / F.count(c), 0) / F.lit(1e6) + F.lit(0.0)

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeline.functions.numeric import round_half_up, safe_divide
+from closeline.functions.numeric import mean_half_up_6, round_half_up, safe_divide
 from closeline.functions.ranking import competition_rank
 
 DEFAULT_YEARS = list(range(2016, 2027))
@@ -41,6 +41,29 @@ def register_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def register_views(spark: SparkSession, prices: DataFrame, rets: DataFrame) -> dict[str, DataFrame]:
+    """Register the three unordered reporting views and return them by name.
+
+    vw_cumulative_returns (trade_date, ticker, cumulative_return),
+    vw_monthly_performance (year_month, ticker, compound_monthly_return) and
+    vw_drawdown (trade_date, ticker, drawdown). Views are plans, not copies:
+    each read recomputes from the tables they were built on.
+    """
+    from closeline.operators import returns, risk
+
+    views = {
+        "vw_cumulative_returns": cumulative_view(returns.cumulative_returns(rets)),
+        "vw_monthly_performance": monthly_view(returns.monthly_returns(rets)),
+        "vw_drawdown": drawdown_view(risk.drawdown(prices)),
+    }
+    return {name: register_view(spark, df, name) for name, df in views.items()}
+
+
+def slice_tickers(df: DataFrame, tickers: Iterable[str]) -> DataFrame:
+    """Restrict any per-ticker result to ``tickers`` (exact match); the filter reaches the scan."""
+    return df.where(F.col("ticker").isin(list(tickers)))
+
+
 def cumulative_view(cumulative: DataFrame) -> DataFrame:
     return cumulative.select("trade_date", "ticker", "cumulative_return")
 
@@ -74,7 +97,27 @@ def exchange_daily_breadth(returns: DataFrame, instruments: DataFrame) -> DataFr
     return j.groupBy("exchange_code", "trade_date").agg(
         F.count_if(dr >= 0).alias("gainers"),
         F.count_if(dr < 0).alias("losers"),
-        round_half_up(F.avg(dr), 6).alias("avg_return"),
+        mean_half_up_6(dr).alias("avg_return"),
+    )
+
+
+def sector_daily_returns(returns: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Per sector and day: tickers with a return, gainers (>= 0), losers and the mean return (6 places).
+
+    A ticker takes the sector of the instrument listed under exactly its
+    symbol; tickers matching no instrument or several, and instruments
+    without a sector, are left out.
+    """
+    listing = instruments.groupBy(F.col("symbol").alias("ticker")).agg(
+        F.count(F.lit(1)).alias("listings"), F.first("sector").alias("sector")
+    ).where((F.col("listings") == 1) & F.col("sector").isNotNull())
+    r = returns.where(F.col("daily_return").isNotNull()).join(listing.select("ticker", "sector"), "ticker")
+    dr = F.col("daily_return")
+    return r.groupBy("sector", "trade_date").agg(
+        F.count(F.lit(1)).alias("tickers"),
+        F.count_if(dr >= 0).alias("gainers"),
+        F.count_if(dr < 0).alias("losers"),
+        mean_half_up_6(dr).alias("avg_return"),
     )
 
 

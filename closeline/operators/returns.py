@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closeline.functions.numeric import round_half_even, round_half_up, safe_divide
+from closeline.functions.numeric import mean_half_up_6, round_half_even, round_half_up, safe_divide
 from closeline.operators.prices import priced
 
 
@@ -105,16 +105,6 @@ def cumulative_returns(returns: DataFrame) -> DataFrame:
     )
 
 
-def _mean_of_micros(r: F.Column) -> F.Column:
-    """Mean of 6-place values from an exact integer sum of millionths, half up to 6 places.
-
-    Summing integers makes the mean independent of summation order, so a mean
-    that lands on a rounding tie is rounded the same way on every partitioning.
-    """
-    micros = F.rint(r * F.lit(1e6)).cast("long")
-    return F.round(F.sum(micros) / F.count(r), 0) / F.lit(1e6) + F.lit(0.0)
-
-
 def monthly_returns(returns: DataFrame, periods: int = 252) -> DataFrame:
     """Per ticker and calendar month over non-NULL returns.
 
@@ -128,7 +118,7 @@ def monthly_returns(returns: DataFrame, periods: int = 252) -> DataFrame:
         F.date_format("trade_date", "yyyy-MM").alias("year_month"), "ticker"
     ).agg(
         F.count(F.lit(1)).alias("trading_days"),
-        _mean_of_micros(dr).alias("avg_daily_return"),
+        mean_half_up_6(dr).alias("avg_daily_return"),
         round_half_up(F.product(_kept_factor(dr)) - F.lit(1.0), 6).alias(
             "compound_monthly_return"
         ),

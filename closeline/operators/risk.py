@@ -101,3 +101,31 @@ def summary_stats(prices: DataFrame, periods: int = 252, keys: tuple[str, ...] =
         round_half_even(F.coalesce("worst", F.lit(0.0)), 4).alias("max_drawdown"),
         "trading_days",
     )
+
+
+def drawdown_episodes(drawdowns: DataFrame) -> DataFrame:
+    """Each fall below a running peak, from the peak to the next new high.
+
+    Rows of ``drawdown`` are grouped by a running count of new highs (a close
+    equal to its running peak), so an episode is the peak row and the rows
+    below it that follow. One row per episode with at least one close below
+    the peak: peak_date, peak_price, trough_date (latest date of the lowest
+    6-place drawdown), max_drawdown, recovery_date (the next new high, NULL
+    while still below) and days_below (priced days under the peak).
+    """
+    d = drawdowns.where(F.col("drawdown").isNotNull())
+    high = (F.col("close_price") >= F.col("peak_price")).cast("int")
+    numbered = d.select("*", F.sum(high).over(running()).alias("episode"))
+    per_episode = numbered.groupBy("ticker", "episode").agg(
+        F.min("trade_date").alias("peak_date"),
+        F.min_by("peak_price", "trade_date").alias("peak_price"),
+        F.min("drawdown").alias("max_drawdown"),
+        F.max_by("trade_date", F.struct(-F.col("drawdown"), F.col("trade_date"))).alias("trough_date"),
+        F.count_if(F.col("close_price") < F.col("peak_price")).alias("days_below"),
+    )
+    nxt = F.lead("peak_date").over(Window.partitionBy("ticker").orderBy("episode"))
+    out = per_episode.select("*", nxt.alias("recovery_date")).where(F.col("days_below") > 0)
+    return out.select(
+        "ticker", "peak_date", "peak_price", "trough_date", "max_drawdown", "recovery_date",
+        F.col("days_below").cast("long").alias("days_below"),
+    )

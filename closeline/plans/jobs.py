@@ -220,6 +220,16 @@ def exchange_daily_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.exchange_daily_breadth(_returns(spark, tables_dir), read_table(spark, tables_dir, "instruments"))
 
 
+def sector_daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sector breadth per day: tickers, gainers, losers and mean return."""
+    return reports.sector_daily_returns(_returns(spark, tables_dir), read_table(spark, tables_dir, "instruments"))
+
+
+def drawdown_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every peak-to-recovery drawdown episode per ticker."""
+    return risk.drawdown_episodes(risk.drawdown(_prices(spark, tables_dir)))
+
+
 def exchange_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing and quote coverage per venue."""
     return reports.exchange_coverage(

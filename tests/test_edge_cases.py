@@ -149,3 +149,27 @@ def test_dotted_ticker_and_single_ticker_panel(spark):
 def test_empty_input_gives_no_rows(spark, op):
     empty = spark.createDataFrame([], PRICES_DDL)
     assert op(empty).count() == 0
+
+
+def test_long_wide_round_trip_on_the_basket(spark, tables_root):
+    import os
+
+    from closeline.sources.tables import read_table
+
+    wide = read_table(spark, os.path.join(tables_root, "sf0.001"), "basket_closes")
+    long = reshape.to_long(wide)
+    tickers = [reshape.ticker_for(c) for c in wide.columns if c != "quote_date"]
+    again = reshape.to_long(reshape.to_wide(long, tickers, "close_price"), date_col="trade_date")
+    assert again.count() == long.count() == wide.count() * 12
+    assert again.exceptAll(long).count() == 0
+
+
+def test_register_views_and_slice(spark):
+    from closeline.operators import reports
+    from tests.panel import prices_df
+
+    p = prices_df(spark)
+    views = reports.register_views(spark, p, returns.daily_returns(p))
+    assert set(views) == {"vw_cumulative_returns", "vw_monthly_performance", "vw_drawdown"}
+    assert spark.table("vw_drawdown").count() == 15
+    assert {r.ticker for r in reports.slice_tickers(spark.table("vw_drawdown"), ["B"]).collect()} == {"B"}
