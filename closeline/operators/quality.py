@@ -29,11 +29,13 @@ def missing_returns(prices: DataFrame, returns: DataFrame) -> DataFrame:
     On a return table that keeps the first-day NULL row a healthy ticker
     reads -1; pass NULL-filtered returns to read 0.
     """
-    r = returns.select("ticker", "trade_date", F.col("trade_date").alias("return_date"))
-    j = prices.select("ticker", "trade_date").join(r, ["ticker", "trade_date"], "left")
+    # Distinct dates on each side first; the join then reuses their partitioning.
+    p = prices.select("ticker", "trade_date").distinct()
+    r = returns.select("ticker", "trade_date").distinct().withColumn("has_return", F.lit(1))
+    j = p.join(r, ["ticker", "trade_date"], "left")
     g = j.groupBy("ticker").agg(
-        F.count_distinct("trade_date").alias("price_rows"),
-        F.count_distinct("return_date").alias("return_rows"),
+        F.count(F.lit(1)).alias("price_rows"),
+        F.count("has_return").alias("return_rows"),
     )
     return g.select(
         "*", (F.col("price_rows") - F.lit(1) - F.col("return_rows")).alias("missing")

@@ -173,20 +173,20 @@ def date_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price dates against return dates per ticker."""
-    p = _prices(spark, tables_dir)
+    p = materialize(_prices(spark, tables_dir))
     return quality.missing_returns(p, returns.daily_returns(p))
 
 
 def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared-rule violations of the three base tables."""
     quotes = read_quotes(spark, tables_dir)
-    p = prices.select_closes(quotes)
+    p = materialize(prices.select_closes(quotes))
     return quality.constraint_violations(quotes, returns.daily_returns(p), risk.summary_stats(p))
 
 
 def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the three base tables."""
-    p = _prices(spark, tables_dir)
+    p = materialize(_prices(spark, tables_dir))
     return quality.load_counts(p, returns.daily_returns(p), risk.summary_stats(p))
 
 

@@ -39,13 +39,22 @@ def write_table(df: DataFrame, path: str, date_col: str = "trade_date") -> None:
     _clustered(with_partition(df, date_col), ["ticker"]).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
-    """The table's rows (without the partition column); an empty frame if it does not exist yet."""
+def read_partitioned(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
+    """The table's rows with the month partition column; empty if the table does not exist yet.
+
+    A join on the partition column lets dynamic partition pruning skip the
+    months the other side does not hold.
+    """
+    declared = T.StructType(columns.fields + [T.StructField(PARTITION, T.StringType())])
     try:
-        df = spark.read.parquet(path)
+        return spark.read.schema(declared).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], columns)
-    return df.select([F.col(f.name).cast(f.dataType) for f in columns.fields])
+        return spark.createDataFrame([], declared)
+
+
+def read_table(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
+    """The table's rows (without the partition column); an empty frame if it does not exist yet."""
+    return read_partitioned(spark, path, columns).select([f.name for f in columns.fields])
 
 
 def upsert(spark: SparkSession, path: str, rows: DataFrame, columns: T.StructType,
@@ -66,7 +75,7 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, columns: T.StructTyp
     if deleted is not None:
         changed_keys = changed_keys.unionByName(deleted.select(*key))
     touched = with_partition(changed_keys, date_col).select(PARTITION).distinct()
-    current = with_partition(read_table(spark, path, columns), date_col)
+    current = read_partitioned(spark, path, columns)
     kept = current.join(touched, PARTITION, "left_semi").join(changed_keys, key, "left_anti")
     by = [k for k in key if k != date_col]
     merged = materialize(_clustered(kept.unionByName(with_partition(rows, date_col)), by))

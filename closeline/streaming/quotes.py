@@ -90,8 +90,9 @@ def apply_deliveries(spark: SparkSession, batch: DataFrame, prices_path: str) ->
     ``close_price`` (new) and ``had_close``/``old_close`` (before), materialised.
     """
     incoming = best_deliveries(batch)
-    stored = price_table.read_table(spark, prices_path, STORED_PRICES)
-    old = stored.join(incoming.select("trade_date", "ticker"), ["trade_date", "ticker"], "left_semi").select(
+    stored = price_table.read_partitioned(spark, prices_path, STORED_PRICES)
+    keys = price_table.with_partition(incoming.select("trade_date", "ticker"))
+    old = stored.join(keys, [price_table.PARTITION, "trade_date", "ticker"], "left_semi").select(
         "trade_date",
         "ticker",
         F.col("close_price").alias("old_close"),
