@@ -147,7 +147,11 @@ def price_corrections(quotes: DataFrame) -> DataFrame:
     )
     g = quotes.groupBy("quote_date", "symbol").agg(
         F.min_by(c, first_rank).alias("first_raw"),
-        F.max_by(F.struct(c.alias("close"), F.col("received_at"), F.col("feed")), delivery_rank()).alias("kept"),
+        # The feed breaks ties between deliveries equal in arrival and close, so the result is deterministic.
+        F.max_by(
+            F.struct(c.alias("close"), F.col("received_at"), F.col("feed")),
+            F.struct(delivery_rank(), F.col("feed")),
+        ).alias("kept"),
     )
     first_close = round_half_even("first_raw", 4)
     kept_close = round_half_even("kept.close", 4)

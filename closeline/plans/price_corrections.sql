@@ -7,7 +7,7 @@ WITH q AS (
            arg_min_null(c, (received_at, c IS NULL, -coalesce(c, 0))) AS first_raw,
            arg_max_null(c, (received_at, c IS NOT NULL, coalesce(c, 0))) AS kept_raw,
            arg_max_null(received_at, (received_at, c IS NOT NULL, coalesce(c, 0))) AS corrected_at,
-           arg_max_null(feed, (received_at, c IS NOT NULL, coalesce(c, 0))) AS feed
+           arg_max_null(feed, (received_at, c IS NOT NULL, coalesce(c, 0), feed)) AS feed
     FROM q
     GROUP BY quote_date, symbol
 )

@@ -1,6 +1,5 @@
 """Physical plan checks: pushdown, pruning, no Python row UDFs, no cartesian products."""
 
-import os
 
 import pytest
 

@@ -1,10 +1,8 @@
 """Properties checked against brute-force computations on generated inputs."""
 
 import datetime as dt
-import math
 import random
 
-import numpy as np
 import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st

@@ -1,6 +1,5 @@
 """Streaming jobs: resume after a stop, replayed batches, and equality with the batch jobs."""
 
-import datetime as dt
 import os
 
 from pyspark.sql import functions as F
