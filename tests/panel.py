@@ -4,7 +4,7 @@ import datetime as dt
 
 D = dt.date
 
-# Ticker A moves, B has a gap on 2024-01-02, C is flat, D has one quote.
+# Made-up prices for the tests: A moves, B has a gap on 2024-01-02, C is flat, D has one quote.
 PANEL = [
     (D(2023, 12, 28), "A", 100.0), (D(2023, 12, 29), "A", 110.0), (D(2024, 1, 2), "A", 99.0),
     (D(2024, 1, 3), "A", 99.0), (D(2024, 1, 4), "A", 118.8),
