@@ -19,17 +19,18 @@ Only the month partitions holding changed keys are rewritten.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from closeline import schema
 from closeline.functions.lineage import materialize
-from closeline.functions.numeric import nan_to_null, round_half_even, utc_date
+from closeline.functions.numeric import nan_to_null, round_half_even, round_half_up, safe_divide, utc_date
 from closeline.operators import returns as returns_ops
-from closeline.operators import risk
 from closeline.operators.prices import delivery_rank
 from closeline.sources import price_table
 
@@ -83,11 +84,12 @@ def best_deliveries(batch: DataFrame) -> DataFrame:
     )
 
 
-def apply_deliveries(spark: SparkSession, batch: DataFrame, prices_path: str) -> DataFrame:
-    """Upsert a batch of deliveries into the stored price table.
+def pending_changes(spark: SparkSession, batch: DataFrame, prices_path: str) -> DataFrame:
+    """The batch's winning deliveries that rank above the stored close of their key.
 
-    Returns the keys whose close changed (or that are new), with
-    ``close_price`` (new) and ``had_close``/``old_close`` (before), materialised.
+    Columns: trade_date, ticker, close_price, received_at (the new delivery)
+    and old_close, old_received_at, had_row (the stored one, NULL if new).
+    The stored table is read only in the months the batch touches.
     """
     incoming = best_deliveries(batch)
     stored = price_table.read_partitioned(spark, prices_path, STORED_PRICES)
@@ -100,10 +102,41 @@ def apply_deliveries(spark: SparkSession, batch: DataFrame, prices_path: str) ->
         F.lit(True).alias("had_row"),
     )
     j = incoming.join(old, ["trade_date", "ticker"], "left")
-    wins = j.where(
-        F.col("had_row").isNull() | (_rank() > _rank("old_close", "old_received_at"))
-    )
-    wins = materialize(wins)
+    return j.where(F.col("had_row").isNull() | (_rank() > _rank("old_close", "old_received_at")))
+
+
+def _logged_changes(spark: SparkSession, batch: DataFrame, prices_path: str, log_dir: str,
+                    batch_id: int) -> DataFrame:
+    """The batch's pending changes, written once to ``log_dir`` before anything is applied.
+
+    A replay of the same batch (after a failure part-way through the handler)
+    reads the logged changes back instead of recomputing them against a price
+    table that may already hold them, so tables derived from the changed keys
+    are still brought up to date. A marker written after the log marks it complete.
+    """
+    path = f"{log_dir.rstrip('/')}/batch={batch_id}"
+    try:
+        if spark.read.parquet(f"{path}_complete").count() == 1:
+            return spark.read.parquet(path)
+    except AnalysisException:
+        pass
+    pending_changes(spark, batch, prices_path).write.mode("overwrite").parquet(path)
+    spark.range(1).write.mode("overwrite").parquet(f"{path}_complete")
+    return spark.read.parquet(path)
+
+
+def apply_deliveries(spark: SparkSession, batch: DataFrame, prices_path: str,
+                     log_dir: str | None = None, batch_id: int | None = None) -> DataFrame:
+    """Upsert a batch of deliveries into the stored price table.
+
+    Returns the keys whose close changed (or that are new), with
+    ``close_price`` (new) and ``old_close``/``had_row`` (before). With
+    ``log_dir`` the changes are logged per batch first (see ``_logged_changes``).
+    """
+    if log_dir is not None:
+        wins = _logged_changes(spark, batch, prices_path, log_dir, batch_id)
+    else:
+        wins = materialize(pending_changes(spark, batch, prices_path))
     price_table.upsert(spark, prices_path, wins, STORED_PRICES)
     changed = wins.where(F.col("had_row").isNull() | ~F.col("close_price").eqNullSafe(F.col("old_close")))
     return changed.select("trade_date", "ticker", "close_price", "old_close", "had_row")
@@ -113,14 +146,48 @@ def stored_price_rows(spark: SparkSession, prices_path: str) -> DataFrame:
     return price_table.read_table(spark, prices_path, STORED_PRICES).select("trade_date", "ticker", "close_price")
 
 
+def _window_start(changed: DataFrame) -> str | None:
+    """Month partition one month before the batch's earliest changed date."""
+    first = changed.agg(F.min("trade_date")).first()[0]
+    if first is None:
+        return None
+    before = first.replace(day=1) - dt.timedelta(days=1)
+    return before.strftime("%Y-%m")
+
+
+def recent_series(spark: SparkSession, prices_path: str, changed: DataFrame) -> DataFrame:
+    """Price rows of the changed tickers from one month before the earliest change on.
+
+    Only those month partitions are read. A ticker with no priced row before
+    its earliest change inside that window (a new ticker, or one back from a
+    long suspension) gets its whole history instead, so every changed date
+    still sees its previous priced close.
+    """
+    tickers = changed.select("ticker").distinct()
+    start = _window_start(changed)
+    stored = price_table.read_partitioned(spark, prices_path, STORED_PRICES)
+    window = stored.where(F.col(price_table.PARTITION) >= F.lit(start)).join(tickers, "ticker", "left_semi")
+    window = window.select("trade_date", "ticker", "close_price")
+    since = changed.groupBy("ticker").agg(F.min("trade_date").alias("since"))
+    covered = (
+        window.where(F.col("close_price").isNotNull())
+        .join(since, "ticker")
+        .where(F.col("trade_date") < F.col("since"))
+        .select("ticker")
+        .distinct()
+    )
+    short = since.select("ticker").join(covered, "ticker", "left_anti")
+    full = stored_price_rows(spark, prices_path).join(short, "ticker", "left_semi")
+    return materialize(window.join(short, "ticker", "left_anti").unionByName(full))
+
+
 def refresh_returns(spark: SparkSession, changed: DataFrame, prices_path: str, returns_path: str) -> None:
     """Recompute the return rows that changed closes affect and upsert them.
 
     A return row on date e (previous priced date p) is affected by a changed
     key on date d of its ticker when d == e or p <= d < e.
     """
-    tickers = changed.select("ticker").distinct()
-    series = stored_price_rows(spark, prices_path).join(tickers, "ticker", "left_semi")
+    series = recent_series(spark, prices_path, changed)
     rets = returns_ops.daily_returns(series)
     prev = F.lag("trade_date").over(returns_ops.by_ticker())
     rets = rets.join(series.where(F.col("close_price").isNotNull()).select(
@@ -135,13 +202,34 @@ def refresh_returns(spark: SparkSession, changed: DataFrame, prices_path: str, r
 
 
 def refresh_drawdowns(spark: SparkSession, changed: DataFrame, prices_path: str, drawdown_path: str) -> None:
-    """Recompute drawdowns of changed tickers from their earliest changed date; write the rows that differ."""
-    first_change = changed.groupBy("ticker").agg(F.min("trade_date").alias("since"))
-    series = stored_price_rows(spark, prices_path).join(first_change.select("ticker"), "ticker", "left_semi")
-    fresh = risk.drawdown(series).join(first_change, "ticker").where(F.col("trade_date") >= F.col("since"))
-    stored = price_table.read_table(spark, drawdown_path, DRAWDOWNS)
+    """Recompute drawdowns of changed tickers from their earliest changed date; write the rows that differ.
+
+    The running peak before the earliest change comes from the stored
+    drawdown row of the last priced date before it, so only the recent
+    window of prices is read (whole history only for tickers without such a row).
+    """
+    since = changed.groupBy("ticker").agg(F.min("trade_date").alias("since"))
+    series = recent_series(spark, prices_path, changed).where(F.col("close_price").isNotNull())
+    start = _window_start(changed)
+    stored = price_table.read_partitioned(spark, drawdown_path, DRAWDOWNS).where(
+        F.col(price_table.PARTITION) >= F.lit(start)
+    ).join(since, "ticker")
+    peak_before = stored.where(F.col("trade_date") < F.col("since")).groupBy("ticker").agg(
+        F.max_by("peak_price", "trade_date").alias("peak_before")
+    )
+    run_max = F.max("close_price").over(returns_ops.running())
+    fresh = (
+        series.select("*", run_max.alias("run_max"))
+        .join(since, "ticker")
+        .where(F.col("trade_date") >= F.col("since"))
+        .join(peak_before, "ticker", "left")
+        .select("trade_date", "ticker", "close_price",
+                F.greatest("peak_before", "run_max").alias("peak_price"))
+    )
+    dd = safe_divide(F.col("close_price") - F.col("peak_price"), F.col("peak_price"))
+    fresh = fresh.select("*", round_half_up(dd, 6).alias("drawdown"))
     cols = [f.name for f in DRAWDOWNS.fields]
-    old = stored.join(first_change.select("ticker"), "ticker", "left_semi").select(
+    old = stored.where(F.col("trade_date") >= F.col("since")).select(
         "trade_date", "ticker", *[F.col(c).alias(f"old_{c}") for c in cols[2:]]
     )
     cmp = fresh.join(old, ["trade_date", "ticker"], "left")
@@ -181,7 +269,7 @@ def streaming_daily_returns(spark: SparkSession, stream: DataFrame, state_root:
     root = state_root.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = apply_deliveries(spark, batch, f"{root}/stock_prices")
+        changed = apply_deliveries(spark, batch, f"{root}/stock_prices", f"{root}/_changes/returns", batch_id)
         if not changed.isEmpty():
             refresh_returns(spark, changed, f"{root}/stock_prices", f"{root}/stock_returns")
 
@@ -193,7 +281,7 @@ def streaming_drawdown(spark: SparkSession, stream: DataFrame, state_root: str,
     root = state_root.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = apply_deliveries(spark, batch, f"{root}/stock_prices")
+        changed = apply_deliveries(spark, batch, f"{root}/stock_prices", f"{root}/_changes/drawdown", batch_id)
         if not changed.isEmpty():
             refresh_drawdowns(spark, changed, f"{root}/stock_prices", f"{root}/drawdown")
 

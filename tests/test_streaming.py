@@ -67,3 +67,19 @@ def test_hourly_arrivals_resume(spark, scratch):
         F.count_distinct("symbol").alias("distinct_symbols"))
     cols = ["hour_start", "feed", "rows", "late_rows", "distinct_symbols"]
     assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_replay_after_failure_between_price_and_return_upserts(spark, scratch):
+    quotes = spark.read.parquet(os.path.join(data_dir("sf0.001"), "daily_quotes.parquet"))
+    prices_path = os.path.join(scratch, "stock_prices")
+    returns_path = os.path.join(scratch, "stock_returns")
+    log = os.path.join(scratch, "_changes")
+    # First attempt: prices are updated, then the handler stops before the returns.
+    qs.apply_deliveries(spark, quotes, prices_path, log, batch_id=0)
+    # Replay of the same batch: the logged changes drive the return refresh.
+    changed = qs.apply_deliveries(spark, quotes, prices_path, log, batch_id=0)
+    assert changed.count() > 0
+    qs.refresh_returns(spark, changed, prices_path, returns_path)
+    want = returns.daily_returns(price_ops.select_closes(quotes))
+    got = price_table.read_table(spark, returns_path, want.schema)
+    assert _rows(got, ["trade_date", "ticker", "daily_return"]) == _rows(want, ["trade_date", "ticker", "daily_return"])
