@@ -413,6 +413,8 @@ def merge_late_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Streaming jobs: the quote file is read as a stream and processed to the end
 # (an available-now trigger); the returned DataFrame is the maintained table.
+# The whole history arrives as one backfill, so the tables are kept by month.
+BACKFILL_GRAIN = "month"
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -422,26 +424,26 @@ def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_quote_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price table maintained by upserting deliveries as they stream in."""
     root = job_output_dir(spark, "incremental_quote_load")
-    quotes_stream.incremental_quote_load(spark, _stream(spark, tables_dir), root)
+    quotes_stream.incremental_quote_load(spark, _stream(spark, tables_dir), root, grain=BACKFILL_GRAIN)
     return quotes_stream.stored_price_rows(spark, f"{root}/stock_prices")
 
 
 def streaming_daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Return table maintained as quotes stream in."""
     root = job_output_dir(spark, "streaming_daily_returns")
-    quotes_stream.streaming_daily_returns(spark, _stream(spark, tables_dir), root)
+    quotes_stream.streaming_daily_returns(spark, _stream(spark, tables_dir), root, grain=BACKFILL_GRAIN)
     return price_table.read_table(spark, f"{root}/stock_returns", schema.RETURNS)
 
 
 def streaming_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drawdown table maintained as quotes stream in."""
     root = job_output_dir(spark, "streaming_drawdown")
-    quotes_stream.streaming_drawdown(spark, _stream(spark, tables_dir), root)
+    quotes_stream.streaming_drawdown(spark, _stream(spark, tables_dir), root, grain=BACKFILL_GRAIN)
     return price_table.read_table(spark, f"{root}/drawdown", quotes_stream.DRAWDOWNS)
 
 
 def quote_arrivals_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote rows per arrival hour and feed, counted from the stream."""
     root = job_output_dir(spark, "quote_arrivals_by_hour")
-    quotes_stream.quote_arrivals_by_hour(spark, _stream(spark, tables_dir), root)
+    quotes_stream.quote_arrivals_by_hour(spark, _stream(spark, tables_dir), root, grain=BACKFILL_GRAIN)
     return quotes_stream.hourly_arrivals(spark, root)

@@ -1,9 +1,11 @@
-"""A price-like table partitioned by month, updated in place by key.
+"""A price-like table partitioned by period (month or day), updated in place by key.
 
-Updates rewrite only the month partitions they touch
-(``partitionOverwriteMode=dynamic``): unchanged months are never read or
+Updates rewrite only the period partitions they touch
+(``partitionOverwriteMode=dynamic``): unchanged periods are never read or
 written, which is what makes late-quote merges and streaming upserts cost
-in proportion to the change, not to the table.
+in proportion to the change, not to the table. Month partitions suit tables
+rebuilt or merged in bulk; day partitions suit tables updated every day by
+a stream, where a month partition would be rewritten every day.
 """
 
 from __future__ import annotations
@@ -16,34 +18,36 @@ from pyspark.errors import AnalysisException
 from closeline.functions.lineage import materialize
 from closeline.functions.numeric import utc_date
 
-PARTITION = "trade_month"
+PARTITION = "period"
 KEY = ["trade_date", "ticker"]
+# Text of the period partition; both sort as dates, and a month sorts before its days.
+GRAINS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
-def with_partition(df: DataFrame, date_col: str = "trade_date") -> DataFrame:
-    """Add the month partition column of ``date_col`` (a date, or an instant taken in UTC)."""
+def with_partition(df: DataFrame, date_col: str = "trade_date", grain: str = "month") -> DataFrame:
+    """Add the period partition column of ``date_col`` (a date, or an instant taken in UTC)."""
     c = F.col(date_col)
     if isinstance(df.schema[date_col].dataType, T.TimestampType):
         c = utc_date(c)
-    return df.withColumn(PARTITION, F.date_format(c, "yyyy-MM"))
+    return df.withColumn(PARTITION, F.date_format(c, GRAINS[grain]))
 
 
 def _clustered(df: DataFrame, by: list[str]) -> DataFrame:
-    """Range-partition by month, then ``by``, so each task writes a contiguous run of months
-    (a few files per month) instead of one file in every month it happens to hold."""
+    """Range-partition by period, then ``by``, so each task writes a contiguous run of periods
+    (a few files per period) instead of one file in every period it happens to hold."""
     return df.repartitionByRange(PARTITION, *by)
 
 
-def write_table(df: DataFrame, path: str, date_col: str = "trade_date") -> None:
+def write_table(df: DataFrame, path: str, date_col: str = "trade_date", grain: str = "month") -> None:
     """Replace the whole table at ``path`` with ``df``."""
-    _clustered(with_partition(df, date_col), ["ticker"]).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    _clustered(with_partition(df, date_col, grain), ["ticker"]).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
-    """The table's rows with the month partition column; empty if the table does not exist yet.
+    """The table's rows with the period partition column; empty if the table does not exist yet.
 
     A join on the partition column lets dynamic partition pruning skip the
-    months the other side does not hold.
+    periods the other side does not hold.
     """
     declared = T.StructType(columns.fields + [T.StructField(PARTITION, T.StringType())])
     try:
@@ -59,14 +63,15 @@ def read_table(spark: SparkSession, path: str, columns: T.StructType) -> DataFra
 
 def upsert(spark: SparkSession, path: str, rows: DataFrame, columns: T.StructType,
            deleted: DataFrame | None = None, key: list[str] = KEY,
-           date_col: str = "trade_date") -> None:
+           date_col: str = "trade_date", grain: str = "month") -> None:
     """Replace rows by ``key`` with ``rows`` and drop the ``deleted`` keys.
 
-    Only the month partitions holding a changed key are rewritten. The merged
-    months are checkpointed before the write so the job does not read the
-    files it is replacing; replaying the same update gives the same table.
-    A month whose every row is deleted keeps its old files (a dynamic
+    Only the period partitions holding a changed key are rewritten. The
+    merged periods are checkpointed before the write so the job does not read
+    the files it is replacing; replaying the same update gives the same table.
+    A period whose every row is deleted keeps its old files (a dynamic
     overwrite cannot write an empty partition); callers delete single keys.
+    ``grain`` must be the one the table was written with.
     """
     if rows.isEmpty() and (deleted is None or deleted.isEmpty()):
         return
@@ -74,11 +79,11 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, columns: T.StructTyp
     changed_keys = rows.select(*key)
     if deleted is not None:
         changed_keys = changed_keys.unionByName(deleted.select(*key))
-    touched = with_partition(changed_keys, date_col).select(PARTITION).distinct()
+    touched = with_partition(changed_keys, date_col, grain).select(PARTITION).distinct()
     current = read_partitioned(spark, path, columns)
     kept = current.join(touched, PARTITION, "left_semi").join(changed_keys, key, "left_anti")
     by = [k for k in key if k != date_col]
-    merged = materialize(_clustered(kept.unionByName(with_partition(rows, date_col)), by))
+    merged = materialize(_clustered(kept.unionByName(with_partition(rows, date_col, grain)), by))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -14,7 +14,7 @@ is applied to month-partitioned Parquet tables in ``foreachBatch``:
   of its ticker, so those rows are recomputed and the ones that differ are
   written back.
 
-Only the month partitions holding changed keys are rewritten.
+Only the day partitions holding changed keys are rewritten.
 """
 
 from __future__ import annotations
@@ -44,6 +44,10 @@ DRAWDOWNS = T.StructType(
         T.StructField("drawdown", T.DoubleType()),
     ]
 )
+# Tables kept by a live stream change every day, so by default they are
+# partitioned by day; a backfill of a long history in one go may use "month".
+DEFAULT_GRAIN = "day"
+
 ARRIVALS = T.StructType(
     [
         T.StructField("hour_start", T.TimestampType()),
@@ -84,16 +88,17 @@ def best_deliveries(batch: DataFrame) -> DataFrame:
     )
 
 
-def pending_changes(spark: SparkSession, batch: DataFrame, prices_path: str) -> DataFrame:
+def pending_changes(spark: SparkSession, batch: DataFrame, prices_path: str,
+                    grain: str = DEFAULT_GRAIN) -> DataFrame:
     """The batch's winning deliveries that rank above the stored close of their key.
 
     Columns: trade_date, ticker, close_price, received_at (the new delivery)
     and old_close, old_received_at, had_row (the stored one, NULL if new).
-    The stored table is read only in the months the batch touches.
+    The stored table is read only in the days the batch touches.
     """
     incoming = best_deliveries(batch)
     stored = price_table.read_partitioned(spark, prices_path, STORED_PRICES)
-    keys = price_table.with_partition(incoming.select("trade_date", "ticker"))
+    keys = price_table.with_partition(incoming.select("trade_date", "ticker"), grain=grain)
     old = stored.join(keys, [price_table.PARTITION, "trade_date", "ticker"], "left_semi").select(
         "trade_date",
         "ticker",
@@ -106,7 +111,7 @@ def pending_changes(spark: SparkSession, batch: DataFrame, prices_path: str) ->
 
 
 def _logged_changes(spark: SparkSession, batch: DataFrame, prices_path: str, log_dir: str,
-                    batch_id: int) -> DataFrame:
+                    batch_id: int, grain: str) -> DataFrame:
     """The batch's pending changes, written once to ``log_dir`` before anything is applied.
 
     A replay of the same batch (after a failure part-way through the handler)
@@ -120,13 +125,14 @@ def _logged_changes(spark: SparkSession, batch: DataFrame, prices_path: str, log
             return spark.read.parquet(path)
     except AnalysisException:
         pass
-    pending_changes(spark, batch, prices_path).write.mode("overwrite").parquet(path)
+    pending_changes(spark, batch, prices_path, grain).write.mode("overwrite").parquet(path)
     spark.range(1).write.mode("overwrite").parquet(f"{path}_complete")
     return spark.read.parquet(path)
 
 
 def apply_deliveries(spark: SparkSession, batch: DataFrame, prices_path: str,
-                     log_dir: str | None = None, batch_id: int | None = None) -> DataFrame:
+                     log_dir: str | None = None, batch_id: int | None = None,
+                     grain: str = DEFAULT_GRAIN) -> DataFrame:
     """Upsert a batch of deliveries into the stored price table.
 
     Returns the keys whose close changed (or that are new), with
@@ -134,10 +140,10 @@ def apply_deliveries(spark: SparkSession, batch: DataFrame, prices_path: str,
     ``log_dir`` the changes are logged per batch first (see ``_logged_changes``).
     """
     if log_dir is not None:
-        wins = _logged_changes(spark, batch, prices_path, log_dir, batch_id)
+        wins = _logged_changes(spark, batch, prices_path, log_dir, batch_id, grain)
     else:
-        wins = materialize(pending_changes(spark, batch, prices_path))
-    price_table.upsert(spark, prices_path, wins, STORED_PRICES)
+        wins = materialize(pending_changes(spark, batch, prices_path, grain))
+    price_table.upsert(spark, prices_path, wins, STORED_PRICES, grain=grain)
     changed = wins.where(F.col("had_row").isNull() | ~F.col("close_price").eqNullSafe(F.col("old_close")))
     return changed.select("trade_date", "ticker", "close_price", "old_close", "had_row")
 
@@ -147,18 +153,18 @@ def stored_price_rows(spark: SparkSession, prices_path: str) -> DataFrame:
 
 
 def _window_start(changed: DataFrame) -> str | None:
-    """Month partition one month before the batch's earliest changed date."""
+    """First day of the month before the batch's earliest changed date, as partition text."""
     first = changed.agg(F.min("trade_date")).first()[0]
     if first is None:
         return None
     before = first.replace(day=1) - dt.timedelta(days=1)
-    return before.strftime("%Y-%m")
+    return before.replace(day=1).strftime("%Y-%m-%d")
 
 
 def recent_series(spark: SparkSession, prices_path: str, changed: DataFrame) -> DataFrame:
-    """Price rows of the changed tickers from one month before the earliest change on.
+    """Price rows of the changed tickers from the month before the earliest change on.
 
-    Only those month partitions are read. A ticker with no priced row before
+    Only those day partitions are read. A ticker with no priced row before
     its earliest change inside that window (a new ticker, or one back from a
     long suspension) gets its whole history instead, so every changed date
     still sees its previous priced close.
@@ -181,7 +187,8 @@ def recent_series(spark: SparkSession, prices_path: str, changed: DataFrame) ->
     return materialize(window.join(short, "ticker", "left_anti").unionByName(full))
 
 
-def refresh_returns(spark: SparkSession, changed: DataFrame, prices_path: str, returns_path: str) -> None:
+def refresh_returns(spark: SparkSession, changed: DataFrame, prices_path: str, returns_path: str,
+                    grain: str = DEFAULT_GRAIN) -> None:
     """Recompute the return rows that changed closes affect and upsert them.
 
     A return row on date e (previous priced date p) is affected by a changed
@@ -198,10 +205,11 @@ def refresh_returns(spark: SparkSession, changed: DataFrame, prices_path: str, r
     )
     affected = rets.join(d, "ticker").where(hit).select("trade_date", "ticker", "daily_return").distinct()
     gone = changed.where(F.col("close_price").isNull()).select("trade_date", "ticker")
-    price_table.upsert(spark, returns_path, materialize(affected), schema.RETURNS, deleted=gone)
+    price_table.upsert(spark, returns_path, materialize(affected), schema.RETURNS, deleted=gone, grain=grain)
 
 
-def refresh_drawdowns(spark: SparkSession, changed: DataFrame, prices_path: str, drawdown_path: str) -> None:
+def refresh_drawdowns(spark: SparkSession, changed: DataFrame, prices_path: str, drawdown_path: str,
+                      grain: str = DEFAULT_GRAIN) -> None:
     """Recompute drawdowns of changed tickers from their earliest changed date; write the rows that differ.
 
     The running peak before the earliest change comes from the stored
@@ -238,7 +246,7 @@ def refresh_drawdowns(spark: SparkSession, changed: DataFrame, prices_path: str,
         same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
     differing = cmp.where(~same).select(*cols)
     gone = changed.where(F.col("close_price").isNull()).select("trade_date", "ticker")
-    price_table.upsert(spark, drawdown_path, materialize(differing), DRAWDOWNS, deleted=gone)
+    price_table.upsert(spark, drawdown_path, materialize(differing), DRAWDOWNS, deleted=gone, grain=grain)
 
 
 def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
@@ -254,42 +262,45 @@ def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint
     return query
 
 
-def incremental_quote_load(spark: SparkSession, stream: DataFrame, state_root: str, once: bool = True):
+def incremental_quote_load(spark: SparkSession, stream: DataFrame, state_root: str, once: bool = True,
+                           grain: str = DEFAULT_GRAIN):
     """Keep ``<state_root>/stock_prices`` current with every delivery; returns the streaming query."""
     prices_path = f"{state_root.rstrip('/')}/stock_prices"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        apply_deliveries(spark, batch, prices_path)
+        apply_deliveries(spark, batch, prices_path, grain=grain)
 
     return _run(stream, handle, f"{state_root.rstrip('/')}/_checkpoints/prices", once)
 
 
-def streaming_daily_returns(spark: SparkSession, stream: DataFrame, state_root: str, once: bool = True):
+def streaming_daily_returns(spark: SparkSession, stream: DataFrame, state_root: str, once: bool = True,
+                            grain: str = DEFAULT_GRAIN):
     """Keep ``<state_root>/stock_returns`` current (and the price table beneath it)."""
     root = state_root.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = apply_deliveries(spark, batch, f"{root}/stock_prices", f"{root}/_changes/returns", batch_id)
+        changed = apply_deliveries(spark, batch, f"{root}/stock_prices", f"{root}/_changes/returns", batch_id, grain)
         if not changed.isEmpty():
-            refresh_returns(spark, changed, f"{root}/stock_prices", f"{root}/stock_returns")
+            refresh_returns(spark, changed, f"{root}/stock_prices", f"{root}/stock_returns", grain)
 
     return _run(stream, handle, f"{root}/_checkpoints/returns", once)
 
 
-def streaming_drawdown(spark: SparkSession, stream: DataFrame, state_root: str, once: bool = True):
+def streaming_drawdown(spark: SparkSession, stream: DataFrame, state_root: str, once: bool = True,
+                       grain: str = DEFAULT_GRAIN):
     """Keep ``<state_root>/drawdown`` current (and the price table beneath it)."""
     root = state_root.rstrip("/")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = apply_deliveries(spark, batch, f"{root}/stock_prices", f"{root}/_changes/drawdown", batch_id)
+        changed = apply_deliveries(spark, batch, f"{root}/stock_prices", f"{root}/_changes/drawdown", batch_id, grain)
         if not changed.isEmpty():
-            refresh_drawdowns(spark, changed, f"{root}/stock_prices", f"{root}/drawdown")
+            refresh_drawdowns(spark, changed, f"{root}/stock_prices", f"{root}/drawdown", grain)
 
     return _run(stream, handle, f"{root}/_checkpoints/drawdown", once)
 
 
 def quote_arrivals_by_hour(spark: SparkSession, stream: DataFrame, state_root: str,
-                           lateness: str = "1 hour", once: bool = True):
+                           lateness: str = "1 hour", once: bool = True, grain: str = DEFAULT_GRAIN):
     """Count quote rows per UTC hour of arrival, feed and symbol as they stream in.
 
     A watermarked hourly window keeps per-hour state only until no more rows
@@ -308,7 +319,8 @@ def quote_arrivals_by_hour(spark: SparkSession, stream: DataFrame, state_root: s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.col("window.start").alias("hour_start"), "feed", "symbol", "rows", "late_rows")
-        price_table.upsert(spark, path, rows, ARRIVALS, key=["hour_start", "feed", "symbol"], date_col="hour_start")
+        price_table.upsert(spark, path, rows, ARRIVALS, key=["hour_start", "feed", "symbol"],
+                           date_col="hour_start", grain=grain)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(handle).option(
         "checkpointLocation", f"{root}/_checkpoints/arrivals"

@@ -32,8 +32,8 @@ def test_prices_returns_drawdown_resume_after_stop(spark, scratch):
         if run == 2:
             late.coalesce(1).write.parquet(os.path.join(src, "part2"))
         stream = qs.quote_stream(spark, src + "/*")
-        qs.streaming_daily_returns(spark, stream, state)
-        qs.streaming_drawdown(spark, qs.quote_stream(spark, src + "/*"), state + "_dd")
+        qs.streaming_daily_returns(spark, stream, state, grain="month")
+        qs.streaming_drawdown(spark, qs.quote_stream(spark, src + "/*"), state + "_dd", grain="month")
     want_p = price_ops.select_closes(quotes)
     got_p = qs.stored_price_rows(spark, state + "/stock_prices")
     assert _rows(got_p, ["trade_date", "ticker", "close_price"]) == _rows(want_p, ["trade_date", "ticker", "close_price"])
@@ -46,9 +46,9 @@ def test_prices_returns_drawdown_resume_after_stop(spark, scratch):
 def test_replayed_batch_changes_nothing(spark, scratch):
     quotes = spark.read.parquet(os.path.join(data_dir("sf0.001"), "daily_quotes.parquet"))
     path = os.path.join(scratch, "prices")
-    qs.apply_deliveries(spark, quotes, path)
+    qs.apply_deliveries(spark, quotes, path, grain="month")
     before = _rows(qs.stored_price_rows(spark, path), ["trade_date", "ticker", "close_price"])
-    changed = qs.apply_deliveries(spark, quotes, path)
+    changed = qs.apply_deliveries(spark, quotes, path, grain="month")
     assert changed.count() == 0
     assert _rows(qs.stored_price_rows(spark, path), ["trade_date", "ticker", "close_price"]) == before
 
@@ -56,9 +56,9 @@ def test_replayed_batch_changes_nothing(spark, scratch):
 def test_hourly_arrivals_resume(spark, scratch):
     quotes, late, src = _split_source(spark, scratch)
     state = os.path.join(scratch, "arrivals")
-    qs.quote_arrivals_by_hour(spark, qs.quote_stream(spark, src + "/*"), state)
+    qs.quote_arrivals_by_hour(spark, qs.quote_stream(spark, src + "/*"), state, grain="month")
     late.coalesce(1).write.parquet(os.path.join(src, "part2"))
-    qs.quote_arrivals_by_hour(spark, qs.quote_stream(spark, src + "/*"), state, lateness="30 days")
+    qs.quote_arrivals_by_hour(spark, qs.quote_stream(spark, src + "/*"), state, lateness="30 days", grain="month")
     got = qs.hourly_arrivals(spark, state)
     hour = F.timestamp_micros(F.floor(F.unix_micros("received_at") / 3_600_000_000) * 3_600_000_000)
     late_flag = (F.col("quote_date") < F.to_date(F.col("received_at"))).cast("long")
@@ -75,11 +75,38 @@ def test_replay_after_failure_between_price_and_return_upserts(spark, scratch):
     returns_path = os.path.join(scratch, "stock_returns")
     log = os.path.join(scratch, "_changes")
     # First attempt: prices are updated, then the handler stops before the returns.
-    qs.apply_deliveries(spark, quotes, prices_path, log, batch_id=0)
+    qs.apply_deliveries(spark, quotes, prices_path, log, batch_id=0, grain="month")
     # Replay of the same batch: the logged changes drive the return refresh.
-    changed = qs.apply_deliveries(spark, quotes, prices_path, log, batch_id=0)
+    changed = qs.apply_deliveries(spark, quotes, prices_path, log, batch_id=0, grain="month")
     assert changed.count() > 0
-    qs.refresh_returns(spark, changed, prices_path, returns_path)
+    qs.refresh_returns(spark, changed, prices_path, returns_path, grain="month")
     want = returns.daily_returns(price_ops.select_closes(quotes))
     got = price_table.read_table(spark, returns_path, want.schema)
     assert _rows(got, ["trade_date", "ticker", "daily_return"]) == _rows(want, ["trade_date", "ticker", "daily_return"])
+
+
+def test_day_partitions_over_two_months(spark, scratch):
+    """The default day partitions, on a short window of quotes delivered in three files."""
+    quotes = spark.read.parquet(os.path.join(data_dir("sf0.01"), "daily_quotes.parquet")).where(
+        "quote_date >= date'2020-02-01' AND quote_date < date'2020-04-01'"
+    )
+    src = os.path.join(scratch, "landing")
+    cuts = quotes.select(F.percentile_approx(F.unix_micros("received_at"), [0.4, 0.8])).first()[0]
+    state = os.path.join(scratch, "state")
+    parts = [
+        quotes.where(F.unix_micros("received_at") < cuts[0]),
+        quotes.where((F.unix_micros("received_at") >= cuts[0]) & (F.unix_micros("received_at") < cuts[1])),
+        quotes.where(F.unix_micros("received_at") >= cuts[1]),
+    ]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(os.path.join(src, f"part{i}"))
+        qs.streaming_daily_returns(spark, qs.quote_stream(spark, src + "/*"), state)
+        qs.streaming_drawdown(spark, qs.quote_stream(spark, src + "/*"), state + "_dd")
+    want_p = price_ops.select_closes(quotes)
+    got_r = price_table.read_table(spark, state + "/stock_returns", returns.daily_returns(want_p).schema)
+    cols = ["trade_date", "ticker", "daily_return"]
+    assert _rows(got_r, cols) == _rows(returns.daily_returns(want_p), cols)
+    dd_cols = [f.name for f in qs.DRAWDOWNS.fields]
+    got_d = price_table.read_table(spark, state + "_dd/drawdown", qs.DRAWDOWNS)
+    assert _rows(got_d, dd_cols) == _rows(risk.drawdown(want_p), dd_cols)
+    assert any(p.startswith("period=2020-02-") for p in os.listdir(state + "/stock_prices"))
