@@ -49,6 +49,19 @@ def select_closes(
     )
 
 
+def select_closes_with_arrival(quotes: DataFrame) -> DataFrame:
+    """``select_closes`` plus ``received_at`` of each kept delivery (for incremental loads)."""
+    kept = quotes.groupBy(F.col("quote_date").alias("trade_date"), F.col("symbol").alias("ticker")).agg(
+        F.max_by(F.struct(nan_to_null("close").alias("close"), F.col("received_at")), delivery_rank()).alias("k")
+    )
+    return kept.select(
+        "trade_date",
+        "ticker",
+        round_half_even("k.close", 4).alias("close_price"),
+        F.col("k.received_at").alias("received_at"),
+    )
+
+
 def priced(prices: DataFrame) -> DataFrame:
     """Rows with a usable close."""
     return prices.where(F.col("close_price").isNotNull())

@@ -12,11 +12,10 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from closeline.functions.lineage import materialize
 from closeline.operators import correlation, quality, reports, reshape, returns, risk
-from closeline.operators.prices import select_closes
+from closeline.operators.prices import select_closes, select_closes_with_arrival
 from closeline.sources import base_tables, csv_files, price_table
 from closeline import schema
 
@@ -228,27 +227,6 @@ def quarantine_bad_quotes(quotes: DataFrame, out_root: str) -> tuple[DataFrame,
     return spark.read.parquet(f"{root}/clean_quotes"), spark.read.parquet(f"{root}/quarantined_quotes")
 
 
-# Table of merged closes keeps the arrival time of the delivery it holds, so a
-# later merge can tell whether a new delivery replaces it.
-STORED_PRICES = T.StructType(schema.PRICES.fields + [T.StructField("received_at", T.TimestampType())])
-
-
-def stored_prices(quotes: DataFrame) -> DataFrame:
-    """select_closes plus the arrival time of each kept delivery."""
-    from closeline.functions.numeric import nan_to_null, round_half_even
-    from closeline.operators.prices import delivery_rank
-
-    kept = quotes.groupBy(F.col("quote_date").alias("trade_date"), F.col("symbol").alias("ticker")).agg(
-        F.max_by(F.struct(nan_to_null("close").alias("close"), F.col("received_at")), delivery_rank()).alias("k")
-    )
-    return kept.select(
-        "trade_date",
-        "ticker",
-        round_half_even("k.close", 4).alias("close_price"),
-        F.col("k.received_at").alias("received_at"),
-    )
-
-
 def merge_late_quotes(spark: SparkSession, quotes: DataFrame, table_path: str,
                       cutoff: dt.datetime | str) -> DataFrame:
     """Merge deliveries received at or after ``cutoff`` into the price table at ``table_path``.
@@ -260,8 +238,8 @@ def merge_late_quotes(spark: SparkSession, quotes: DataFrame, table_path: str,
     """
     cut = F.lit(cutoff).cast("timestamp")
     late_keys = quotes.where(F.col("received_at") >= cut).select("quote_date", "symbol").distinct()
-    candidates = stored_prices(quotes.join(late_keys, ["quote_date", "symbol"], "left_semi"))
-    current = price_table.read_table(spark, table_path, STORED_PRICES)
+    candidates = select_closes_with_arrival(quotes.join(late_keys, ["quote_date", "symbol"], "left_semi"))
+    current = price_table.read_table(spark, table_path, schema.STORED_PRICES)
     old = current.join(
         candidates.select("trade_date", "ticker"), ["trade_date", "ticker"], "left_semi"
     ).select("trade_date", "ticker", F.col("close_price").alias("old_close"), F.lit(True).alias("existed"))
@@ -269,7 +247,7 @@ def merge_late_quotes(spark: SparkSession, quotes: DataFrame, table_path: str,
     changed = materialize(
         diff.where(F.col("existed").isNull() | ~F.col("old_close").eqNullSafe(F.col("close_price")))
     )
-    price_table.upsert(spark, table_path, changed, STORED_PRICES)
+    price_table.upsert(spark, table_path, changed, schema.STORED_PRICES)
     return changed.select(
         "trade_date",
         "ticker",
@@ -281,4 +259,4 @@ def merge_late_quotes(spark: SparkSession, quotes: DataFrame, table_path: str,
 
 def build_price_table(quotes: DataFrame, table_path: str) -> None:
     """Build the stored price table (with arrival times) from ``quotes``, replacing any earlier one."""
-    price_table.write_table(stored_prices(quotes), table_path)
+    price_table.write_table(select_closes_with_arrival(quotes), table_path)

@@ -72,6 +72,10 @@ RETURNS = T.StructType(
     ]
 )
 
+# Prices as stored by incremental loads: each close with the arrival time of
+# the delivery it came from, so a later delivery can be ranked against it.
+STORED_PRICES = T.StructType(PRICES.fields + [T.StructField("received_at", T.TimestampType())])
+
 SUMMARY = T.StructType(
     [
         T.StructField("ticker", T.StringType()),

@@ -29,12 +29,12 @@ from pyspark.errors import AnalysisException
 
 from closeline import schema
 from closeline.functions.lineage import materialize
-from closeline.functions.numeric import nan_to_null, round_half_even, round_half_up, safe_divide, utc_date
+from closeline.functions.numeric import round_half_up, safe_divide, utc_date
 from closeline.operators import returns as returns_ops
-from closeline.operators.prices import delivery_rank
+from closeline.operators.prices import select_closes_with_arrival
 from closeline.sources import price_table
 
-STORED_PRICES = T.StructType(schema.PRICES.fields + [T.StructField("received_at", T.TimestampType())])
+STORED_PRICES = schema.STORED_PRICES
 DRAWDOWNS = T.StructType(
     [
         T.StructField("trade_date", T.DateType()),
@@ -75,19 +75,6 @@ def _rank(close: str = "close_price", received_at: str = "received_at") -> F.Col
     return F.struct(F.col(received_at), c.isNotNull(), F.coalesce(c, F.lit(0.0)))
 
 
-def best_deliveries(batch: DataFrame) -> DataFrame:
-    """The winning delivery per (trade_date, ticker) within a batch, with its arrival time."""
-    kept = batch.groupBy(F.col("quote_date").alias("trade_date"), F.col("symbol").alias("ticker")).agg(
-        F.max_by(F.struct(nan_to_null("close").alias("close"), F.col("received_at")), delivery_rank()).alias("k")
-    )
-    return kept.select(
-        "trade_date",
-        "ticker",
-        round_half_even("k.close", 4).alias("close_price"),
-        F.col("k.received_at").alias("received_at"),
-    )
-
-
 def pending_changes(spark: SparkSession, batch: DataFrame, prices_path: str,
                     grain: str = DEFAULT_GRAIN) -> DataFrame:
     """The batch's winning deliveries that rank above the stored close of their key.
@@ -96,7 +83,7 @@ def pending_changes(spark: SparkSession, batch: DataFrame, prices_path: str,
     and old_close, old_received_at, had_row (the stored one, NULL if new).
     The stored table is read only in the days the batch touches.
     """
-    incoming = best_deliveries(batch)
+    incoming = select_closes_with_arrival(batch)
     stored = price_table.read_partitioned(spark, prices_path, STORED_PRICES)
     keys = price_table.with_partition(incoming.select("trade_date", "ticker"), grain=grain)
     old = stored.join(keys, [price_table.PARTITION, "trade_date", "ticker"], "left_semi").select(
