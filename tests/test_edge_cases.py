@@ -173,3 +173,28 @@ def test_register_views_and_slice(spark):
     assert set(views) == {"vw_cumulative_returns", "vw_monthly_performance", "vw_drawdown"}
     assert spark.table("vw_drawdown").count() == 15
     assert {r.ticker for r in reports.slice_tickers(spark.table("vw_drawdown"), ["B"]).collect()} == {"B"}
+
+
+def test_gaps_late_rows_and_symbol_spellings(spark):
+    t = dt.datetime(2024, 1, 2, 22)
+    rows = [
+        quote(D(2024, 1, 2), "G", 1.0, t),
+        quote(D(2024, 1, 3), "G", None, t),  # NULL close counts as a gap day
+        quote(D(2024, 1, 5), "G", 2.0, t + dt.timedelta(days=5)),  # arrives on the 7th: two days late
+        quote(D(2024, 1, 4), "H", 1.0, t),
+        quote(D(2024, 1, 8), "G", 3.0, t + dt.timedelta(days=8)),  # arrives on the 10th
+        quote(D(2024, 1, 8), "g ", 3.0, t + dt.timedelta(days=8)),  # same ticker, other spelling
+        quote(D(2024, 1, 9), "H", 1.0, t),
+    ]
+    q = spark.createDataFrame(rows, QUOTES_DDL)
+    p = price_ops.select_closes(q)
+    gaps = {(r.ticker, r.gap_start, r.gap_end, r.gap_days, r.prev_date) for r in quality.quote_gaps(p).collect()}
+    # Calendar: 2, 3, 4, 5, 8, 9 January. G is unpriced on the 3rd and 4th; H on the 5th and 8th.
+    assert gaps == {
+        ("G", D(2024, 1, 3), D(2024, 1, 4), 2, D(2024, 1, 2)),
+        ("H", D(2024, 1, 5), D(2024, 1, 8), 2, D(2024, 1, 4)),
+    }
+    late = {(r.quote_date, r.days_late, r.late_rows, r.late_symbols) for r in quality.late_arrivals(q).collect()}
+    assert late == {(D(2024, 1, 5), 2, 1, 1), (D(2024, 1, 8), 2, 2, 2)}
+    spell = {(r.symbol, r.canonical, r.rows, r.variants) for r in quality.symbol_variants(q).collect()}
+    assert spell == {("G", "G", 4, 2), ("g ", "G", 1, 2)}
