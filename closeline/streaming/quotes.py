@@ -287,13 +287,14 @@ def streaming_drawdown(spark: SparkSession, stream: DataFrame, state_root: str,
 
 
 def quote_arrivals_by_hour(spark: SparkSession, stream: DataFrame, state_root: str,
-                           lateness: str = "1 hour", once: bool = True, grain: str = DEFAULT_GRAIN):
+                           lateness: str = "1 day", once: bool = True, grain: str = DEFAULT_GRAIN):
     """Count quote rows per UTC hour of arrival, feed and symbol as they stream in.
 
     A watermarked hourly window keeps per-hour state only until no more rows
-    can arrive for the hour (``lateness`` after its end); each batch upserts
-    the changed counts into ``<state_root>/arrivals``, so counts for closed
-    hours are final. ``hourly_arrivals`` rolls the table up by hour and feed.
+    can arrive for the hour (``lateness`` after its end; rows landed out of
+    order by less than that are still counted in their own hour); each batch
+    upserts the changed counts into ``<state_root>/arrivals``, so counts for
+    closed hours are final. ``hourly_arrivals`` rolls the table up by hour and feed.
     """
     root = state_root.rstrip("/")
     late = (F.col("quote_date") < utc_date("received_at")).cast("long")

@@ -130,3 +130,25 @@ def test_monthly_counts_sum_to_prices_minus_one(spark):
     n = {r.ticker: r["count"] for r in p.groupBy("ticker").count().collect()}
     for r in m:
         assert r["sum(trading_days)"] == n[r.ticker] - 1
+
+
+def test_results_do_not_depend_on_shuffle_partitions(spark):
+    p = spark.createDataFrame(ragged_panel(13, tickers=8, days=70), PRICES_DDL)
+
+    def run():
+        r = returns.daily_returns(p)
+        out = []
+        for df in (risk.summary_stats(p), returns.monthly_returns(r), returns.cumulative_returns(r),
+                   correlation.correlation_matrix(r)):
+            out.append(sorted(tuple(x) for x in df.collect()))
+        return out
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = run()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = run()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
