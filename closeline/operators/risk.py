@@ -129,3 +129,38 @@ def drawdown_episodes(drawdowns: DataFrame) -> DataFrame:
         "ticker", "peak_date", "peak_price", "trough_date", "max_drawdown", "recovery_date",
         F.col("days_below").cast("long").alias("days_below"),
     )
+
+
+def market_beta(returns: DataFrame) -> DataFrame:
+    """Each ticker's beta and correlation against the equal-weight market return.
+
+    The market return of a day is the mean of every ticker's non-NULL return
+    that day, from an exact integer sum of millionths (so it does not depend
+    on summation order). Per ticker over its return days: shared_days, beta =
+    cov(r, m) / var(m) and the Pearson correlation, both population moments,
+    half up to 4 places; NULL where a deviation is 0. The per-day market
+    table has one row per trading day, so joining it back is a broadcast at
+    any market size.
+    """
+    r = returns.where(F.col("daily_return").isNotNull())
+    micros = F.rint(F.col("daily_return") * F.lit(1e6)).cast("long")
+    market = r.groupBy("trade_date").agg(
+        (F.sum(micros) / F.count(F.lit(1)) / F.lit(1e6)).alias("market_return")
+    )
+    j = r.join(market, "trade_date")
+    g = j.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("shared_days"),
+        F.covar_pop("daily_return", "market_return").alias("cov"),
+        F.var_pop("market_return").alias("var_m"),
+        F.stddev_pop("daily_return").alias("sd_r"),
+        F.stddev_pop("market_return").alias("sd_m"),
+    )
+    nonzero = (F.col("sd_r") > 0) & (F.col("sd_m") > 0)
+    beta = F.when(F.col("var_m") > 0, F.col("cov") / F.col("var_m"))
+    corr = F.when(nonzero, F.col("cov") / (F.col("sd_r") * F.col("sd_m")))
+    return g.select(
+        "ticker",
+        "shared_days",
+        round_half_up(beta, 4).alias("beta"),
+        round_half_up(corr, 4).alias("correlation"),
+    )

@@ -225,6 +225,11 @@ def sector_daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sector_daily_returns(_returns(spark, tables_dir), read_table(spark, tables_dir, "instruments"))
 
 
+def market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beta and correlation of each ticker against the equal-weight market return."""
+    return risk.market_beta(materialize(_returns(spark, tables_dir)))
+
+
 def drawdown_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every peak-to-recovery drawdown episode per ticker."""
     return risk.drawdown_episodes(risk.drawdown(_prices(spark, tables_dir)))

@@ -88,3 +88,14 @@ def test_annual_base_is_first_close_of_year(prices):
 def test_missing_returns_reads_minus_one(prices):
     m = quality.missing_returns(prices, returns.daily_returns(prices)).collect()
     assert {x.missing for x in m} == {-1}
+
+
+def test_market_beta_on_a_scaled_pair(spark):
+    # Made-up returns: B is exactly twice A, so the equal-weight market is 1.5 A.
+    a = [0.01, -0.02, 0.015, 0.0, 0.03]
+    rows = [(D(2024, 1, 2 + i), "A", x) for i, x in enumerate(a)] + [
+        (D(2024, 1, 2 + i), "B", 2 * x) for i, x in enumerate(a)
+    ]
+    r = spark.createDataFrame(rows, "trade_date date, ticker string, daily_return double")
+    got = {x.ticker: (x.shared_days, x.beta, x.correlation) for x in risk.market_beta(r).collect()}
+    assert got == {"A": (5, 0.6667, 1.0), "B": (5, 1.3333, 1.0)}
