@@ -147,7 +147,8 @@ def market_beta(returns: DataFrame) -> DataFrame:
     market = r.groupBy("trade_date").agg(
         (F.sum(micros) / F.count(F.lit(1)) / F.lit(1e6)).alias("market_return")
     )
-    j = r.join(market, "trade_date")
+    # One row per trading day: bounded by the days in the span, never by the number of tickers.
+    j = r.join(F.broadcast(market), "trade_date")
     g = j.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("shared_days"),
         F.covar_pop("daily_return", "market_return").alias("cov"),
