@@ -119,6 +119,15 @@ def top_correlated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlation.top_correlated_pairs(pairs, k=20, min_shared=60)
 
 
+def rolling_pair_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """60-return rolling correlation of the 20 most correlated pairs, on every shared date."""
+    rets = materialize(_returns(spark, tables_dir))
+    prepared = correlation.prepare_returns(rets)
+    pairs = correlation.pairwise_correlation(correlation.pair_sums(prepared))
+    top = correlation.top_correlated_pairs(pairs, k=20, min_shared=60)
+    return correlation.rolling_pair_correlation(rets, top, window=60)
+
+
 def high_correlation_pairs_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Screen for pairs correlated at 0.8 or more over at least 60 shared dates."""
     return correlation.high_correlation_screen(_returns(spark, tables_dir), threshold=0.8, min_shared=60)

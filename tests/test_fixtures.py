@@ -99,3 +99,16 @@ def test_market_beta_on_a_scaled_pair(spark):
     r = spark.createDataFrame(rows, "trade_date date, ticker string, daily_return double")
     got = {x.ticker: (x.shared_days, x.beta, x.correlation) for x in risk.market_beta(r).collect()}
     assert got == {"A": (5, 0.6667, 1.0), "B": (5, 1.3333, 1.0)}
+
+
+def test_rolling_pair_correlation_window(spark):
+    # Made-up returns: B is twice A, C is flat; a three-return window.
+    a = [0.01, -0.02, 0.015, 0.0, 0.03]
+    rows = [(D(2024, 1, 2 + i), t, m * x) for i, x in enumerate(a) for t, m in (("A", 1), ("B", 2))]
+    rows += [(D(2024, 1, 2 + i), "C", 0.01) for i in range(5)]
+    r = spark.createDataFrame(rows, "trade_date date, ticker string, daily_return double")
+    pairs = spark.createDataFrame([("A", "B"), ("A", "C")], "ticker_a string, ticker_b string")
+    out = correlation.rolling_pair_correlation(r, pairs, window=3)
+    ab = [(x.window_days, x.rolling_correlation) for x in out.where("ticker_b = 'B'").orderBy("trade_date").collect()]
+    assert ab == [(1, None), (2, 1.0), (3, 1.0), (3, 1.0), (3, 1.0)]
+    assert {x.rolling_correlation for x in out.where("ticker_b = 'C'").collect()} == {None}
