@@ -121,3 +121,28 @@ def test_merge_late_quotes_touches_only_changed_keys(spark, scratch):
     assert changes == {(D(2024, 1, 3), "update", 11.0, 11.5), (D(2024, 1, 4), "insert", None, 12.0)}
     stored = {(r.trade_date, r.close_price) for r in spark.read.parquet(table).collect()}
     assert stored == {(D(2024, 1, 2), 10.0), (D(2024, 1, 3), 11.5), (D(2024, 1, 4), 12.0)}
+
+
+def test_merge_leaves_untouched_months_alone(spark, scratch):
+    from pyspark.sql import functions as F
+
+    t1 = dt.datetime(2024, 1, 2, 22)
+    t2 = dt.datetime(2024, 3, 1, 9)
+    q = spark.createDataFrame(
+        [
+            quote(D(2024, 1, 2), "A", 10.0, t1),
+            quote(D(2024, 2, 2), "A", 11.0, t1),
+            quote(D(2024, 2, 2), "A", 12.0, t2, feed="manual_fix"),  # correction in February only
+        ],
+        QUOTES_DDL,
+    )
+    table = os.path.join(scratch, "prices")
+    cutoff = "2024-02-15 00:00:00"
+    refresh.build_price_table(q.where(F.col("received_at") < F.lit(cutoff).cast("timestamp")), table)
+    january = os.path.join(table, "period=2024-01")
+    before = {f: os.path.getmtime(os.path.join(january, f)) for f in os.listdir(january)}
+    refresh.merge_late_quotes(spark, q, table, cutoff).collect()
+    after = {f: os.path.getmtime(os.path.join(january, f)) for f in os.listdir(january)}
+    assert before == after
+    assert {(r.trade_date, r.close_price) for r in spark.read.parquet(table).collect()} == {
+        (D(2024, 1, 2), 10.0), (D(2024, 2, 2), 12.0)}

@@ -110,3 +110,16 @@ def test_day_partitions_over_two_months(spark, scratch):
     got_d = price_table.read_table(spark, state + "_dd/drawdown", qs.DRAWDOWNS)
     assert _rows(got_d, dd_cols) == _rows(risk.drawdown(want_p), dd_cols)
     assert any(p.startswith("period=2020-02-") for p in os.listdir(state + "/stock_prices"))
+
+
+def test_drawdown_replay_after_failure(spark, scratch):
+    quotes = spark.read.parquet(os.path.join(data_dir("sf0.001"), "daily_quotes.parquet"))
+    prices_path = os.path.join(scratch, "stock_prices")
+    dd_path = os.path.join(scratch, "drawdown")
+    log = os.path.join(scratch, "_changes")
+    qs.apply_deliveries(spark, quotes, prices_path, log, batch_id=3, grain="month")
+    changed = qs.apply_deliveries(spark, quotes, prices_path, log, batch_id=3, grain="month")
+    qs.refresh_drawdowns(spark, changed, prices_path, dd_path, grain="month")
+    cols = [f.name for f in qs.DRAWDOWNS.fields]
+    want = risk.drawdown(price_ops.select_closes(quotes))
+    assert _rows(price_table.read_table(spark, dd_path, qs.DRAWDOWNS), cols) == _rows(want, cols)
