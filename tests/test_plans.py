@@ -44,3 +44,12 @@ def test_summary_shares_one_exchange_between_window_and_aggregate(spark):
     final = text.split("== Initial Plan ==")[0]
     # One exchange for the price selection and one by ticker shared by the window and the aggregate.
     assert final.count("Exchange hashpartitioning(ticker") == 1
+
+
+def test_correlation_never_joins_returns_on_date(spark):
+    df = jobs.correlation_matrix_pairwise(spark, data_dir("sf0.001"))
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "FlatMapGroupsInPandas" in text
+    joins = [line for line in text.splitlines() if "Join" in line]
+    assert not any("trade_date" in line or "day#" in line for line in joins)
