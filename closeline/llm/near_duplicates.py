@@ -3,9 +3,8 @@
 Texts with equal shingle sets form one node. Nodes whose SetSketch registers
 agree in a whole band meet in a bucket. Pairs from buckets are first judged by
 the likelihood of their registers, then confirmed on the full shingle sets.
-Small buckets give all their pairs. In large ones members are compared with a
-few central ones, and only across groups that are not linked yet, round after
-round, until a bucket is one group or every member has been compared.
+Small buckets give all their pairs.
+Large ones that are not linked as a whole by then are compared in blocks.
 """
 
 from __future__ import annotations
@@ -27,8 +26,12 @@ from closeline.llm.tables import WordHashes, blocks, id_key, mix, read, window_h
 BAND = 5
 MISS = 1e-5
 
-#: Buckets of more nodes than this are compared through central members.
+#: Buckets of more nodes than this are compared in blocks of so many nodes, not pair by pair.
 SMALL_BUCKET = 12
+BLOCK = 250
+
+#: Shingles that such a comparison takes at a time.
+COLUMNS = 4096
 
 #: Standard deviations that an estimate may lie below the limit before the pair is dropped unconfirmed.
 DOUBT = 5
@@ -146,40 +149,76 @@ class _Links:
         return pairs
 
     def add(self, pairs: DataFrame) -> None:
-        """Confirms the pairs (a, b) and reduces all links so far to one per node and component."""
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        """Confirms the pairs (a, b), which are distinct and in order, and adds those that hold."""
         judged = self._both(pairs, self.sketches, {"sketch": "sketch", "n_shingles": "size"})
         likely = judged.mapInArrow(_likely(self.percent / 100), "a long, b long")
         full = self._both(likely, self.shingles, {"shingles": "set"})
-        links = full.mapInArrow(_confirmed(self.percent), "a long, b long")
+        self.extend(full.mapInArrow(_confirmed(self.percent), "a long, b long"))
+
+    def extend(self, links: DataFrame) -> None:
+        """Adds confirmed links and reduces all of them to one per node and component."""
         if self.found is not None:
             links = links.unionByName(self.found.select(F.col("node").alias("a"), F.col("component").alias("b")))
         self.found = materialize(components(links))
 
 
-def _link_large(members: DataFrame, links: _Links) -> None:
-    """Links the nodes of large buckets (bucket, node, central) through central members.
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of shared elements of every two sets."""
+    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], owner[order]
+    column = np.cumsum(np.append(True, values[1:] != values[:-1])) - 1
+    often = np.bincount(column) > 1
+    keep = often[column]
+    column, owner = (np.cumsum(often) - 1)[column[keep]], owner[keep]
+    total = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for start in range(0, int(often.sum()), COLUMNS):
+        at = slice(*np.searchsorted(column, (start, start + COLUMNS)))
+        has = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+        has[owner[at], column[at] - start] = 1
+        total += has @ has.T
+    return total.astype(np.int64)
+
+
+def _linked_blocks(percent: int) -> Callable:
+    """For applyInArrow: each node of two blocks that has a link, with the smallest node of its group there."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        nodes = rows["node"].to_numpy()
+        sets = [np.frombuffer(x, dtype=np.uint64) for x in rows["shingles"].to_pylist()]
+        sizes = np.array([len(s) for s in sets])
+        shared = _shared(sets)
+        linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+        np.fill_diagonal(linked, True)
+        group = nodes.copy()
+        while True:
+            least = np.where(linked, group[None, :], np.iinfo(np.int64).max).min(axis=1)
+            if (least == group).all():
+                break
+            group = least
+        moved = group != nodes
+        return pa.table({"a": nodes[moved], "b": group[moved]})
+
+    return run
+
+
+def _link_large(members: DataFrame, shingles: DataFrame, links: _Links) -> None:
+    """Links the nodes of large buckets (bucket, node, n), block by block.
 
-    The node that shares the most buckets with others is most central. Rounds
-    use more central members each time; one that was compared with its bucket
-    is not used again, so the rounds end with every needed pair compared.
+    Buckets whose nodes are all linked by now are left out. The others are cut
+    into blocks of BLOCK nodes; every two blocks are a task that compares full
+    shingle sets and returns a row per linked node, not per pair.
     """
-    unused, slots = members, 2
-    while True:
-        grouped = members.join(links.found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = grouped.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-        open_ = mixed.where("lo <> hi").select("bucket")
-        members = materialize(grouped.join(open_, "bucket", "left_semi").select("bucket", "node", "central", "component"))
-        slot = F.pmod(F.xxhash64("node"), F.lit(slots))
-        hubs = unused.join(open_, "bucket", "left_semi").groupBy("bucket", slot.alias("slot"))
-        hubs = materialize(hubs.agg(F.max(F.struct("central", "node")).alias("hub")).select("bucket", F.col("hub.node").alias("hub")))
-        if hubs.isEmpty():
-            return
-        own = members.select("bucket", F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-        pairs = members.join(hubs.join(own, ["bucket", "hub"]), "bucket").where("component <> hub_component")
-        links.add(pairs.select(F.col("node").alias("a"), F.col("hub").alias("b")))
-        unused = materialize(unused.join(hubs.withColumnRenamed("hub", "node"), ["bucket", "node"], "left_anti"))
-        members, slots = members.drop("component"), 4 * slots
+    grouped = members.join(links.found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = grouped.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    open_ = members.join(mixed.where("lo <> hi").select("bucket"), "bucket")
+    blocks_ = F.ceil(F.col("n") / BLOCK).cast("int")
+    placed = open_.withColumns({"blocks": blocks_, "block": F.pmod(F.xxhash64("node"), blocks_).cast("int")})
+    placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = placed.select("bucket", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "node")
+    full = cells.join(shingles, "node")
+    found = full.groupBy("bucket", "low", "high").applyInArrow(_linked_blocks(links.percent), "a long, b long")
+    links.extend(found)
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -200,19 +239,18 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     members = rows.select("node", F.explode("buckets").alias("bucket")).distinct()
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = materialize(members.join(shared, "bucket"))
-    central = shared.groupBy("node").agg(F.sum("n").alias("central"))
-    owners = rows.join(central, "node").groupBy("node").agg(
+    owners = rows.join(shared.select("node").distinct(), "node").groupBy("node").agg(
         F.min("doc").alias("doc"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles")
     )
     owners = materialize(owners)
     shingles = texts.join(owners.select("doc", "node"), "doc").mapInArrow(_with_shingles(width), "node long, shingles binary")
-    links = _Links(owners.select("node", "sketch", "n_shingles"), materialize(shingles), percent)
+    shingles = materialize(shingles)
+    links = _Links(owners.select("node", "sketch", "n_shingles"), shingles, percent)
 
     small = shared.where(F.col("n") <= SMALL_BUCKET).select("bucket", "node")
     other = small.withColumnRenamed("node", "b")
-    links.add(small.withColumnRenamed("node", "a").join(other, "bucket").where("a < b").select("a", "b"))
-    large = materialize(shared.where(F.col("n") > SMALL_BUCKET).join(central, "node").select("bucket", "node", "central"))
-    _link_large(large, links)
+    links.add(small.withColumnRenamed("node", "a").join(other, "bucket").where("a < b").select("a", "b").distinct())
+    _link_large(shared.where(F.col("n") > SMALL_BUCKET), shingles, links)
 
     grouped = rows.select("doc", "n_shingles", "node").join(links.found, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))

@@ -7,6 +7,7 @@ import base64
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from closeline.functions.lineage import job_output_dir
@@ -19,7 +20,7 @@ LEAST_BYTES = 0
 PAGE_URN = "urn:page:"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def base32(digests: pd.Series) -> pd.Series:
     """Binary digests as base32 text, the usual form in archives."""
     return digests.map(lambda digest: base64.b32encode(digest).decode())

@@ -115,8 +115,8 @@ def _keyed(documents: DataFrame) -> DataFrame:
 
 
 def _later(rows: DataFrame) -> Column:
-    """Whether an earlier row has the same anchor and words."""
-    return F.row_number().over(Window.partitionBy("anchor", "span").orderBy("doc", "place")) > 1
+    """Whether an earlier place has the same anchor and words; a repeated row is one place."""
+    return F.rank().over(Window.partitionBy("anchor", "span").orderBy("doc", "place")) > 1
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
@@ -131,8 +131,7 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     part = F.shiftright("place", 32).alias("part")
     ends = seeds.where("not later").groupBy("doc", part).agg(F.collect_list(F.struct("place", "size")).alias("runs"))
     singles = texts.join(ends, ["doc", "part"]).mapInArrow(_window_rows, "anchor long, span long, doc long, place long")
-    # a text that occurs in several rows under one id is one text
-    singles = singles.distinct().withColumn("later", _later(singles)).where("later")
+    singles = singles.withColumn("later", _later(singles)).where("later")
     return seeds.where("later").select("doc", part, "place", "size").unionByName(
         singles.select("doc", part, "place", F.lit(1).cast("long").alias("size"))
     )
