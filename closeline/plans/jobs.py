@@ -350,19 +350,19 @@ def _written_base_files(spark: SparkSession, tables_dir: str, job: str) -> str:
 def read_prices_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price rows read back from the written stock_prices.csv with the declared schema."""
     out = _written_base_files(spark, tables_dir, "read_prices_csv")
-    return csv_files.read_prices_csv(spark, f"{out}/stock_prices.csv")[0]
+    return csv_files.all_parsed(*csv_files.read_prices_csv(spark, f"{out}/stock_prices.csv"))
 
 
 def read_returns_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Return rows read back from the written stock_returns.csv with the declared schema."""
     out = _written_base_files(spark, tables_dir, "read_returns_csv")
-    return csv_files.read_returns_csv(spark, f"{out}/stock_returns.csv")[0]
+    return csv_files.all_parsed(*csv_files.read_returns_csv(spark, f"{out}/stock_returns.csv"))
 
 
 def read_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary rows read back from the written stock_summary.csv, headers mapped to columns."""
     out = _written_base_files(spark, tables_dir, "read_summary_csv")
-    return csv_files.read_summary_csv(spark, f"{out}/stock_summary.csv")[0]
+    return csv_files.all_parsed(*csv_files.read_summary_csv(spark, f"{out}/stock_summary.csv"))
 
 
 def replace_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,7 +420,7 @@ def merge_late_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the price table from deliveries before the cutoff, then merge the later ones into it."""
     quotes = read_quotes(spark, tables_dir)
     table = f"{job_output_dir(spark, 'merge_late_quotes')}/stock_prices"
-    cut = F.lit(DEFAULT_CUTOFF).cast("timestamp")
+    cut = refresh.utc_instant(DEFAULT_CUTOFF)
     refresh.build_price_table(quotes.where(F.col("received_at") < cut), table)
     return refresh.merge_late_quotes(spark, quotes, table, DEFAULT_CUTOFF)
 
@@ -430,9 +430,12 @@ def merge_late_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The whole history arrives as one backfill, so the tables are kept by month.
 BACKFILL_GRAIN = "month"
 
+# A batch takes at most so many files, so a long history is worked off in steps.
+FILES_PER_BATCH = 200
+
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quotes_stream.quote_stream(spark, tables_dir, file_pattern="daily_quotes.parquet")
+    return quotes_stream.quote_stream(spark, f"{tables_dir}/daily_quotes.parquet", files_per_batch=FILES_PER_BATCH)
 
 
 def incremental_quote_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -459,5 +462,5 @@ def streaming_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quote_arrivals_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quote rows per arrival hour and feed, counted from the stream."""
     root = job_output_dir(spark, "quote_arrivals_by_hour")
-    quotes_stream.quote_arrivals_by_hour(spark, _stream(spark, tables_dir), root, grain=BACKFILL_GRAIN)
+    quotes_stream.quote_arrivals_by_hour(spark, _stream(spark, tables_dir), root)
     return quotes_stream.hourly_arrivals(spark, root)

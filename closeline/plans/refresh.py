@@ -227,6 +227,12 @@ def quarantine_bad_quotes(quotes: DataFrame, out_root: str) -> tuple[DataFrame,
     return spark.read.parquet(f"{root}/clean_quotes"), spark.read.parquet(f"{root}/quarantined_quotes")
 
 
+def utc_instant(at: dt.datetime | str) -> F.Column:
+    """A timestamp literal that does not depend on the session's time zone; UTC where ``at`` names none."""
+    at = dt.datetime.fromisoformat(at) if isinstance(at, str) else at
+    return F.lit((at if at.tzinfo else at.replace(tzinfo=dt.UTC)).isoformat()).cast("timestamp")
+
+
 def merge_late_quotes(spark: SparkSession, quotes: DataFrame, table_path: str,
                       cutoff: dt.datetime | str) -> DataFrame:
     """Merge deliveries received at or after ``cutoff`` into the price table at ``table_path``.
@@ -234,9 +240,10 @@ def merge_late_quotes(spark: SparkSession, quotes: DataFrame, table_path: str,
     Only keys with a late delivery are re-selected (over all their
     deliveries), compared with the stored rows, and written back by
     rewriting just the month partitions that change. Returns one row per
-    inserted or updated key with the old and new close.
+    inserted or updated key with the old and new close. A cutoff without a
+    time zone is in UTC.
     """
-    cut = F.lit(cutoff).cast("timestamp")
+    cut = utc_instant(cutoff)
     late_keys = quotes.where(F.col("received_at") >= cut).select("quote_date", "symbol").distinct()
     candidates = select_closes_with_arrival(quotes.join(late_keys, ["quote_date", "symbol"], "left_semi"))
     current = price_table.read_table(spark, table_path, schema.STORED_PRICES)

@@ -43,6 +43,11 @@ def write_table(df: DataFrame, path: str, date_col: str = "trade_date", grain: s
     _clustered(with_partition(df, date_col, grain), ["ticker"]).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is nothing at the path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_partitioned(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
     """The table's rows with the period partition column; empty if the table does not exist yet.
 
@@ -51,9 +56,13 @@ def read_partitioned(spark: SparkSession, path: str, columns: T.StructType) -> D
     """
     declared = T.StructType(columns.fields + [T.StructField(PARTITION, T.StringType())])
     try:
-        return spark.read.schema(declared).parquet(path)
-    except AnalysisException:
+        stored = spark.read.schema(declared).parquet(path)
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], declared)
+    # a period whose rows were all deleted holds one row without values
+    return stored.where(F.coalesce(*[F.col(f.name).cast("string") for f in columns.fields]).isNotNull())
 
 
 def read_table(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
@@ -69,8 +78,8 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, columns: T.StructTyp
     Only the period partitions holding a changed key are rewritten. The
     merged periods are checkpointed before the write so the job does not read
     the files it is replacing; replaying the same update gives the same table.
-    A period whose every row is deleted keeps its old files (a dynamic
-    overwrite cannot write an empty partition); callers delete single keys.
+    A period whose every row is deleted gets one row without values, which
+    reads leave out (a dynamic overwrite cannot write an empty partition).
     ``grain`` must be the one the table was written with.
     """
     if rows.isEmpty() and (deleted is None or deleted.isEmpty()):
@@ -83,7 +92,9 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, columns: T.StructTyp
     current = read_partitioned(spark, path, columns)
     kept = current.join(touched, PARTITION, "left_semi").join(changed_keys, key, "left_anti")
     by = [k for k in key if k != date_col]
-    merged = materialize(_clustered(kept.unionByName(with_partition(rows, date_col, grain)), by))
+    left = kept.unionByName(with_partition(rows, date_col, grain))
+    emptied = touched.join(left.select(PARTITION).distinct(), PARTITION, "left_anti")
+    merged = materialize(_clustered(left.unionByName(emptied, allowMissingColumns=True), by))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

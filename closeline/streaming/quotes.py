@@ -24,6 +24,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
@@ -61,7 +62,7 @@ ARRIVALS = T.StructType(
 
 def quote_stream(spark: SparkSession, source_dir: str, file_pattern: str | None = None,
                  files_per_batch: int | None = None) -> DataFrame:
-    """Quote files under ``source_dir`` as a stream, read with the declared schema."""
+    """Quote files at ``source_dir``, a folder or a single file, as a stream with the declared schema."""
     reader = spark.readStream.schema(schema.QUOTES)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
@@ -110,8 +111,9 @@ def _logged_changes(spark: SparkSession, batch: DataFrame, prices_path: str, log
     try:
         if spark.read.parquet(f"{path}_complete").count() == 1:
             return spark.read.parquet(path)
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if not price_table.is_missing(error):
+            raise
     pending_changes(spark, batch, prices_path, grain).write.mode("overwrite").parquet(path)
     spark.range(1).write.mode("overwrite").parquet(f"{path}_complete")
     return spark.read.parquet(path)
@@ -178,19 +180,22 @@ def refresh_returns(spark: SparkSession, changed: DataFrame, prices_path: str, r
                     grain: str = DEFAULT_GRAIN) -> None:
     """Recompute the return rows that changed closes affect and upsert them.
 
-    A return row on date e (previous priced date p) is affected by a changed
-    key on date d of its ticker when d == e or p <= d < e.
+    A return row is affected if a close changed on its date or since the
+    previous priced date. The latest change up to each row is carried forward
+    in one pass per ticker.
     """
     series = recent_series(spark, prices_path, changed)
     rets = returns_ops.daily_returns(series)
-    prev = F.lag("trade_date").over(returns_ops.by_ticker())
-    rets = rets.join(series.where(F.col("close_price").isNotNull()).select(
-        "ticker", "trade_date", prev.alias("prev_date")), ["ticker", "trade_date"])
-    d = changed.select("ticker", F.col("trade_date").alias("changed_date"))
-    hit = (F.col("changed_date") == F.col("trade_date")) | (
-        (F.col("changed_date") >= F.col("prev_date")) & (F.col("changed_date") < F.col("trade_date"))
-    )
-    affected = rets.join(d, "ticker").where(hit).select("trade_date", "ticker", "daily_return").distinct()
+    priced = series.where(F.col("close_price").isNotNull()).select(
+        "ticker", "trade_date", F.lag("trade_date").over(returns_ops.by_ticker()).alias("prev_date"),
+        F.lit(None).cast("date").alias("changed_date"), F.lit(True).alias("priced"))
+    marks = changed.select(
+        "ticker", "trade_date", F.lit(None).cast("date").alias("prev_date"),
+        F.col("trade_date").alias("changed_date"), F.lit(False).alias("priced"))
+    so_far = Window.partitionBy("ticker").orderBy("trade_date").rangeBetween(Window.unboundedPreceding, 0)
+    latest = priced.unionByName(marks).withColumn("latest_change", F.max("changed_date").over(so_far))
+    hit = latest.where("priced and latest_change >= coalesce(prev_date, latest_change)").select("ticker", "trade_date")
+    affected = rets.join(hit, ["ticker", "trade_date"]).select("trade_date", "ticker", "daily_return")
     gone = changed.where(F.col("close_price").isNull()).select("trade_date", "ticker")
     price_table.upsert(spark, returns_path, materialize(affected), schema.RETURNS, deleted=gone, grain=grain)
 
@@ -286,44 +291,33 @@ def streaming_drawdown(spark: SparkSession, stream: DataFrame, state_root: str,
     return _run(stream, handle, f"{root}/_checkpoints/drawdown", once)
 
 
-def quote_arrivals_by_hour(spark: SparkSession, stream: DataFrame, state_root: str,
-                           lateness: str = "1 day", once: bool = True, grain: str = DEFAULT_GRAIN):
+def quote_arrivals_by_hour(spark: SparkSession, stream: DataFrame, state_root: str, once: bool = True):
     """Count quote rows per UTC hour of arrival, feed and symbol as they stream in.
 
-    A watermarked hourly window keeps per-hour state only until no more rows
-    can arrive for the hour (``lateness`` after its end; rows landed out of
-    order by less than that are still counted in their own hour); each batch
-    upserts the changed counts into ``<state_root>/arrivals``, so counts for
-    closed hours are final. ``hourly_arrivals`` rolls the table up by hour and feed.
+    Each batch writes the counts of its own rows to a folder of its own under
+    ``<state_root>/arrivals``, which a replay replaces; ``hourly_arrivals`` sums
+    them by hour and feed. Rows count in their own hour however late they land,
+    and no state is kept between batches.
     """
     root = state_root.rstrip("/")
     late = (F.col("quote_date") < utc_date("received_at")).cast("long")
-    counts = (
-        stream.withWatermark("received_at", lateness)
-        .groupBy(F.window("received_at", "1 hour"), "feed", "symbol")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum(late).alias("late_rows"))
-    )
-    path = f"{root}/arrivals"
+    hour = F.window("received_at", "1 hour").getField("start")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(F.col("window.start").alias("hour_start"), "feed", "symbol", "rows", "late_rows")
-        price_table.upsert(spark, path, rows, ARRIVALS, key=["hour_start", "feed", "symbol"],
-                           date_col="hour_start", grain=grain)
+        counts = batch.groupBy(hour.alias("hour_start"), "feed", "symbol").agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(late).alias("late_rows")
+        )
+        counts.write.mode("overwrite").parquet(f"{root}/arrivals/batch={batch_id}")
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(handle).option(
-        "checkpointLocation", f"{root}/_checkpoints/arrivals"
-    )
-    if once:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if once:
-        query.awaitTermination()
-    return query
+    return _run(stream, handle, f"{root}/_checkpoints/arrivals", once)
 
 
 def hourly_arrivals(spark: SparkSession, state_root: str) -> DataFrame:
     """Rows, late rows and distinct symbols per (hour_start, feed) from the arrivals table."""
-    detail = price_table.read_table(spark, f"{state_root.rstrip('/')}/arrivals", ARRIVALS)
+    counts = price_table.read_table(spark, f"{state_root.rstrip('/')}/arrivals", ARRIVALS)
+    detail = counts.groupBy("hour_start", "feed", "symbol").agg(
+        F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows")
+    )
     return detail.groupBy("hour_start", "feed").agg(
         F.sum("rows").alias("rows"),
         F.sum("late_rows").alias("late_rows"),
