@@ -435,7 +435,8 @@ FILES_PER_BATCH = 200
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quotes_stream.quote_stream(spark, f"{tables_dir}/daily_quotes.parquet", files_per_batch=FILES_PER_BATCH)
+    # written as a pattern: a stream takes the path of a single file only so, and a folder's as well
+    return quotes_stream.quote_stream(spark, f"{tables_dir}/daily_quotes.parque[t]", files_per_batch=FILES_PER_BATCH)
 
 
 def incremental_quote_load(spark: SparkSession, tables_dir: str) -> DataFrame:
