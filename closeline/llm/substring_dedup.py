@@ -46,21 +46,25 @@ def _windows(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return window_hashes(words, WINDOW), _least(window_hashes(words, SEED), WINDOW - SEED + 1)
 
 
-def _runs(windows: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows and hash of all words of each run of equal anchors.
+def _runs(windows: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First window, number of windows and hash of all words of each run of equal anchors, and whether it is known.
 
-    A run in which a window repeats itself is cut into single windows.
+    Where a run repeats a window, as in a text that says one phrase over and
+    over, the repeats are known without looking at other documents: stretches
+    of them are runs of their own, and what is between is cut into single windows.
     """
     heads = np.append(True, anchors[1:] != anchors[:-1])
     run = np.cumsum(heads) - 1
     order = np.argsort(windows, kind="stable")
     again = (windows[order[1:]] == windows[order[:-1]]) & (run[order[1:]] == run[order[:-1]])
+    known = np.zeros(len(windows), dtype=bool)
     if again.any():
-        heads |= np.isin(run, run[order[1:]][again])
+        known[order[1:][again]] = True
+        heads |= np.isin(run, run[known]) & ~(known & np.append(False, known[:-1]))
     starts = np.flatnonzero(heads)
     sizes = np.diff(np.append(starts, len(anchors)))
     within = (np.arange(len(anchors)) - np.repeat(starts, sizes)).astype(np.uint64)
-    return starts, sizes, np.add.reduceat(mix(windows + within), starts)
+    return starts, sizes, np.add.reduceat(mix(windows + within), starts), known[starts]
 
 
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray, dict]]:
@@ -74,14 +78,16 @@ def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, np.nda
 
 
 def _seed_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["anchor", "span", "doc", "place", "size"]
+    names = ["anchor", "span", "doc", "place", "size", "known"]
     columns: list[list[np.ndarray]] = [[] for _ in names]
     for doc, part, words, _ in _texts(batches):
         windows, anchors = _windows(words)
-        starts, sizes, spans = _runs(windows, anchors)
+        starts, sizes, spans, known = _runs(windows, anchors)
         place = (part << 32) + starts
+        # known repeats meet no others, so they are spread over the tasks
+        meet = np.where(known, mix(place.astype(np.uint64) + np.uint64(doc % 2**64)), anchors[starts])
         for column, values in zip(
-            columns, (anchors[starts], spans, np.full(len(starts), doc), place, sizes), strict=True
+            columns, (meet, spans, np.full(len(starts), doc), place, sizes, known), strict=True
         ):
             column.append(values.astype(np.uint64).view(np.int64) if values.dtype == np.uint64 else values)
         if sum(map(len, columns[0])) > 100_000:
@@ -114,7 +120,7 @@ def _keyed(documents: DataFrame) -> DataFrame:
     )
 
 
-def _later(rows: DataFrame) -> Column:
+def _later() -> Column:
     """Whether an earlier place has the same anchor and words; a repeated row is one place."""
     return F.rank().over(Window.partitionBy("anchor", "span").orderBy("doc", "place")) > 1
 
@@ -122,16 +128,16 @@ def _later(rows: DataFrame) -> Column:
 def repeated_windows(documents: DataFrame) -> DataFrame:
     """Runs of windows that start earlier too: doc, part, place (text key and first word) and size."""
     texts = _keyed(documents)
-    rows = texts.mapInArrow(_seed_rows, "anchor long, span long, doc long, place long, size long")
+    rows = texts.mapInArrow(_seed_rows, "anchor long, span long, doc long, place long, size long, known boolean")
     # one exchange by anchor serves all three windows
     by_anchor = Window.partitionBy("anchor")
-    seeds = rows.repartition("anchor").withColumn("later", _later(rows))
+    seeds = rows.repartition("anchor").withColumn("later", F.col("known") | _later())
     seeds = seeds.withColumn("mixed", F.min("span").over(by_anchor) != F.max("span").over(by_anchor))
     seeds = materialize(seeds.where("later or mixed").select("doc", "place", "size", "later"))
     part = F.shiftright("place", 32).alias("part")
     ends = seeds.where("not later").groupBy("doc", part).agg(F.collect_list(F.struct("place", "size")).alias("runs"))
     singles = texts.join(ends, ["doc", "part"]).mapInArrow(_window_rows, "anchor long, span long, doc long, place long")
-    singles = singles.withColumn("later", _later(singles)).where("later")
+    singles = singles.withColumn("later", _later()).where("later")
     return seeds.where("later").select("doc", part, "place", "size").unionByName(
         singles.select("doc", part, "place", F.lit(1).cast("long").alias("size"))
     )
