@@ -1,4 +1,4 @@
-"""Connected components of a link table, by alternating large and small stars."""
+"""Connected components of a link table, by alternating small and large stars."""
 
 from __future__ import annotations
 
@@ -8,18 +8,27 @@ from pyspark.sql import functions as F
 from closeline.functions.lineage import materialize
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Every node's larger neighbours move to the smallest of its neighbourhood."""
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+def _saved(links: DataFrame) -> DataFrame:
+    """Written by two tasks per core at most: a link takes 16 bytes, so more tasks would mostly start and stop."""
+    return materialize(links.coalesce(2 * links.sparkSession.sparkContext.defaultParallelism))
+
+
+def _with(links: DataFrame, second: tuple[str, str]) -> DataFrame:
+    """The links and, beside each, one more row made of the two named columns."""
+    extra = F.struct(F.col(second[0]).alias("a"), F.col(second[1]).alias("b"))
+    return links.select(F.inline(F.array(F.struct("a", "b"), extra)))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Every node and its smaller neighbours move to the smallest of them."""
-    least = links.groupBy("a").agg(F.min("b").alias("least"))
-    moved = links.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.unionByName(least.select("a", F.col("least").alias("b")))
+    moved = links.join(nodes, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.unionByName(nodes.where("a <> least").select("a", F.col("least").alias("b")))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every node's larger neighbours move to the smallest of its neighbourhood."""
+    least = _with(links, ("b", "a")).groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    return links.join(least.withColumnRenamed("a", "b"), "b").select("a", F.col("least").alias("b"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -27,18 +36,16 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has long columns a and b. Loops and repeated links are harmless,
     and so are nodes with very many links: minima are aggregated before they
-    are shuffled, and adaptive execution can split the joins. Each pass is
+    are shuffled, and adaptive execution can split the joins. Each step is
     checkpointed, so the plan stays short and survives lost executors.
     """
-    edges = materialize(
-        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    )
-    state = None
+    # from here on, a is the larger end of each link
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = _saved(edges.distinct())
     while True:
-        signs = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if tuple(signs) == state or not signs[0]:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
-        state = tuple(signs)
-        edges = materialize(_small_star(_large_star(edges)).distinct())
+        # the smaller ends count as their own neighbours: if no node has two, every component is a star
+        nodes = _with(edges, ("b", "b")).groupBy("a").agg(F.min("b").alias("least"), F.max("b").alias("most"))
+        nodes = _saved(nodes)
+        if nodes.where("least <> most").isEmpty():
+            return nodes.select(F.col("a").alias("node"), F.col("least").alias("component"))
+        edges = _saved(_large_star(_saved(_small_star(edges, nodes))).distinct())

@@ -159,7 +159,7 @@ class _Links:
         """Adds confirmed links and reduces all of them to one per node and component."""
         if self.found is not None:
             links = links.unionByName(self.found.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        self.found = materialize(components(links))
+        self.found = components(links)
 
 
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
