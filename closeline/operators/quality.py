@@ -120,11 +120,11 @@ def delivery_duplicates(quotes: DataFrame) -> DataFrame:
     """Keys delivered more than once: deliveries, exact repeats, distinct closes, arrival span.
 
     Exact repeats are counted by first collapsing identical rows (NULL equals
-    NULL, NaN equals NaN in grouping), which also shrinks a file loaded twice
-    to half before the per-key shuffle.
+    NULL, NaN equals NaN in grouping). All groupings contain the key, so one
+    exchange by the key serves them all.
     """
     cols = quotes.columns
-    distinct_rows = quotes.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    distinct_rows = quotes.repartition("quote_date", "symbol").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     per_key = distinct_rows.groupBy("quote_date", "symbol").agg(
         F.sum("copies").alias("deliveries"),
         (F.sum("copies") - F.count(F.lit(1))).alias("exact_repeats"),

@@ -16,6 +16,22 @@ from closeline.operators.returns import daily_returns
 from closeline.operators.risk import summary_stats
 
 
+#: Watchlists of one ticker that are joined to one copy of its rows; a ticker on more of them gets more copies.
+WATCHLISTS_PER_COPY = 1000
+
+
+def _join_members(per_ticker: DataFrame, members: DataFrame) -> DataFrame:
+    """Joins rows per ticker to watchlist members, a popular ticker in several parts.
+
+    ``members`` has watchlist_id and ticker. Its rows are dealt to the copies
+    by watchlist_id, so no task gets all watchlists of one ticker.
+    """
+    copies = members.groupBy("ticker").agg(F.ceil(F.count(F.lit(1)) / WATCHLISTS_PER_COPY).cast("int").alias("copies"))
+    dealt = members.join(copies, "ticker").withColumn("copy", F.pmod(F.xxhash64("watchlist_id"), "copies").cast("int"))
+    copied = per_ticker.join(copies, "ticker").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    return copied.drop("copies").join(dealt.drop("copies"), ["ticker", "copy"]).drop("copy")
+
+
 def entries(watchlists: DataFrame) -> DataFrame:
     """Distinct (watchlist_id, ticker, start_date, end_date); a repeated entry counts once."""
     return watchlists.select(
@@ -29,7 +45,7 @@ def watchlist_prices(prices: DataFrame, watchlists: DataFrame) -> DataFrame:
     in_range = (F.col("trade_date") >= F.col("start_date")) & (
         F.col("end_date").isNull() | (F.col("trade_date") < F.col("end_date"))
     )
-    return prices.join(e, "ticker").where(in_range).select(
+    return _join_members(prices, e).where(in_range).select(
         "watchlist_id", "trade_date", "ticker", "close_price"
     )
 
@@ -37,7 +53,7 @@ def watchlist_prices(prices: DataFrame, watchlists: DataFrame) -> DataFrame:
 def watchlist_slice(per_ticker: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Rows of a per-ticker result for the tickers of each watchlist (dates not restricted)."""
     members = watchlists.select("watchlist_id", F.col("symbol").alias("ticker")).distinct()
-    return members.join(per_ticker, "ticker")
+    return _join_members(per_ticker, members)
 
 
 def watchlist_refresh(prices: DataFrame, watchlists: DataFrame) -> DataFrame:
