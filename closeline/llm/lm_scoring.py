@@ -1,173 +1,303 @@
 """Scoring documents by masked pseudo-likelihood.
 
-A small network predicts every word from the words on both sides of it. A
-document's score is the sum of the log-probabilities of all its words. Words
-are grouped into classes: frequent words have their own, others share one with
-words of their shape. The network predicts a word's class from the classes
-around it, and a count table the word within its class.
-
-The network sees each combination of classes with the number of times it occurs
-in the whole corpus, so training on the counts is training on every word, while
-the driver holds no more than CLASSES**3 numbers.
+A neural network predicts every token from several tokens on both sides of it. A
+document's score is the sum of the log-probabilities of all its tokens. The
+vocabulary is learned from the corpus and grows with it: frequent words are one
+token, others are spelled in pieces that are tokens too, so no two words share
+their tokens.
+
+Training is dealt out: each task trains a copy of the network on all tokens of
+its texts, and the copies are averaged row by row, each by what it has learned.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closeline.functions.lineage import materialize
 from closeline.llm.tables import blocks, read
 
-#: Shapes of words, and numbered words per shape; words that share a number are not told apart.
-SHAPES = 32
-WORDS_PER_SHAPE = 2048
+#: The vocabulary has about this many words, and half as many pieces, times the root of the corpus's words.
+GROWTH = 8
 
-#: Frequent words with a class of their own; one more class stands for the ends of a text.
-FREQUENT = 63
-CLASSES = FREQUENT + SHAPES + 1
-EDGE = CLASSES - 1
+#: Bytes of a piece; a piece that is too rare is spelled in single bytes.
+PIECE = 3
 
-#: Size of the network and its training.
-WIDTH = 32
-STEPS = 300
-RATE = 0.02
+#: Marks before the first and the further pieces of a word; no word contains them.
+FIRST, FURTHER = b" ", b"\n"
 
+#: Tokens seen on each side, and numbers per row of the network.
+SIDE = 3
+WIDTH = 32
 
-class WordNumbers(dict):
-    """Word (bytes) to its number: its shape and a hash within the shape."""
+#: Tokens per training step, size of a step, and tokens that are trained on at least, by repeating a small corpus.
+BATCH = 8192
+RATE = 0.1
+LEAST = 2_000_000
 
-    MOST = 400_000
+#: Words or rows of the network that a task holds or sends at a time.
+MOST = 400_000
+ROWS = 4096
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.MOST:
-            self.clear()
-        size = min(len(word) - 1, 15) // 4
-        plain = word.isalpha() or max(word) > 127
-        shape = size * 8 + 4 * (not plain) + 2 * any(48 <= b < 58 for b in word) + (word[:1].isupper())
-        self[word] = number = shape * WORDS_PER_SHAPE + xxhash.xxh3_64_intdigest(word) % WORDS_PER_SHAPE
-        return number
 
+class Tokens(dict):
+    """Word (bytes) to its token numbers, remembered for the words seen lately."""
 
-def _numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    """Blocks of rows with the word numbers of each text."""
-    numbers = WordNumbers()
-    for block in blocks(batches, "text"):
-        words = [(text or b"").split() for text in block.column("text").to_pylist()]
-        yield block, [np.fromiter(map(numbers.__getitem__, w), dtype=np.int64, count=len(w)) for w in words]
+    def __init__(self, vocabulary: dict[bytes, int]) -> None:
+        super().__init__()
+        self.vocabulary = vocabulary
 
+    def __missing__(self, word: bytes) -> tuple[int, ...]:
+        if len(self) >= MOST:
+            self.clear()
+        known = self.vocabulary.get(word)
+        self[word] = found = tuple(self._spelled(word)) if known is None else (known,)
+        return found
 
-def _counts(key: Callable[[np.ndarray], np.ndarray], size: int) -> Callable:
-    """For mapInArrow: how often each key occurs in the task's texts."""
+    def _spelled(self, word: bytes) -> Iterator[int]:
+        for start in range(0, len(word), PIECE):
+            piece, mark = word[start : start + PIECE], FURTHER if start else FIRST
+            if mark + piece in self.vocabulary:
+                yield self.vocabulary[mark + piece]
+            else:
+                for i in range(len(piece)):
+                    yield self.vocabulary[(FURTHER if start + i else FIRST) + piece[i : i + 1]]
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, dtype=np.int64)
-        for _, texts in _numbered(batches):
-            if any(map(len, texts)):
-                total += np.bincount(np.concatenate([key(words) for words in texts if len(words)]), minlength=size)
-        at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["key", "n"])
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), dtype=np.int32)
 
-    return run
 
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For mapInArrow: how often each word occurs; a word may get several rows."""
 
-def _table(texts: DataFrame, key: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
-    """Counts of all keys below ``size`` over the corpus."""
-    summed = texts.mapInArrow(_counts(key, size), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(size, dtype=np.int64)
-    table[summed["key"].to_numpy()] = summed["n"].to_numpy()
-    return table
+    def rows(found: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["token", "n"]
+        )
 
+    found: Counter = Counter()
+    for block in blocks(batches, "text"):
+        for text in block.column("text").to_pylist():
+            found.update((text or b"").split())
+        if len(found) >= MOST:
+            yield rows(found)
+            found = Counter()
+    yield rows(found)
+
+
+def _least_count(counted: DataFrame, most: int) -> int:
+    """The smallest count, 2 or more, that at most ``most`` tokens reach."""
+    held = counted.where("n > 1").groupBy("n").agg(F.count("*").alias("tokens")).toArrow()
+    total, least = 0, None
+    for n, tokens in sorted(zip(held["n"].to_pylist(), held["tokens"].to_pylist(), strict=True), reverse=True):
+        total += tokens
+        if total > most:
+            break
+        least = n
+    return least or 2**62
+
+
+def _vocabulary(texts: DataFrame) -> tuple[list[bytes], np.ndarray, int]:
+    """Tokens with their counts, the most frequent first, and the number of words in the corpus."""
+    words = texts.mapInArrow(_count_words, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    words = materialize(words)
+    total = words.agg(F.sum("n")).first()[0] or 0
+    most = math.ceil(GROWTH * math.sqrt(total))
+    least = _least_count(words, most)
+    at = F.explode(F.sequence(F.lit(1), F.length("token"), F.lit(PIECE))).alias("at")
+    piece = F.concat(F.when(F.col("at") == 1, F.lit(FIRST)).otherwise(F.lit(FURTHER)), F.expr(f"substring(token, at, {PIECE})"))
+    pieces = words.where(F.col("n") < least).select("token", "n", at).groupBy(piece.alias("token")).agg(F.sum("n").alias("n"))
+    pieces = materialize(pieces)
+    found = dict.fromkeys((mark + bytes([i]) for mark in (FIRST, FURTHER) for i in range(256)), 1)
+    for table, limit in ((words, least), (pieces, _least_count(pieces, most // 2))):
+        rows = table.where(F.col("n") >= limit).toArrow()
+        found.update(zip(rows["token"].to_pylist(), rows["n"].to_pylist(), strict=True))
+    tokens = sorted(found, key=lambda token: (-found[token], token))
+    return tokens, np.array([found[token] for token in tokens], dtype=float), total
+
+
+def _softmax(hidden: np.ndarray, weights: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probabilities of the right rows of ``weights``, and the probabilities of all rows."""
+    scores = hidden @ weights.T
+    scores -= scores.max(axis=1, keepdims=True)
+    found = scores[np.arange(len(right)), right]
+    np.exp(scores, out=scores)
+    total = scores.sum(axis=1, keepdims=True)
+    scores /= total
+    return found - np.log(total[:, 0]), scores
 
-def _contexts(classes: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Left, right and own class of every word as one number."""
-    own = classes[words]
-    padded = np.concatenate([[EDGE], own, [EDGE]])
-    return (padded[:-2] * CLASSES + padded[2:]) * CLASSES + own
 
+@dataclass
+class Model:
+    """The network: all its weights are rows of one table.
 
-def _softmax_log(scores: np.ndarray) -> np.ndarray:
-    scores = scores - scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    A token's probability is that of its class times its own within the class;
+    both depend on the tokens around it. Classes are runs of tokens of similar
+    frequency. ``learned`` has the summed squares of each row's slopes.
+    """
 
+    tokens: list[bytes]
+    starts: np.ndarray
+    rows: np.ndarray
+    learned: np.ndarray
+
+    def __post_init__(self) -> None:
+        self.edge = len(self.tokens)  # stands around texts and is not predicted
+        self.class_of = np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+        self.mixing = self.edge + 1
+        self.classes = self.mixing + 2 * SIDE * WIDTH
+        self.words = self.classes + len(self.starts) - 1
+
+    @classmethod
+    def new(cls, tokens: list[bytes], counts: np.ndarray) -> Model:
+        """A network that starts from the frequencies of the tokens."""
+        share = np.cumsum(np.sqrt(counts)) / np.sqrt(counts).sum()
+        groups = np.minimum(share * math.isqrt(len(tokens)), math.isqrt(len(tokens)) - 1).astype(int)
+        starts = np.append(np.flatnonzero(np.diff(groups, prepend=-1)), len(tokens))
+        totals = np.add.reduceat(counts, starts[:-1])
+        inputs = len(tokens) + 1 + 2 * SIDE * WIDTH
+        rows = np.zeros((inputs + len(totals) + len(tokens), WIDTH), dtype=np.float32)
+        rows[:inputs] = np.random.default_rng(0).normal(0, 1, (inputs, WIDTH))
+        rows[len(tokens) + 1 : inputs] /= math.sqrt(2 * SIDE * WIDTH)
+        rows[inputs:, -1] = np.log(np.concatenate([totals / counts.sum(), counts / np.repeat(totals, np.diff(starts))]))
+        return cls(tokens, starts, rows, np.full(len(rows), 1e-8, dtype=np.float32))
+
+    def _learn(self, at: slice | np.ndarray, slope: np.ndarray) -> None:
+        self.learned[at] += np.einsum("ij,ij->i", slope, slope) / WIDTH
+        self.rows[at] -= RATE * slope / np.sqrt(self.learned[at])[:, None]
+
+    def run(self, padded: np.ndarray, learn: bool = False) -> np.ndarray:
+        """Log-probability of each token but the SIDE outer ones on either end; 0 for edges."""
+        n = len(padded) - 2 * SIDE
+        offsets = [k for k in range(2 * SIDE + 1) if k != SIDE]
+        around = self.rows[padded]
+        mixing = self.rows[self.mixing : self.classes].reshape(2 * SIDE, WIDTH, WIDTH)
+        hidden = np.tanh(sum(around[k : k + n] @ m for k, m in zip(offsets, mixing, strict=True)))
+        hidden[:, -1] = 1  # carries the frequencies
+        own = padded[SIDE : SIDE + n]
+        # tokens of a class stand together
+        order = np.argsort(own, kind="stable")[: np.count_nonzero(own != self.edge)]
+        seen, own = hidden[order], own[order]
+        group = self.class_of[own]
+        found, error = _softmax(seen, self.rows[self.classes : self.words], group)
+        back = np.zeros_like(seen)
+
+        def correct(part: slice, at: slice, error: np.ndarray, right: np.ndarray) -> None:
+            error[np.arange(len(right)), right] -= 1
+            back[part] += error @ self.rows[at]
+            self._learn(at, error.T @ seen[part])
+
+        if learn:
+            correct(slice(None), slice(self.classes, self.words), error, group)
+        ends = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
+        for start, stop in zip(ends[:-1], ends[1:], strict=True):
+            low, high = self.starts[group[start] : group[start] + 2]
+            if high - low > 1:
+                part, at, right = slice(start, stop), slice(self.words + low, self.words + high), own[start:stop] - low
+                inner, error = _softmax(seen[part], self.rows[at], right)
+                found[part] += inner
+                if learn:
+                    correct(part, at, error, right)
+        if learn:
+            slope = np.zeros_like(hidden)
+            slope[order] = back * (1 - seen**2)  # 0 for the last column
+            inputs = np.zeros_like(around)
+            for k, m in zip(offsets, mixing, strict=True):
+                inputs[k : k + n] += slope @ m.T
+            self._learn(slice(self.mixing, self.classes), np.concatenate([around[k : k + n].T @ slope for k in offsets]))
+            order_in = np.argsort(padded, kind="stable")
+            first = np.flatnonzero(np.diff(padded[order_in], prepend=-1))
+            self._learn(padded[order_in][first], np.add.reduceat(inputs[order_in], first))
+        result = np.zeros(n)
+        result[order] = found
+        return result
+
+    def over(self, texts: list[np.ndarray], learn: bool = False) -> np.ndarray:
+        """Summed log-probability of each text."""
+        gap = np.full(SIDE, self.edge, dtype=np.int32)
+        padded = np.concatenate([gap, *chain.from_iterable((text, gap) for text in texts)])
+        steps = range(0, len(padded) - 2 * SIDE, BATCH)
+        found = [self.run(padded[start : start + BATCH + 2 * SIDE], learn) for start in steps]
+        ends = np.cumsum([len(text) + SIDE for text in texts])
+        sums = np.concatenate([[0.0], np.cumsum(np.concatenate([*found, np.zeros(SIDE)]))])
+        return np.diff(sums[ends - SIDE], prepend=0.0)
+
+
+def _tokenized(batches: Iterable[pa.RecordBatch], model: Model) -> Iterator[tuple[pa.RecordBatch, list[int], list[np.ndarray]]]:
+    """Blocks of rows with the number of words and the tokens of each text."""
+    tokens = Tokens({token: i for i, token in enumerate(model.tokens)})
+    for block in blocks(batches, "text"):
+        words = [(text or b"").split() for text in block.column("text").to_pylist()]
+        yield block, [len(w) for w in words], [tokens.of(w) for w in words]
 
-def train(counts: np.ndarray) -> np.ndarray:
-    """Log-probabilities (left, right, own) of a network fitted to the counts of all contexts.
 
-    One hidden layer over an embedding of the left and one of the right class,
-    trained by Adam on all contexts at once, each with its frequency.
-    """
-    rng = np.random.default_rng(0)
-    seen = np.flatnonzero(counts.sum(axis=1))
-    left, right = np.divmod(seen, CLASSES)
-    share = counts[seen] / max(1, counts.sum())
-    weight = share.sum(axis=1, keepdims=True)
-    left_in, right_in = np.eye(CLASSES)[left], np.eye(CLASSES)[right]
-    shapes = [(CLASSES, WIDTH), (CLASSES, WIDTH), (1, WIDTH), (WIDTH, CLASSES), (1, CLASSES)]
-    layers = [rng.normal(0, 0.1, shape) for shape in shapes]
-    first, second = ([np.zeros(shape) for shape in shapes] for _ in range(2))
-    for step in range(1, STEPS + 1):
-        a, b, bias, out, out_bias = layers
-        hidden = np.tanh(a[left] + b[right] + bias)
-        error = np.exp(_softmax_log(hidden @ out + out_bias)) * weight - share
-        back = (error @ out.T) * (1 - hidden**2)
-        slopes = [left_in.T @ back, right_in.T @ back, back.sum(axis=0, keepdims=True)]
-        slopes += [hidden.T @ error, error.sum(axis=0, keepdims=True)]
-        for i, slope in enumerate(slopes):
-            first[i] = 0.9 * first[i] + 0.1 * slope
-            second[i] = 0.999 * second[i] + 0.001 * slope**2
-            fair = first[i] / (1 - 0.9**step), second[i] / (1 - 0.999**step)
-            layers[i] = layers[i] - RATE * fair[0] / (np.sqrt(fair[1]) + 1e-10)
-    a, b, bias, out, out_bias = layers
-    hidden = np.tanh(a[:, None] + b[None, :] + bias).reshape(-1, WIDTH)
-    return _softmax_log(hidden @ out + out_bias)
+def _trained(model: Model, repeats: int) -> Callable:
+    """For mapInArrow: the rows of a copy of the network after training on the task's texts."""
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Model(model.tokens, model.starts, model.rows.copy(), model.learned.copy())
+        held = (texts for _, _, texts in _tokenized(batches, own))
+        if repeats > 1:
+            held = [list(chain.from_iterable(held))] * repeats
+        for texts in held:
+            if texts:
+                own.over(texts, learn=True)
+        for start in range(0, len(own.rows), ROWS):
+            at = slice(start, start + ROWS)
+            parts = [pa.array([start]), pa.array([own.rows[at].tobytes()]), pa.array([own.learned[at].tobytes()])]
+            yield pa.RecordBatch.from_arrays(parts, names=["start", "rows", "learned"])
 
-@dataclass
-class Model:
-    """Classes of word numbers, log-probabilities of words in their class and of classes in their context."""
+    return run
 
-    classes: np.ndarray
-    within: np.ndarray
-    context: np.ndarray
 
-    def score(self, words: np.ndarray) -> float:
-        """Summed log-probability of every word given both its neighbours."""
-        return float(self.context.ravel()[_contexts(self.classes, words)].sum() + self.within[words].sum())
+def _averaged(copies: pa.Table) -> pa.Table:
+    """For applyInArrow: the mean of the same rows of all copies, weighted by what each has learned."""
+    total, weights = 0.0, 0.0
+    for rows, learned in zip(copies["rows"].to_pylist(), copies["learned"].to_pylist(), strict=True):
+        weight = np.frombuffer(learned, dtype=np.float32).astype(float)
+        total = total + np.frombuffer(rows, dtype=np.float32).reshape(-1, WIDTH) * weight[:, None]
+        weights = weights + weight
+    mean = (total / weights[:, None]).astype(np.float32)
+    return pa.table({"start": copies["start"][:1], "rows": pa.array([mean.tobytes()])})
 
 
 def fit(documents: DataFrame) -> Model:
-    """A model of all words of all documents."""
+    """A model trained on all tokens of all documents."""
     texts = documents.select(F.col("text").cast("binary").alias("text"))
-    words = _table(texts, lambda numbers: numbers, SHAPES * WORDS_PER_SHAPE)
-    classes = FREQUENT + np.arange(len(words)) // WORDS_PER_SHAPE
-    top = np.argsort(-words, kind="stable")[:FREQUENT]
-    classes[top] = np.arange(FREQUENT)
-    # one is added to every count, so that words the corpus lacks have a probability too
-    totals = np.bincount(classes, weights=words + 1, minlength=CLASSES)
-    within = np.log((words + 1) / totals[classes])
-    contexts = _table(texts, lambda numbers: _contexts(classes, numbers), CLASSES**3)
-    return Model(classes, within, train(contexts.reshape(CLASSES**2, CLASSES)))
+    tokens, counts, total = _vocabulary(texts)
+    model = Model.new(tokens, counts)
+    if total:
+        copies = min(texts.sparkSession.sparkContext.defaultParallelism, 1 + total // LEAST)
+        trained = texts.coalesce(copies).mapInArrow(
+            _trained(model, math.ceil(LEAST / total)), "start long, rows binary, learned binary"
+        )
+        for row in trained.groupBy("start").applyInArrow(_averaged, "start long, rows binary").toArrow().to_pylist():
+            found = np.frombuffer(row["rows"], dtype=np.float32).reshape(-1, WIDTH)
+            model.rows[row["start"] : row["start"] + len(found)] = found
+    return model
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
     """Rows (doc_id, n_words, log_likelihood, mean_log_likelihood) of every document, over its whole text.
 
-    Texts without words, null or empty, have a sum of 0 and no mean. Repeated
-    rows are scored one by one; further columns are ignored.
+    The mean is per word. Texts without words, null or empty, have a sum of 0
+    and no mean. Repeated rows are scored one by one; further columns are ignored.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, texts in _numbered(batches):
-            scores = [model.score(words) if len(words) else 0.0 for words in texts]
-            sizes = pa.array([len(words) for words in texts], pa.int64())
+        for block, sizes, texts in _tokenized(batches, model):
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), sizes, pa.array(scores, pa.float64())], names=["doc_id", "n_words", "log_likelihood"]
+                [block.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(model.over(texts), pa.float64())],
+                names=["doc_id", "n_words", "log_likelihood"],
             )
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))

@@ -215,3 +215,25 @@ def test_scores_tell_held_out_text_from_shuffled_words(spark):
     assert got.pop(999) is None
     assert all(got[i] > got[100 + i] for i in range(40))
 
+
+
+def test_scores_tell_words_of_one_shape_apart(spark):
+    rng = np.random.default_rng(3)
+    # a made-up language of 700 words of six small letters, each followed by one of two others
+    words = ["".join(w) for w in rng.choice(list("abcdefghijklmnop"), (700, 6))]
+
+    def text():
+        at, found = int(rng.integers(700)), []
+        for _ in range(200):
+            found.append(words[at])
+            at = (3 * at + 1 + int(rng.integers(2))) % 700
+        return found
+
+    schema = "doc_id long, text string"
+    model = fit_model(spark.createDataFrame([(i, " ".join(text())) for i in range(400)], schema))
+    held_out = [text() for _ in range(20)]
+    swapped = [[w if i % 4 else words[int(rng.integers(700))] for i, w in enumerate(t)] for t in held_out]
+    invented = [[w if i % 4 else w[::-1] for i, w in enumerate(t)] for t in held_out]
+    rows = [(100 * k + i, " ".join(t)) for k, kind in enumerate((held_out, swapped, invented)) for i, t in enumerate(kind)]
+    got = {r.doc_id: r.mean_log_likelihood for r in score(spark.createDataFrame(rows, schema), model).collect()}
+    assert all(got[i] > got[100 + i] + 0.5 and got[i] > got[200 + i] + 0.5 for i in range(20))
