@@ -1,6 +1,7 @@
 """Near-duplicate embeddings through a pivot-permutation index.
 
-A bounded sample of vectors serves as pivots. Every vector is described by its
+Pivots are vectors of a bounded sample that lie far apart, so that a large group
+of near copies has few of them and its members agree on their nearest. Every vector is described by its
 nearest pivots in order and stands in the inverted list of each of them. Two
 vectors that share enough pivots are compared by cosine, in the list of the
 first pivot they share. Long lists are cut into blocks, and each pair of blocks
@@ -20,6 +21,9 @@ from closeline.functions.lineage import materialize
 from closeline.llm.components import components
 from closeline.llm.tables import read
 
+#: Vectors that pivots are chosen from.
+SAMPLE = 4096
+
 #: Pivots, nearest pivots that describe a vector, and how many of them a pair must share.
 PIVOTS = 128
 NEAREST = 10
@@ -34,6 +38,18 @@ def _units(vectors: list[list[float]]) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
+def _apart(units: np.ndarray, limit: float) -> np.ndarray:
+    """Up to PIVOTS of the vectors, each the farthest from those before it.
+
+    None is within twice the angle of ``limit`` of another.
+    """
+    chosen, nearest = [0], units @ units[0]
+    while len(chosen) < PIVOTS and nearest.min() < 2 * limit**2 - 1:
+        chosen.append(int(nearest.argmin()))
+        nearest = np.maximum(nearest, units @ units[chosen[-1]])
+    return units[chosen]
+
+
 def _described(pivots: np.ndarray) -> Callable:
     """For mapInArrow: adds the numbers of the nearest pivots, the nearest first."""
 
@@ -59,12 +75,14 @@ def _compared(limit: float) -> Callable:
         nodes, block = rows["node"].to_numpy(), rows["block"].to_numpy()
         has = np.zeros((len(nodes), PIVOTS), dtype=np.float32)
         np.put_along_axis(has, np.array(rows["nearest"].to_pylist()), 1, axis=1)
-        units = _units(rows["embedding"].to_pylist())
-        linked = (units @ units.T >= limit) & (has @ has.T >= min(SHARED, int(has[0].sum())))
+        linked = has @ has.T >= min(SHARED, int(has[0].sum()))
         linked &= has[:, :pivot] @ has[:, :pivot].T == 0  # pairs that share an earlier pivot are judged there
         if low != high:
             linked &= block[:, None] != block[None, :]
         np.fill_diagonal(linked, False)
+        if linked.any():
+            units = _units(rows["embedding"].to_pylist())
+            linked &= units @ units.T >= limit
         group = nodes.copy()
         while True:
             least = np.minimum(group, np.where(linked, group[None, :], np.iinfo(np.int64).max).min(axis=1))
@@ -97,11 +115,14 @@ def vector_duplicates(embeddings: DataFrame, limit: float = 0.98) -> DataFrame:
         F.first("label").alias("label"), F.first("embedding").alias("embedding"), F.count("*").alias("copies")
     )
     nodes = materialize(nodes)
-    sample = nodes.orderBy(F.xxhash64("node")).limit(PIVOTS).select("embedding").collect()
-    pivots = _units([r[0] for r in sample]) if sample else np.zeros((1, 1))
+    sample = nodes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("embedding").collect()
+    pivots = _apart(_units([r[0] for r in sample]), limit) if sample else np.zeros((1, 1))
     kinds = nodes.withColumn("nearest", F.lit(None).cast("array<int>")).schema
     described = nodes.mapInArrow(_described(pivots), kinds)
-    lists = materialize(described).withColumn("pivot", F.explode("nearest"))
+    # the first pivot that a pair shares is never among the last SHARED - 1 of either vector
+    near = min(NEAREST, len(pivots))
+    firsts = F.slice(F.array_sort("nearest"), 1, near - min(SHARED, near) + 1)
+    lists = materialize(described).withColumn("pivot", F.explode(firsts))
     counts = lists.groupBy("label", "pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = lists.join(counts, ["label", "pivot"]).withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     placed = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

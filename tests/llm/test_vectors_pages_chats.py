@@ -34,6 +34,18 @@ def test_vector_links_equal_brute_force(spark):
     assert Counter((r.vec_id, r.n_links, r.component_id) for r in got) == expected
 
 
+def test_links_of_a_large_group_of_near_copies(spark):
+    rng = np.random.default_rng(5)
+    others, centre = rng.normal(size=(1200, 64)), rng.normal(size=64)
+    vectors = np.concatenate([others, centre + 0.13 * rng.normal(size=(600, 64))]).astype(np.float32).astype(float)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = int((units @ units.T >= 0.98).sum()) - len(units)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    got = vector_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert links > 100_000
+    assert 0.99 * links <= got.agg(F.sum("n_links")).first()[0] <= links
+
+
 def test_no_vectors(spark):
     assert vector_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
