@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeline.functions.lineage import materialize
@@ -77,12 +77,13 @@ def _sketched(width: int, count: int) -> Callable:
             yield pa.RecordBatch.from_arrays(
                 [
                     block.column("doc"),
+                    block.column("key"),
                     pa.array(sizes, pa.int64()),
                     pa.array(nodes, pa.int64()),
                     pa.array(sketches, pa.binary()),
                     pa.array(buckets, pa.list_(pa.int64())),
                 ],
-                names=["doc", "n_shingles", "node", "sketch", "buckets"],
+                names=["doc", "key", "n_shingles", "node", "sketch", "buckets"],
             )
 
     return run
@@ -221,29 +222,27 @@ def _link_large(members: DataFrame, shingles: DataFrame, links: _Links) -> None:
     links.extend(found)
 
 
-def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Rows (doc_id, n_shingles, component_id, kept): groups of documents linked by similar shingle sets.
+def _row_key() -> Column:
+    """Tells apart texts that share an id or have none."""
+    return F.xxhash64(F.coalesce(F.col("text"), F.lit("")))
 
-    Two documents are linked if their sets of distinct ``width``-word shingles
-    share at least ``percent`` per cent of their union. component_id is the
-    smallest doc_id reachable over links. Texts are lower-cased from A to Z; a
-    text of fewer words is one shingle. Null and empty texts have no shingles
-    and no links. Repeated rows give a row each. A null doc_id is never a
-    component_id unless the whole group has none.
-    """
+
+def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Rows (doc, key, n_shingles, node, component) of every document; those without words have no component."""
     count = bands(percent)
-    texts = documents.select(id_key("doc_id").alias("doc"), F.col("text").cast("binary").alias("text"))
-    kinds = "doc long, n_shingles long, node long, sketch binary, buckets array<long>"
+    texts = documents.select(id_key("doc_id").alias("doc"), _row_key().alias("key"), F.col("text").cast("binary").alias("text"))
+    kinds = "doc long, key long, n_shingles long, node long, sketch binary, buckets array<long>"
     rows = materialize(texts.mapInArrow(_sketched(width, count), kinds))
 
     members = rows.select("node", F.explode("buckets").alias("bucket")).distinct()
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = materialize(members.join(shared, "bucket"))
     owners = rows.join(shared.select("node").distinct(), "node").groupBy("node").agg(
-        F.min("doc").alias("doc"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles")
+        F.min(F.struct("doc", "key")).alias("row"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles")
     )
     owners = materialize(owners)
-    shingles = texts.join(owners.select("doc", "node"), "doc").mapInArrow(_with_shingles(width), "node long, shingles binary")
+    shingles = texts.join(owners.select("row.*", "node"), ["doc", "key"]).select("node", "text")
+    shingles = shingles.mapInArrow(_with_shingles(width), "node long, shingles binary")
     shingles = materialize(shingles)
     links = _Links(owners.select("node", "sketch", "n_shingles"), shingles, percent)
 
@@ -252,8 +251,21 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     links.add(small.withColumnRenamed("node", "a").join(other, "bucket").where("a < b").select("a", "b").distinct())
     _link_large(shared.where(F.col("n") > SMALL_BUCKET), shingles, links)
 
-    grouped = rows.select("doc", "n_shingles", "node").join(links.found, "node", "left")
-    grouped = grouped.withColumn("component", F.coalesce("component", "node"))
+    grouped = rows.select("doc", "key", "n_shingles", "node").join(links.found, "node", "left")
+    return grouped.withColumn("component", F.coalesce("component", "node"))
+
+
+def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Rows (doc_id, n_shingles, component_id, kept): groups of documents linked by similar shingle sets.
+
+    Two documents are linked if their sets of distinct ``width``-word shingles
+    share at least ``percent`` per cent of their union. component_id is the
+    smallest doc_id reachable over links. Texts are lower-cased from A to Z; a
+    text of fewer words is one shingle. Null and empty texts have no shingles
+    and no links. Repeated rows give a row each. A null doc_id is never a
+    component_id unless the whole group has none.
+    """
+    grouped = _grouped(documents, width, percent)
     doc_id = F.nullif("doc", id_key(F.lit(None)))
     least = grouped.where("node is not null").groupBy("component").agg(F.min(doc_id).alias("least"))
     return grouped.join(least, "component", "left").select(
@@ -267,12 +279,19 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near duplicates: of each group the one with the smallest doc_id stays.
 
-    Of rows that share a doc_id one stays. Documents without words are no
-    duplicates of each other, and all stay.
+    Different texts under one id, or without an id, are documents of their own;
+    one without an id stays only if its whole group has none. Documents without
+    words are no duplicates of each other, and all stay.
     """
-    keep = near_duplicates(documents, width, percent).where("kept").select(id_key("doc_id").alias("kept_doc")).distinct()
-    joined = documents.join(keep, id_key("doc_id") == F.col("kept_doc"))
-    return joined.dropDuplicates(["kept_doc"]).select(*documents.columns)
+    grouped = _grouped(documents, width, percent)
+    first = F.min(F.struct((F.col("doc") == id_key(F.lit(None))).alias("no_id"), "doc", "key")).alias("row")
+    worded = grouped.where("node is not null").groupBy("component").agg(first)
+    worded = worded.select(F.col("row.doc").alias("kept_doc"), F.col("row.key").alias("kept_key"), F.lit(True).alias("words"))
+    wordless = grouped.where("node is null").select("doc", "key", F.lit(False)).distinct()
+    joined = documents.join(worded.union(wordless), (id_key("doc_id") == F.col("kept_doc")) & (_row_key() == F.col("kept_key")))
+    # repeated rows of one document are duplicates too, unless they have no words
+    own = F.when(~F.col("words"), F.monotonically_increasing_id())
+    return joined.withColumn("own_row", own).dropDuplicates(["kept_doc", "kept_key", "own_row"]).select(*(documents[c] for c in documents.columns))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

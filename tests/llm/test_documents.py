@@ -142,9 +142,16 @@ def test_large_buckets_link_chains_of_near_copies(spark):
 def test_one_document_of_each_group_stays(odd):
     left = drop_near_duplicates(odd)
     assert left.columns == odd.columns
-    found = [r.doc_id for r in left.select("doc_id").collect()]
+    found = pairs(left)
     assert len(found) == len(set(found))
-    assert {0, 1, 2, 3, 9, 10, 11} <= set(found) and not {6, 7} & set(found)
+    # id 4 has two texts; the second is the first of its group
+    assert Counter(i for i, _ in found) == Counter([0, 1, 2, 3, 4, 4, 8, 9, 10, 11, 12, 14, 15, 16, None])
+
+
+def test_documents_without_ids_stay(spark):
+    rows = [(None, t) for t in texts(5, 60, 12)] + [(None, None), (None, None), (7, "same id"), (7, "another text")]
+    frame = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string")
+    assert Counter(pairs(drop_near_duplicates(frame))) == Counter(rows)
 
 
 def measures_by_brute_force(text):
