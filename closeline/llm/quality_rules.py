@@ -2,7 +2,8 @@
 
 Fixed rules reject texts that are too short or mostly repetition. The rest is
 judged against its own kind: mergeable quantile sketches of a few measures are
-kept per (lang, source), a group's limits are set well outside its usual range,
+kept per (lang, source), a group's limits are set well outside its usual range
+(blended with that of its language and the corpus, the more the fewer documents it has),
 and a document beyond any of its limits is rejected. Everything is built-in
 Spark expressions; texts are read in place and never shuffled.
 """
@@ -27,8 +28,8 @@ FENCE = 6.0
 #: The measures and the least range that each is given, so that a uniform group keeps some room.
 MEASURES = {"word_length": 0.5, "symbol_share": 0.02, "dup_line_share": 0.1, "repeat_share": 0.1}
 
-#: Groups of this many documents or fewer are judged with the limits of the whole corpus.
-SMALL_GROUP = 50
+#: What is known beforehand, of the language or the corpus, weighs as much as this many documents.
+PRIOR = 50
 
 #: Threshold tables of at most this many rows are broadcast; larger ones are joined by shuffle.
 BROADCAST_GROUPS = 10_000
@@ -95,21 +96,38 @@ def _fails_base(m: Column) -> Column:
     return few | (100 * m.getField("n_repeat_words") > MAX_REPEAT_PERCENT * m.getField("n_words"))
 
 
-def _limits(sketches: dict[str, Column]) -> list[Column]:
-    """Lower and upper limit of each measure from its quantile sketch."""
-    found = []
-    for name, sketch in sketches.items():
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        room = FENCE * F.greatest(high - low, F.lit(MEASURES[name]))
-        found += [(low - room).alias(f"{name}_low"), (high + room).alias(f"{name}_high")]
+def _quartiles(prefix: str = "") -> list[Column]:
+    """Number of documents and quartiles of each measure, from the columns of sketches."""
+    found = [F.col("n").alias(f"{prefix}n")]
+    for name in MEASURES:
+        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
+        found += [low.alias(f"{prefix}{name}_low"), high.alias(f"{prefix}{name}_high")]
     return found
 
 
+def _blended(name: str) -> tuple[Column, Column]:
+    """Lower and upper limit of a measure.
+
+    The quartiles of the corpus are blended with those of the language, and the
+    result with those of the group, by the number of documents. Where the two
+    sides of a blend differ, the usual range is at least a share of what separates them.
+    """
+    low, high, apart = F.col(f"all_{name}_low"), F.col(f"all_{name}_high"), F.lit(0.0)
+    for prefix in ("lang_", ""):
+        own = F.col(f"{prefix}n") / (F.col(f"{prefix}n") + PRIOR)
+        own_low, own_high = F.col(f"{prefix}{name}_low"), F.col(f"{prefix}{name}_high")
+        between = F.greatest(F.abs(own_low - low), F.abs(own_high - high))
+        apart = (1 - own) * apart + own * (1 - own) * between
+        low, high = own * own_low + (1 - own) * low, own * own_high + (1 - own) * high
+    room = FENCE * F.greatest(high - low, F.lit(MEASURES[name]), apart)
+    return low - room, high + room
+
+
 def learn_limits(measured: DataFrame) -> DataFrame:
     """Limits per (lang, source), learned from all documents that pass the fixed rules.
 
     Each group has one sketch per measure, merged across tasks; sketches of
-    groups merge into that of the corpus, which serves groups of few documents.
+    groups merge into those of the languages and of the corpus.
     """
     passed = ~_fails_base(F.col("measures"))
     ratios = {name: F.when(passed, x) for name, x in _ratios(F.col("measures")).items()}
@@ -117,11 +135,14 @@ def learn_limits(measured: DataFrame) -> DataFrame:
         F.count_if(passed).alias("n"), *(F.kll_sketch_agg_double(x).alias(name) for name, x in ratios.items())
     )
     groups = materialize(groups.where("n > 0"))
-    corpus = groups.agg(*(F.kll_merge_agg_double(name).alias(f"all_{name}") for name in ratios))
-    sketches = {
-        name: F.when(F.col("n") > SMALL_GROUP, F.col(name)).otherwise(F.col(f"all_{name}")) for name in ratios
-    }
-    return groups.crossJoin(F.broadcast(corpus)).select("lang", "source", *_limits(sketches))
+    merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(name).alias(name) for name in ratios)]
+    languages = groups.groupBy(F.col("lang").alias("of_lang")).agg(*merged).select("of_lang", *_quartiles("lang_"))
+    corpus = groups.agg(*merged).select(*_quartiles("all_"))
+    known = groups.select("lang", "source", *_quartiles()).join(languages, F.col("lang").eqNullSafe(F.col("of_lang")))
+    limits = {name: _blended(name) for name in ratios}
+    return known.crossJoin(F.broadcast(corpus)).select(
+        "lang", "source", *(x.alias(f"{name}_{end}") for name, ends in limits.items() for end, x in zip(("low", "high"), ends, strict=True))
+    )
 
 
 def judge(measured: DataFrame) -> DataFrame:

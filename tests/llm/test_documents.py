@@ -174,6 +174,14 @@ def test_quality_measures_and_verdicts(spark, odd):
     assert {r.doc_id for r in keep_good(rows).collect()} == set(range(80))
 
 
+def test_small_groups_are_judged_by_their_own_kind(spark):
+    common = [(i, t, "en", "s") for i, t in enumerate(texts(300, 80, 13))]
+    # made-up clean texts with very long words, from sources of 20, 50 and 51 documents
+    rare = [(1000 * n + i, t.replace(" ", "abcdefghij" * 3 + " "), "xx", f"s{n}") for n in (20, 50, 51) for i, t in enumerate(texts(n, 80, n))]
+    rows = spark.createDataFrame(common + rare, "doc_id long, text string, lang string, source string")
+    assert keep_good(rows).count() == len(common) + len(rare)
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, odd):
     rows = assign_shards(odd, shards=4).collect()
     assert len(rows) == odd.count()
