@@ -26,7 +26,8 @@ MAX_REPEAT_PERCENT = 50
 FENCE = 6.0
 
 #: The measures and the least range that each is given, so that a uniform group keeps some room.
-MEASURES = {"word_length": 0.5, "symbol_share": 0.02, "dup_line_share": 0.1, "repeat_share": 0.1}
+#: Those of repetition leave the limits of such a group below the fixed one.
+MEASURES = {"word_length": 0.5, "symbol_share": 0.02, "dup_line_share": 0.07, "repeat_share": 0.07}
 
 #: What is known beforehand, of the language or the corpus, weighs as much as this many documents.
 PRIOR = 50

@@ -174,6 +174,15 @@ def test_quality_measures_and_verdicts(spark, odd):
     assert {r.doc_id for r in keep_good(rows).collect()} == set(range(80))
 
 
+def test_unusual_repetition_is_rejected_below_the_fixed_limit(spark):
+    clean = texts(80, 120, 14)
+    words = clean[0].split()
+    # made up: 54 of 120 words are in a repeated passage
+    rows = [*enumerate(clean), (100, " ".join(words[:93] + words[66:93]))]
+    frame = spark.createDataFrame([(*r, "en", "s") for r in rows], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in keep_good(frame).collect()} == set(range(80))
+
+
 def test_small_groups_are_judged_by_their_own_kind(spark):
     common = [(i, t, "en", "s") for i, t in enumerate(texts(300, 80, 13))]
     # made-up clean texts with very long words, from sources of 20, 50 and 51 documents
