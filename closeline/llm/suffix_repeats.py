@@ -24,6 +24,8 @@ documents share is one row per shard, not one per document.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,8 +41,8 @@ GRAM = 16
 #: Text of one shard; a longer document is a shard of its own size.
 SHARD_BYTES = 8 << 20
 
-#: Strings hashed at a time, which bounds memory for very long texts.
-BLOCK = 1 << 21
+#: Strings hashed at a time, which bounds memory for very long texts and keeps arrays in the processor's cache.
+BLOCK = 1 << 18
 
 #: Strings of one run at most, so that a run's repeats fit the bits of a long.
 RUN = 63
@@ -58,19 +60,31 @@ STRINGS = "string binary, first long, shard array<int>, doc array<long>, span ar
 SPANS = ArrayType(StructType().add("start", "long").add("length", "long"))
 
 
+@lru_cache(maxsize=2)
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, dtype=np.uint64)
+    powers[:1] = 1
+    return np.cumprod(powers)
+
+
 class Hashes:
     """Prefix polynomial hashes of ``data``, modulo 2**64: any part's hash takes two look-ups."""
 
     def __init__(self, data: np.ndarray) -> None:
-        powers = np.cumprod(np.full(len(data), _BASE, dtype=np.uint64))
-        self.sums = np.append(np.uint64(0), np.cumsum(_VALUES[data] * powers))
-        inverse = np.full(len(data) + 1, pow(_BASE, -1, 2**64), dtype=np.uint64)
-        inverse[0] = 1
-        self.shift = np.cumprod(inverse)
+        # rounded up, so that few lengths occur
+        count = 1 << len(data).bit_length()
+        self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_VALUES[data] * _powers(_BASE, count)[: len(data)], out=self.sums[1:])
+        self.shift = _powers(pow(_BASE, -1, 2**64), count)
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return (self.sums[end] - self.sums[start]) * self.shift[start]
 
+    def each(self, width: int) -> np.ndarray:
+        """Hashes of the ``width`` bytes from every place."""
+        parts = self.sums[width:] - self.sums[:-width]
+        return parts * self.shift[: len(parts)]
+
 
 def _least(hashes: np.ndarray, width: int) -> np.ndarray:
     """Smallest of every ``width`` consecutive hashes, by doubling."""
@@ -106,8 +120,8 @@ class Shard:
         data, starting = self.data[at : at + BLOCK + WINDOW - 1], starting[at : at + BLOCK]
         if len(data) < WINDOW:
             return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
-        hashes, places = Hashes(data), np.arange(len(data) - GRAM + 1)
-        anchors = _least(mix(hashes.of(places, places + GRAM)), WINDOW - GRAM + 1)
+        hashes = Hashes(data)
+        anchors = _least(mix(hashes.each(GRAM)), WINDOW - GRAM + 1)
         starting = starting[: len(anchors)]
         heads = np.flatnonzero(starting & np.append(True, (anchors[1:] != anchors[:-1]) | ~starting[:-1]))
         ends = np.flatnonzero(starting & np.append((anchors[1:] != anchors[:-1]) | ~starting[1:], True)) + 1
@@ -204,21 +218,14 @@ def _send_texts(table: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
     return pa.Table.from_arrays([*arrays, shard.texts(runs)], schema=schema)
 
 
-def _common(hashes: Hashes, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Length of the common extension of suffixes a and b, WINDOW at most, by binary search."""
-    low, high = np.zeros(len(a), dtype=np.int64), np.full(len(a), WINDOW)
+def _after(data: np.ndarray, hashes: Hashes, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether suffix a comes after b, by the byte after their common extension; they differ within WINDOW bytes."""
+    low, high = np.zeros(len(a), dtype=np.int64), np.full(len(a), WINDOW - 1)
     for _ in range(WINDOW.bit_length()):
         middle = (low + high + 1) // 2
         same = hashes.of(a, a + middle) == hashes.of(b, b + middle)
         low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-    return low
-
-
-def _after(data: np.ndarray, hashes: Hashes, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether suffix a comes after b, and whether both start with the same WINDOW bytes."""
-    common = _common(hashes, a, b)
-    equal, last = common == WINDOW, len(data) - 1
-    return ~equal & (data[np.minimum(a + common, last)] > data[np.minimum(b + common, last)]), equal
+    return data[a + low] > data[b + low]
 
 
 def sort_suffixes(data: np.ndarray, at: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -229,6 +236,7 @@ def sort_suffixes(data: np.ndarray, at: np.ndarray, group: np.ndarray) -> tuple[
     in the other run by binary search.
     """
     hashes, start = Hashes(data), np.zeros(len(at), dtype=np.uint64)
+    whole = hashes.each(WINDOW)[at]
     for i in range(8):
         start = start << np.uint64(8) | data[at + i].astype(np.uint64)
     order = np.lexsort((start, group))
@@ -236,28 +244,30 @@ def sort_suffixes(data: np.ndarray, at: np.ndarray, group: np.ndarray) -> tuple[
     heads = np.flatnonzero(~tied)
     sizes = np.diff(np.append(heads, len(at)))
     begin, end = np.repeat(heads, sizes), np.repeat(heads + sizes, sizes)
-    width = 1
-    while width < sizes.max(initial=0):
-        place = np.flatnonzero(end - begin > width)
+    width, place = 1, np.flatnonzero(end - begin > 1)
+    while len(place):
         run = (place - begin[place]) // width
         other = begin[place] + (run ^ 1) * width
         limit = np.minimum(other + width, end[place])
-        merged = other < limit
-        place, run, other, limit = place[merged], run[merged], other[merged], limit[merged]
-        own, low, high = at[order[place]], other.copy(), limit.copy()
-        while (searching := np.flatnonzero(low < high)).size:
+        merged = np.flatnonzero(other < limit)
+        here, run, other, limit = place[merged], run[merged], other[merged], limit[merged]
+        own, low, high = order[here], other.copy(), limit
+        searching = np.arange(len(here))
+        while len(searching):
             middle = (low[searching] + high[searching]) // 2
-            after, equal = _after(data, hashes, own[searching], at[order[middle]])
-            up = after | (equal & (run[searching] % 2 == 1))
-            low[searching], high[searching] = np.where(up, middle + 1, low[searching]), np.where(up, high[searching], middle)
-        target = place - (run % 2) * width + low - other
-        order[target] = order[place]
+            a, b = own[searching], order[middle]
+            up = run[searching] % 2 == 1  # of equal suffixes, those of the first run stay in front
+            differ = np.flatnonzero(whole[a] != whole[b])
+            up[differ] = _after(data, hashes, at[a[differ]], at[b[differ]])
+            low[searching[up]], high[searching[~up]] = middle[up] + 1, middle[~up]
+            searching = searching[low[searching] < high[searching]]
+        order[here - (run % 2) * width + low - other] = own
         width *= 2
+        place = place[(end - begin)[place] > width]
     same = np.zeros(len(at), dtype=bool)
     near = np.flatnonzero(tied)
+    near = near[whole[order[near]] == whole[order[near - 1]]]
     a, b = at[order[near]], at[order[near - 1]]
-    equal = _common(hashes, a, b) == WINDOW
-    near, a, b = near[equal], a[equal], b[equal]
     verified = np.ones(len(near), dtype=bool)
     for i in range(WINDOW):
         verified &= data[a + i] == data[b + i]
