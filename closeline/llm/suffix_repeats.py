@@ -47,16 +47,16 @@ BLOCK = 1 << 18
 #: Strings of one run at most, so that a run's repeats fit the bits of a long.
 RUN = 63
 
-#: Texts with one anchor that are sorted together.
-TEXTS_PER_PART = 2_000
+#: Texts with one anchor that are sorted together, about 70 bytes each.
+TEXTS_PER_PART = 50_000
 
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
 
 RUNS = "bucket int, shard int, anchor array<int>, span array<long>, doc array<long>"
 ANSWERS = "shard int, span array<long>, part array<int>, repeats array<long>"
-TEXTS = "bucket int, anchor int, part int, doc long, shard int, span long, size int, text binary"
-STRINGS = "string binary, first long, shard array<int>, doc array<long>, span array<long>, repeats array<long>"
+TEXTS = "bucket int, shard int, anchor array<int>, part array<int>, doc array<long>, span array<long>, size array<long>, text binary"
+STRINGS = "bucket int, string binary, first long, shard array<int>, doc array<long>, span array<long>, repeats array<long>"
 SPANS = ArrayType(StructType().add("start", "long").add("length", "long"))
 
 
@@ -133,12 +133,12 @@ class Shard:
         # a least hash is small, so it is mixed again before its bits are used
         return first + at, size, mix(anchors[first]), span.view(np.int64)
 
-    def texts(self, runs: np.ndarray) -> pa.Array:
-        """The bytes of some runs."""
+    def texts(self, runs: np.ndarray, groups: np.ndarray) -> pa.Array:
+        """The bytes of some runs, end to end for each group; ``groups`` has the first run of each."""
         sizes = self.size[runs] + WINDOW - 1
         offsets = np.append(0, np.cumsum(sizes))
         at = np.arange(offsets[-1]) + np.repeat(self.at[runs] - offsets[:-1], sizes)
-        return _binary(offsets, self.data[at])
+        return _binary(offsets[np.append(groups, len(runs))], self.data[at])
 
 
 def _high(anchor: np.ndarray) -> np.ndarray:
@@ -203,19 +203,17 @@ def _compare_runs(table: pa.Table, texts_per_part: int) -> pa.Table:
 
 
 def _send_texts(table: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
-    schema = pa.schema([("bucket", pa.int32()), ("anchor", pa.int32()), ("part", pa.int32()), ("doc", pa.int64()),
-                        ("shard", pa.int32()), ("span", pa.int64()), ("size", pa.int32()), ("text", pa.binary())])
-    part = _flat(answers, "part")[0]
-    span = _flat(answers, "span")[0][part >= 0]
-    if not len(span):
-        return schema.empty_table()
-    shard, part = Shard(table), part[part >= 0]
+    part, span = _flat(answers, "part")[0], _flat(answers, "span")[0]
+    part, span = part[part >= 0], span[part >= 0]
+    shard = Shard(table)
     runs = shard.first[np.searchsorted(shard.span[shard.first], span)]
     bucket = _bucket(mix(shard.anchor[runs] + part.astype(np.uint64)), buckets)
-    number = np.full(len(runs), table["shard"][0].as_py())
-    columns = [bucket, _high(shard.anchor[runs]), part, shard.doc[runs], number, span, shard.size[runs]]
-    arrays = [pa.array(c.astype(f.type.to_pandas_dtype())) for c, f in zip(columns, schema, strict=False)]
-    return pa.Table.from_arrays([*arrays, shard.texts(runs)], schema=schema)
+    order = np.argsort(bucket, kind="stable")
+    columns = {"anchor": _high(shard.anchor[runs]), "part": part.astype(np.int32), "doc": shard.doc[runs], "span": span}
+    groups, lists = _lists(bucket, columns | {"size": shard.size[runs]})
+    text = shard.texts(runs[order], np.searchsorted(bucket[order], groups))
+    number = np.full(len(groups), table["shard"][0].as_py(), dtype=np.int32)
+    return pa.table({"bucket": groups, "shard": number, **lists, "text": text})
 
 
 def _after(data: np.ndarray, hashes: Hashes, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -277,10 +275,9 @@ def sort_suffixes(data: np.ndarray, at: np.ndarray, group: np.ndarray) -> tuple[
 
 def _sort_texts(table: pa.Table) -> pa.Table:
     """Strings that an earlier document has: bits of the runs, per shard; strings of parts are listed one by one."""
-    table = table.combine_chunks()
-    column = {c: np.asarray(table[c]) for c in ("anchor", "part", "doc", "shard", "span", "size")}
-    data = np.frombuffer(b"".join(table["text"].to_pylist()), dtype=np.uint8)
-    size = column["size"].astype(np.int64)
+    column = {c: _flat(table, c)[0] for c in ("anchor", "part", "doc", "span", "size")}
+    column["shard"] = np.asarray(table["shard"])[_flat(table, "span")[1]]
+    data, size = np.frombuffer(b"".join(table["text"].to_pylist()), dtype=np.uint8), column["size"]
     text = np.repeat(np.arange(len(size)), size)
     within = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
     starts = np.cumsum(size + WINDOW - 1) - (size + WINDOW - 1)
@@ -300,7 +297,8 @@ def _sort_texts(table: pa.Table) -> pa.Table:
     spread = (at[heads[strings]][:, None] + np.arange(WINDOW)).ravel()
     texts = _binary(np.arange(len(strings) + 1) * WINDOW, data[spread])
     parts = {"string": texts, "first": pa.array(first[strings], pa.int64()), **lists}
-    return pa.concat_tables([pa.table(settled), pa.table(parts)])
+    found = pa.concat_tables([pa.table(settled), pa.table(parts)])
+    return found.add_column(0, "bucket", pa.array(np.full(len(found), table["bucket"][0].as_py(), dtype=np.int32)))
 
 
 def _cut(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -369,7 +367,8 @@ def remove_repeated_bytes(documents: DataFrame, texts_per_part: int = TEXTS_PER_
     runs = by_shard.applyInArrow(lambda t: _send_runs(t, shards), RUNS)
     answers = runs.groupBy("bucket").applyInArrow(lambda t: _compare_runs(t, texts_per_part), ANSWERS)
     needed = by_shard.cogroup(answers.groupBy("shard")).applyInArrow(lambda t, a: _send_texts(t, a, shards), TEXTS)
-    strings = needed.groupBy("bucket").applyInArrow(_sort_texts, STRINGS)
+    # dealt out once more, so that all three readers share one exchange and the sort runs once
+    strings = needed.groupBy("bucket").applyInArrow(_sort_texts, STRINGS).repartition("bucket")
     settled = strings.where("string is null").select(F.col("shard")[0].alias("shard"), "span", "repeats")
     parts = strings.where("string is not null")
     first = parts.groupBy("string").agg(F.min("first").alias("least"))
