@@ -8,6 +8,8 @@ recomputed by every later action.
 
 from __future__ import annotations
 
+import hashlib
+import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,3 +40,15 @@ def materialize(df: DataFrame) -> DataFrame:
 def job_output_dir(spark: SparkSession, job: str) -> str:
     """A new output folder for one run of ``job`` under the session's shared checkpoint directory."""
     return f"{checkpoint_dir(spark).rstrip('/')}/outputs/{job}/{uuid.uuid4().hex}"
+
+
+def default_output_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Where ``job`` puts its output for the tables at ``source`` if the caller names no place.
+
+    The same on every run, so a rerun replaces what the last one left, and a
+    stream goes on where it stopped. It lies in the shared folder that
+    ``spark.checkpoint.dir`` names.
+    """
+    # Spark appends a folder of the session to the one that was set
+    shared = posixpath.dirname(checkpoint_dir(spark).rstrip("/"))
+    return f"{shared}/outputs/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"

@@ -22,6 +22,7 @@ def select_closes(
     tickers: Iterable[str] | None = None,
     start: dt.date | str | None = None,
     end: dt.date | str | None = None,
+    keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """One adjusted close per (trade_date, ticker) from raw deliveries.
 
@@ -33,6 +34,8 @@ def select_closes(
     The selection is a ``max_by`` aggregate, so exact repeats and older
     corrections collapse in the map-side partial aggregation before the
     shuffle; a symbol that dominates the feed costs no more than any other.
+    ``keys`` names outer columns (such as an instrument id) that are selected
+    for separately and kept in front.
     """
     q = quotes
     if tickers is not None:
@@ -42,10 +45,10 @@ def select_closes(
     if end is not None:
         q = q.where(F.col("quote_date") < F.lit(end).cast("date"))
     chosen = q.groupBy(
-        F.col("quote_date").alias("trade_date"), F.col("symbol").alias("ticker")
+        *keys, F.col("quote_date").alias("trade_date"), F.col("symbol").alias("ticker")
     ).agg(F.max_by(nan_to_null("close"), delivery_rank()).alias("close"))
     return chosen.select(
-        "trade_date", "ticker", round_half_even("close", 4).alias("close_price")
+        *keys, "trade_date", "ticker", round_half_even("close", 4).alias("close_price")
     )
 
 
@@ -62,6 +65,11 @@ def select_closes_with_arrival(quotes: DataFrame) -> DataFrame:
     )
 
 
+def with_other_closes(prices: DataFrame, others: DataFrame) -> DataFrame:
+    """``prices`` plus those rows of ``others`` whose (trade_date, ticker) they lack."""
+    return prices.unionByName(others.join(prices, ["trade_date", "ticker"], "left_anti"))
+
+
 def priced(prices: DataFrame) -> DataFrame:
     """Rows with a usable close."""
     return prices.where(F.col("close_price").isNotNull())

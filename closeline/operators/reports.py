@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closeline.functions.numeric import mean_half_up_6, round_half_up, safe_divide
@@ -101,6 +101,14 @@ def exchange_daily_breadth(returns: DataFrame, instruments: DataFrame) -> DataFr
     )
 
 
+def _sectors(instruments: DataFrame) -> DataFrame:
+    """Sector of each ticker that exactly one instrument is listed under."""
+    listing = instruments.groupBy(F.col("symbol").alias("ticker")).agg(
+        F.count(F.lit(1)).alias("listings"), F.first("sector").alias("sector")
+    )
+    return listing.where((F.col("listings") == 1) & F.col("sector").isNotNull()).select("ticker", "sector")
+
+
 def sector_daily_returns(returns: DataFrame, instruments: DataFrame) -> DataFrame:
     """Per sector and day: tickers with a return, gainers (>= 0), losers and the mean return (6 places).
 
@@ -108,10 +116,7 @@ def sector_daily_returns(returns: DataFrame, instruments: DataFrame) -> DataFram
     symbol; tickers matching no instrument or several, and instruments
     without a sector, are left out.
     """
-    listing = instruments.groupBy(F.col("symbol").alias("ticker")).agg(
-        F.count(F.lit(1)).alias("listings"), F.first("sector").alias("sector")
-    ).where((F.col("listings") == 1) & F.col("sector").isNotNull())
-    r = returns.where(F.col("daily_return").isNotNull()).join(listing.select("ticker", "sector"), "ticker")
+    r = returns.where(F.col("daily_return").isNotNull()).join(_sectors(instruments), "ticker")
     dr = F.col("daily_return")
     return r.groupBy("sector", "trade_date").agg(
         F.count(F.lit(1)).alias("tickers"),
@@ -121,6 +126,21 @@ def sector_daily_returns(returns: DataFrame, instruments: DataFrame) -> DataFram
     )
 
 
+def sector_rotation(monthly: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Sectors ranked by their mean monthly return within each month, every ticker weighing the same.
+
+    ``monthly`` comes from ``monthly_returns``; a ticker's sector is found as in
+    ``sector_daily_returns``. Equal returns share a rank.
+    """
+    value = F.col("compound_monthly_return")
+    r = monthly.where(value.isNotNull()).join(_sectors(instruments), "ticker")
+    sectors = r.groupBy("year_month", "sector").agg(
+        mean_half_up_6(value).alias("sector_return"), F.count(F.lit(1)).alias("tickers")
+    )
+    best_first = Window.partitionBy("year_month").orderBy(F.desc("sector_return"))
+    return sectors.select("year_month", "sector", F.rank().over(best_first).cast("long").alias("rank"), "sector_return", "tickers")
+
+
 def exchange_coverage(prices: DataFrame, instruments: DataFrame, exchanges: DataFrame) -> DataFrame:
     """Per venue: instruments listed, instruments quoted, price rows and date range of its tickers."""
     per_ticker = (

@@ -88,7 +88,7 @@ def daily_returns(prices: DataFrame, gaps: str = "skip", keys: tuple[str, ...] =
     raise ValueError(f"unknown gap mode {gaps!r}; use 'skip', 'pad' or 'null'")
 
 
-def _kept_factor(r: F.Column) -> F.Column:
+def kept_factor(r: F.Column) -> F.Column:
     """1 + r, or NULL for a total loss (r <= -1), which compounding leaves out."""
     return F.when(r > F.lit(-1.0), F.lit(1.0) + r)
 
@@ -96,7 +96,7 @@ def _kept_factor(r: F.Column) -> F.Column:
 def cumulative_returns(returns: DataFrame) -> DataFrame:
     """Running compound return per ticker over its non-NULL returns (6 places, half up)."""
     r = returns.where(F.col("daily_return").isNotNull())
-    growth = F.product(_kept_factor(F.col("daily_return"))).over(running())
+    growth = F.product(kept_factor(F.col("daily_return"))).over(running())
     return r.select(
         "trade_date",
         "ticker",
@@ -119,7 +119,7 @@ def monthly_returns(returns: DataFrame, periods: int = 252) -> DataFrame:
     ).agg(
         F.count(F.lit(1)).alias("trading_days"),
         mean_half_up_6(dr).alias("avg_daily_return"),
-        round_half_up(F.product(_kept_factor(dr)) - F.lit(1.0), 6).alias(
+        round_half_up(F.product(kept_factor(dr)) - F.lit(1.0), 6).alias(
             "compound_monthly_return"
         ),
         round_half_up(F.stddev_pop(dr) * F.lit(math.sqrt(periods)), 6).alias(

@@ -8,11 +8,13 @@ the expensive selection runs once for all watchlists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closeline.functions.numeric import mean_half_up_6, round_half_even, round_half_up, safe_divide, utc_date
 from closeline.operators import correlation
-from closeline.operators.returns import daily_returns
+from closeline.operators.prices import priced
+from closeline.operators.returns import daily_returns, kept_factor
 from closeline.operators.risk import summary_stats
 
 
@@ -20,16 +22,22 @@ from closeline.operators.risk import summary_stats
 WATCHLISTS_PER_COPY = 1000
 
 
-def _join_members(per_ticker: DataFrame, members: DataFrame) -> DataFrame:
-    """Joins rows per ticker to watchlist members, a popular ticker in several parts.
+def _dealt(per_ticker: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both frames with a column ``copy``: a popular ticker's rows are copied and its members dealt to the copies.
 
-    ``members`` has watchlist_id and ticker. Its rows are dealt to the copies
-    by watchlist_id, so no task gets all watchlists of one ticker.
+    ``members`` has watchlist_id and ticker. Work by (ticker, copy) then never
+    puts all watchlists of one ticker in one task.
     """
     copies = members.groupBy("ticker").agg(F.ceil(F.count(F.lit(1)) / WATCHLISTS_PER_COPY).cast("int").alias("copies"))
     dealt = members.join(copies, "ticker").withColumn("copy", F.pmod(F.xxhash64("watchlist_id"), "copies").cast("int"))
     copied = per_ticker.join(copies, "ticker").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    return copied.drop("copies").join(dealt.drop("copies"), ["ticker", "copy"]).drop("copy")
+    return copied.drop("copies"), dealt.drop("copies")
+
+
+def _join_members(per_ticker: DataFrame, members: DataFrame) -> DataFrame:
+    """Joins rows per ticker to watchlist members, a popular ticker in several parts."""
+    copied, dealt = _dealt(per_ticker, members)
+    return copied.join(dealt, ["ticker", "copy"]).drop("copy")
 
 
 def entries(watchlists: DataFrame) -> DataFrame:
@@ -69,3 +77,72 @@ def watchlist_correlation(prices: DataFrame, watchlists: DataFrame) -> DataFrame
     sums = correlation.pair_sums(prepared, group_cols=["watchlist_id"])
     out = correlation.pairwise_correlation(sums, group_cols=["watchlist_id"])
     return out.select("watchlist_id", "ticker_a", "ticker_b", "correlation")
+
+
+def watchlist_gains(closes: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """What each entry (watchlist_id, symbol, added_at) has gained since it was added.
+
+    Measured from the latest close dated before the UTC date of ``added_at`` to
+    the latest of all. Entries and closes of a ticker stand in one row of dates,
+    and each entry looks back from its own: an as-of join by a window, which
+    pairs no date with an entry. What is missing is NULL, as is a gain from 0.
+    """
+    entries = watchlists.select("watchlist_id", F.col("symbol").alias("ticker"), "added_at").distinct()
+    copied, dealt = _dealt(priced(closes), entries)
+    priced_on = F.struct("trade_date", "close_price").alias("priced_on")
+    rows = copied.select("ticker", "copy", F.col("trade_date").alias("day"), priced_on).unionByName(
+        dealt.withColumn("day", utc_date("added_at")), allowMissingColumns=True
+    )
+    whole = Window.partitionBy("ticker", "copy")
+    # on the day itself, the entry stands before the close
+    so_far = whole.orderBy("day", F.col("watchlist_id").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.select(
+        "*", F.last("priced_on", ignorenulls=True).over(so_far).alias("entry"), F.max("priced_on").over(whole).alias("latest")
+    )
+    entry, latest = F.col("entry.close_price"), F.col("latest.close_price")
+    return rows.where("watchlist_id is not null").select(
+        "watchlist_id",
+        F.col("ticker").alias("symbol"),
+        "added_at",
+        F.col("entry.trade_date").alias("entry_date"),
+        entry.alias("entry_close"),
+        F.col("latest.trade_date").alias("latest_date"),
+        latest.alias("latest_close"),
+        round_half_even(safe_divide(latest - entry, entry), 4).alias("gain"),
+    )
+
+
+def covered_ranges(watchlists: DataFrame) -> DataFrame:
+    """Each watchlist's ranges per ticker without overlaps, so that a date lies in one at most.
+
+    Ranges that overlap or touch become one; empty ones are left out. An open
+    end stays NULL.
+    """
+    never = F.lit("9999-12-31").cast("date")
+    e = entries(watchlists).withColumn("end_date", F.coalesce("end_date", never)).where("start_date < end_date")
+    series = Window.partitionBy("watchlist_id", "ticker").orderBy("start_date", "end_date")
+    reached = F.max("end_date").over(series.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce((F.col("start_date") > reached).cast("int"), F.lit(1))
+    e = e.withColumn("begins", begins).withColumn("range", F.sum("begins").over(series))
+    merged = e.groupBy("watchlist_id", "ticker", "range").agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"))
+    return merged.select("watchlist_id", "ticker", "start_date", F.nullif("end_date", never).alias("end_date"))
+
+
+def watchlist_portfolio(closes: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Each watchlist as one equal-weight portfolio: return, growth and drawdown per date.
+
+    A ticker's returns are taken from its covered closes only, and a close that
+    several entries cover counts once. The portfolio's return is their mean; it
+    compounds without returns of -1 or below. Each value is rounded to 6 places
+    and computed from the rounded values before it.
+    """
+    rets = daily_returns(watchlist_prices(closes, covered_ranges(watchlists).withColumnRenamed("ticker", "symbol")), keys=("watchlist_id",))
+    r = F.col("daily_return")
+    days = rets.where(r.isNotNull()).groupBy("watchlist_id", "trade_date")
+    days = days.agg(F.count(F.lit(1)).alias("tickers"), mean_half_up_6(r).alias("portfolio_return"))
+    so_far = Window.partitionBy("watchlist_id").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    growth = F.product(kept_factor(F.col("portfolio_return"))).over(so_far)
+    days = days.withColumn("cumulative_return", round_half_up(growth - 1, 6))
+    value = F.col("cumulative_return") + 1
+    peak = F.greatest(F.max(value).over(so_far), F.lit(1.0))
+    return days.withColumn("drawdown", round_half_up((value - peak) / peak, 6))

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeline import schema
-from closeline.functions.lineage import job_output_dir, materialize
+from closeline.functions.lineage import default_output_dir, materialize
 from closeline.operators import (
     correlation,
+    histories,
     prices,
     quality,
     reports,
@@ -24,7 +25,7 @@ from closeline.operators import (
     watchlists,
 )
 from closeline.plans import refresh
-from closeline.sources import base_tables, csv_files, price_table
+from closeline.sources import base_tables, csv_files, price_table, published
 from closeline.sources.tables import read_quotes, read_table
 from closeline.streaming import quotes as quotes_stream
 
@@ -234,6 +235,12 @@ def sector_daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.sector_daily_returns(_returns(spark, tables_dir), read_table(spark, tables_dir, "instruments"))
 
 
+def sector_rotation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sector returns, ranked within each month."""
+    monthly = returns.monthly_returns(_returns(spark, tables_dir))
+    return reports.sector_rotation(monthly, read_table(spark, tables_dir, "instruments"))
+
+
 def market_beta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Beta and correlation of each ticker against the equal-weight market return."""
     return risk.market_beta(materialize(_returns(spark, tables_dir)))
@@ -326,22 +333,37 @@ def watchlist_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return watchlists.watchlist_correlation(_prices(spark, tables_dir), read_table(spark, tables_dir, "watchlists"))
 
 
-# Jobs that write files. Their output goes to a folder of this run under the
-# session's shared checkpoint directory; each returns what it wrote.
+def _all_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.with_other_closes(_prices(spark, tables_dir), basket_to_long(spark, tables_dir))
+
+
+def watchlist_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each watchlist entry has gained since it was added."""
+    return watchlists.watchlist_gains(_all_closes(spark, tables_dir), read_table(spark, tables_dir, "watchlists"))
+
+
+def watchlist_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily return, growth and drawdown of each watchlist as an equal-weight portfolio."""
+    return watchlists.watchlist_portfolio(_all_closes(spark, tables_dir), read_table(spark, tables_dir, "watchlists"))
+
+
+# Jobs that write files. Each returns what it wrote. The output goes to ``place``
+# or, by default, to the job's own folder for these tables, which is the same on
+# every run (``default_output_dir``): a rerun replaces it, a stream goes on in it.
 
 
 def _base(spark: SparkSession, tables_dir: str):
     return refresh.base_tables_from_quotes(read_quotes(spark, tables_dir))
 
 
-def write_base_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def write_base_csv(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
     """Write the three base CSV files with display headers."""
     prices_, rets, summary = _base(spark, tables_dir)
-    return csv_files.write_base_csv(spark, prices_, rets, summary, job_output_dir(spark, "write_base_csv"))
+    return csv_files.write_base_csv(spark, prices_, rets, summary, place or default_output_dir(spark, "write_base_csv", tables_dir))
 
 
 def _written_base_files(spark: SparkSession, tables_dir: str, job: str) -> str:
-    out = job_output_dir(spark, job)
+    out = default_output_dir(spark, job, tables_dir)
     prices_, rets, summary = _base(spark, tables_dir)
     csv_files.write_base_csv(spark, prices_, rets, summary, out)
     return out
@@ -365,50 +387,50 @@ def read_summary_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_files.all_parsed(*csv_files.read_summary_csv(spark, f"{out}/stock_summary.csv"))
 
 
-def replace_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replace_tables(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
     """Replace the three base tables; row counts read back."""
     prices_, rets, summary = _base(spark, tables_dir)
-    return base_tables.replace_tables(spark, prices_, rets, summary, job_output_dir(spark, "replace_tables"))
+    return base_tables.replace_tables(spark, prices_, rets, summary, place or default_output_dir(spark, "replace_tables", tables_dir))
 
 
-def export_analytics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_analytics(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
     """Export the seven analytics queries as sorted CSV files."""
     prices_, rets, _ = _base(spark, tables_dir)
-    return refresh.export_analytics(spark, prices_, rets, job_output_dir(spark, "export_analytics"))
+    return refresh.export_analytics(spark, prices_, rets, place or default_output_dir(spark, "export_analytics", tables_dir))
 
 
-def base_files_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+def base_files_build(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
     """Phase one: landed quotes to the three base files (all tickers, whole span)."""
-    return refresh.base_files_build(spark, read_quotes(spark, tables_dir), job_output_dir(spark, "base_files_build"))
+    return refresh.base_files_build(spark, read_quotes(spark, tables_dir), place or default_output_dir(spark, "base_files_build", tables_dir))
 
 
-def analytics_load_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def analytics_load_export(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
     """Phase two: base files to tables and the seven exports."""
-    out = job_output_dir(spark, "analytics_load_export")
+    out = place or default_output_dir(spark, "analytics_load_export", tables_dir)
     refresh.base_files_build(spark, read_quotes(spark, tables_dir), f"{out}/base_files")
     return refresh.analytics_load_export(spark, f"{out}/base_files", f"{out}/tables", f"{out}/exports")
 
 
-def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_refresh(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
     """Both phases as one job."""
-    return refresh.daily_refresh(spark, read_quotes(spark, tables_dir), job_output_dir(spark, "daily_refresh"))
+    return refresh.daily_refresh(spark, read_quotes(spark, tables_dir), place or default_output_dir(spark, "daily_refresh", tables_dir))
 
 
-def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
     """Write the six dashboard datasets as tables."""
-    return refresh.dashboard_refresh(spark, read_quotes(spark, tables_dir), job_output_dir(spark, "dashboard_refresh"))
+    return refresh.dashboard_refresh(spark, read_quotes(spark, tables_dir), place or default_output_dir(spark, "dashboard_refresh", tables_dir))
 
 
-def workbook_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+def workbook_datasets(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
     """The three workbook sheets for the five tickers with the longest priced history."""
     quotes = read_quotes(spark, tables_dir)
     tickers = refresh.busiest_tickers(prices.select_closes(quotes))
-    return refresh.workbook_datasets(spark, quotes, tickers, job_output_dir(spark, "workbook_datasets"))
+    return refresh.workbook_datasets(spark, quotes, tickers, place or default_output_dir(spark, "workbook_datasets", tables_dir))
 
 
-def quarantine_bad_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantine_bad_quotes(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
     """Quote rows with an unusable close, with the reason (clean rows are written beside them)."""
-    _, bad = refresh.quarantine_bad_quotes(read_quotes(spark, tables_dir), job_output_dir(spark, "quarantine_bad_quotes"))
+    _, bad = refresh.quarantine_bad_quotes(read_quotes(spark, tables_dir), place or default_output_dir(spark, "quarantine_bad_quotes", tables_dir))
     return bad
 
 
@@ -416,15 +438,43 @@ def quarantine_bad_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 DEFAULT_CUTOFF = "2026-07-01 00:00:00"
 
 
-def merge_late_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_late_quotes(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
     """Build the price table from deliveries before the cutoff, then merge the later ones into it."""
     quotes = read_quotes(spark, tables_dir)
-    table = f"{job_output_dir(spark, 'merge_late_quotes')}/stock_prices"
+    place = place or default_output_dir(spark, "merge_late_quotes", tables_dir)
+    table = f"{place}/stock_prices"
     cut = refresh.utc_instant(DEFAULT_CUTOFF)
     refresh.build_price_table(quotes.where(F.col("received_at") < cut), table)
     return refresh.merge_late_quotes(spark, quotes, table, DEFAULT_CUTOFF)
 
 
+def published_history(spark: SparkSession, tables_dir: str, place: str | None = None,
+                      cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Publish prices and returns by year as of the cutoff, then from all deliveries at the same place."""
+    place = place or default_output_dir(spark, "published_history", tables_dir)
+    quotes = read_quotes(spark, tables_dir)
+    for known in (quotes.where(F.col("received_at") < refresh.utc_instant(cutoff)), quotes):
+        closes = materialize(prices.select_closes(known))
+        tables = {"stock_prices": closes, "stock_returns": returns.daily_returns(closes)}
+        contents = published.publish(spark, tables, place)
+    return contents.select("table_name", "yr", "location", "row_count", "changed")
+
+
+def instrument_history(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """One history of closes and returns per instrument; quote rows without one are written apart."""
+    place = place or default_output_dir(spark, "instrument_history", tables_dir)
+    matched, unmatched = histories.match_instruments(
+        read_quotes(spark, tables_dir), read_table(spark, tables_dir, "instruments")
+    )
+    unmatched.write.mode("overwrite").parquet(f"{place}/unmatched_quotes")
+    return histories.instrument_history(matched)
+
+
+def performance_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly returns that changed through quotes received after the month ended."""
+    return histories.performance_restatement(read_quotes(spark, tables_dir))
+
+
 # Streaming jobs: the quote file is read as a stream and processed to the end
 # (an available-now trigger); the returned DataFrame is the maintained table.
 # The whole history arrives as one backfill, so the tables are kept by month.
@@ -439,29 +489,29 @@ def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quotes_stream.quote_stream(spark, f"{tables_dir}/daily_quotes.parque[t]", files_per_batch=FILES_PER_BATCH)
 
 
-def incremental_quote_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_quote_load(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
     """Price table maintained by upserting deliveries as they stream in."""
-    root = job_output_dir(spark, "incremental_quote_load")
+    root = place or default_output_dir(spark, "incremental_quote_load", tables_dir)
     quotes_stream.incremental_quote_load(spark, _stream(spark, tables_dir), root, grain=BACKFILL_GRAIN)
     return quotes_stream.stored_price_rows(spark, f"{root}/stock_prices")
 
 
-def streaming_daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_daily_returns(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
     """Return table maintained as quotes stream in."""
-    root = job_output_dir(spark, "streaming_daily_returns")
+    root = place or default_output_dir(spark, "streaming_daily_returns", tables_dir)
     quotes_stream.streaming_daily_returns(spark, _stream(spark, tables_dir), root, grain=BACKFILL_GRAIN)
     return price_table.read_table(spark, f"{root}/stock_returns", schema.RETURNS)
 
 
-def streaming_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_drawdown(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
     """Drawdown table maintained as quotes stream in."""
-    root = job_output_dir(spark, "streaming_drawdown")
+    root = place or default_output_dir(spark, "streaming_drawdown", tables_dir)
     quotes_stream.streaming_drawdown(spark, _stream(spark, tables_dir), root, grain=BACKFILL_GRAIN)
     return price_table.read_table(spark, f"{root}/drawdown", quotes_stream.DRAWDOWNS)
 
 
-def quote_arrivals_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quote_arrivals_by_hour(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
     """Quote rows per arrival hour and feed, counted from the stream."""
-    root = job_output_dir(spark, "quote_arrivals_by_hour")
+    root = place or default_output_dir(spark, "quote_arrivals_by_hour", tables_dir)
     quotes_stream.quote_arrivals_by_hour(spark, _stream(spark, tables_dir), root)
     return quotes_stream.hourly_arrivals(spark, root)
