@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from closeline.functions.lineage import materialize
 from closeline.functions.numeric import mean_half_up_6, round_half_even, round_half_up, safe_divide
 from closeline.operators.prices import priced
 
@@ -35,23 +36,39 @@ def trading_calendar(prices: DataFrame) -> DataFrame:
     return prices.select("trade_date").distinct()
 
 
-def date_grid(prices: DataFrame) -> DataFrame:
-    """One row per calendar date and ticker, carrying the ticker's close where it has one.
+def _on_calendar(prices: DataFrame, pad: bool) -> DataFrame:
+    """Returns on every calendar date of every ticker, expanded between its priced dates.
 
-    Each ticker's dates are generated from the calendar's first to last day and
-    kept where the calendar has a trading day (an equi-join to the calendar,
-    which is bounded by the days in the span, never a cross join of tables).
+    Dates are numbered along the calendar, so the distance to a ticker's next
+    priced date says how many rows the gap takes. The series is put in order
+    before it is expanded, and only the calendar, a row per day of the span, is
+    joined.
     """
-    calendar = trading_calendar(prices)
-    lo, hi = calendar.agg(F.min("trade_date"), F.max("trade_date")).first()
-    if lo is None:
-        return prices.limit(0)
-    tickers = prices.select("ticker").distinct()
-    days = tickers.select(
-        "ticker", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("trade_date")
+    prices = materialize(prices)  # read for the calendar and for the series
+    days = Window.orderBy("trade_date")
+    calendar = materialize(trading_calendar(prices).select("trade_date", (F.row_number().over(days) - 1).alias("n")))
+    total = calendar.count()
+    series = Window.partitionBy("ticker").orderBy("n")
+    close, given = F.col("close_price"), F.col("close_price").isNotNull()
+    # a ticker without any price keeps one row
+    rows = prices.join(calendar, "trade_date").withColumn("first", F.row_number().over(series) == 1)
+    rows = rows.where(given | F.col("first")).select(
+        "ticker",
+        "n",
+        "close_price",
+        F.lag("close_price").over(series).alias("before"),
+        F.lag("n").over(series).alias("at"),
+        F.coalesce(F.lead("n").over(series), F.lit(total)).alias("end"),
     )
-    grid = days.join(calendar, "trade_date", "left_semi")
-    return grid.join(prices, ["trade_date", "ticker"], "left")
+    change = _simple_return(close, F.col("before"))
+    change = change if pad else F.when(F.col("at") == F.col("n") - 1, change)
+    start = F.when(F.col("at").isNull(), 0).otherwise(F.col("n"))
+    rows = rows.select("*", change.alias("change"), F.explode(F.sequence(start, F.col("end") - 1)).alias("day"))
+    value = F.when(F.col("day") == F.col("n"), F.col("change"))
+    if pad:
+        value = value.when((F.col("day") > F.col("n")) & (close != 0), 0.0)
+    dates = calendar.withColumnRenamed("n", "day")
+    return rows.select("ticker", "day", value.alias("daily_return")).join(dates, "day").select("trade_date", "ticker", "daily_return")
 
 
 def daily_returns(prices: DataFrame, gaps: str = "skip", keys: tuple[str, ...] = ()) -> DataFrame:
@@ -76,15 +93,8 @@ def daily_returns(prices: DataFrame, gaps: str = "skip", keys: tuple[str, ...] =
         return p.select(*keys, "trade_date", "ticker", ret.alias("daily_return"))
     if keys:
         raise ValueError("calendar gap modes take a single panel without outer keys")
-    grid = date_grid(prices)
-    if gaps == "pad":
-        filled = F.last("close_price", ignorenulls=True).over(running())
-        g = grid.withColumn("filled", filled)
-        ret = _simple_return(F.col("filled"), F.lag("filled").over(by_ticker()))
-        return g.select("trade_date", "ticker", ret.alias("daily_return"))
-    if gaps == "null":
-        ret = _simple_return(F.col("close_price"), F.lag("close_price").over(by_ticker()))
-        return grid.select("trade_date", "ticker", ret.alias("daily_return"))
+    if gaps in ("pad", "null"):
+        return _on_calendar(prices, pad=gaps == "pad")
     raise ValueError(f"unknown gap mode {gaps!r}; use 'skip', 'pad' or 'null'")
 
 

@@ -50,12 +50,12 @@ def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_returns_pad(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily returns on the date-by-ticker grid with closes carried over gaps."""
-    return returns.daily_returns(materialize(_prices(spark, tables_dir)), gaps="pad")
+    return returns.daily_returns(_prices(spark, tables_dir), gaps="pad")
 
 
 def daily_returns_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily returns on the date-by-ticker grid, NULL around gaps."""
-    return returns.daily_returns(materialize(_prices(spark, tables_dir)), gaps="null")
+    return returns.daily_returns(_prices(spark, tables_dir), gaps="null")
 
 
 def cumulative_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +116,8 @@ def correlation_matrix_pairwise(spark: SparkSession, tables_dir: str) -> DataFra
 def top_correlated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most correlated pairs with at least 60 shared return dates."""
     prepared = correlation.prepare_returns(_returns(spark, tables_dir))
-    pairs = correlation.pairwise_correlation(correlation.pair_sums(prepared))
+    sums = correlation.pair_sums(prepared, keep=correlation.best_pairs(k=20, min_shared=60))
+    pairs = correlation.pairwise_correlation(sums)
     return correlation.top_correlated_pairs(pairs, k=20, min_shared=60)
 
 
@@ -124,7 +125,8 @@ def rolling_pair_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """60-return rolling correlation of the 20 most correlated pairs, on every shared date."""
     rets = materialize(_returns(spark, tables_dir))
     prepared = correlation.prepare_returns(rets)
-    pairs = correlation.pairwise_correlation(correlation.pair_sums(prepared))
+    sums = correlation.pair_sums(prepared, keep=correlation.best_pairs(k=20, min_shared=60))
+    pairs = correlation.pairwise_correlation(sums)
     top = correlation.top_correlated_pairs(pairs, k=20, min_shared=60)
     return correlation.rolling_pair_correlation(rets, top, window=60)
 

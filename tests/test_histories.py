@@ -3,7 +3,7 @@
 import datetime as dt
 
 from closeline import schema
-from closeline.operators import histories, prices, reports, watchlists
+from closeline.operators import correlation, histories, prices, reports, returns, watchlists
 from tests.panel import PRICES_DDL, QUOTES_DDL, quote
 
 D = dt.date
@@ -138,3 +138,35 @@ def test_sectors_share_a_rank(spark):
     monthly = spark.createDataFrame(monthly, "year_month string, ticker string, compound_monthly_return double")
     found = reports.sector_rotation(monthly, spark.createDataFrame(instruments, schema.INSTRUMENTS)).collect()
     assert sorted(tuple(r) for r in found) == [("2024-01", "low", 3, -0.1, 1), ("2024-01", "one", 1, 0.2, 2), ("2024-01", "two", 1, 0.2, 1)]
+
+
+def test_gaps_are_expanded_between_priced_dates(spark):
+    closes = {"A": {2: 10.0, 3: 20.0, 6: 5.0}, "Z": {1: 4.0, 3: 0.0, 4: None, 5: 2.0}, "E": {3: None}, "O": {0: 1.0}}
+    rows = [(D(1, 1, 1) if d == 0 else D(2024, 1, d), t, c) for t, cs in closes.items() for d, c in cs.items()]
+    panel = spark.createDataFrame(rows, PRICES_DDL)
+    found = {g: {} for g in ("pad", "null")}
+    for gaps, series in found.items():
+        for r in returns.daily_returns(panel, gaps=gaps).orderBy("trade_date").collect():
+            series.setdefault(r.ticker, []).append(r.daily_return)
+    # calendar: year 1, then 1 to 6 January
+    assert found["pad"] == {
+        "A": [None, None, None, 1.0, 0.0, 0.0, -0.75],
+        "Z": [None, None, 0.0, -1.0, None, None, 0.0],
+        "E": [None] * 7,
+        "O": [None] + [0.0] * 6,
+    }
+    assert found["null"] == {"A": [None, None, None, 1.0, None, None, None], "Z": [None] * 7, "E": [None] * 7, "O": [None] * 7}
+
+
+def test_cells_write_only_pairs_that_matter(spark):
+    # made-up series: B and C follow A, the others move on their own
+    waves = {"A": lambda i: i * i % 17, "B": lambda i: i * i % 17 + i % 2 / 9, "C": lambda i: i * i % 17 + i % 3, "D": lambda i: i * 7 % 19, "E": lambda i: 3}
+    days = [D(2024, 1, 1) + dt.timedelta(days=i) for i in range(90)]
+    rows = [(d, t, wave(i) / 1000) for t, wave in waves.items() for i, d in enumerate(days)]
+    prepared = correlation.prepare_returns(spark.createDataFrame(rows, "trade_date date, ticker string, daily_return double"))
+    every = {(r.ticker_a, r.ticker_b): r.correlation for r in correlation.pairwise_correlation(correlation.pair_sums(prepared)).collect()}
+    kept = correlation.pair_sums(prepared, keep=correlation.pairs_from(0.8, 60))
+    assert {(r.ticker_a, r.ticker_b) for r in kept.collect()} == {p for p, c in every.items() if c is not None and c >= 0.8} != set()
+    best = correlation.pairwise_correlation(correlation.pair_sums(prepared, keep=correlation.best_pairs(1, 60)))
+    top = correlation.top_correlated_pairs(best, k=1, min_shared=60).collect()
+    assert [(r.ticker_a, r.ticker_b) for r in top] == [max((p for p in every if every[p] is not None), key=every.get)]
