@@ -40,10 +40,13 @@ SIDE = 3
 WIDTH = 32
 
 #: Tokens per training step, size of a step, and tokens that are trained on at least, by repeating a small corpus.
-BATCH = 8192
+BATCH = 32_768
 RATE = 0.1
 LEAST = 2_000_000
 
+#: Words that one copy of the network is trained on, about; their number alone decides how many copies there are.
+COPY = 10_000_000
+
 #: Words or rows of the network that a task holds or sends at a time.
 MOST = 400_000
 ROWS = 4096
@@ -140,9 +143,10 @@ def _softmax(hidden: np.ndarray, weights: np.ndarray, right: np.ndarray) -> tupl
 class Model:
     """The network: all its weights are rows of one table.
 
-    A token's probability is that of its class times its own within the class;
-    both depend on the tokens around it. Classes are runs of tokens of similar
-    frequency. ``learned`` has the summed squares of each row's slopes.
+    A token's probability is that of its branch, times its class's within the
+    branch, times its own within the class; all depend on the tokens around it.
+    Classes are runs of tokens of similar frequency, and branches runs of
+    classes. ``learned`` has the summed squares of each row's slopes.
     """
 
     tokens: list[bytes]
@@ -153,22 +157,34 @@ class Model:
     def __post_init__(self) -> None:
         self.edge = len(self.tokens)  # stands around texts and is not predicted
         self.class_of = np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+        classes = len(self.starts) - 1
+        branches = math.isqrt(classes)
+        self.branch_of = np.arange(classes) * branches // classes
         self.mixing = self.edge + 1
-        self.classes = self.mixing + 2 * SIDE * WIDTH
-        self.words = self.classes + len(self.starts) - 1
+        self.outputs = self.mixing + 2 * SIDE * WIDTH
+        branch_starts = np.searchsorted(self.branch_of, np.arange(branches + 1))
+        # for each level: its first row, and where the children of each node above it start
+        self.levels = [
+            (self.outputs, np.array([0, branches])),
+            (self.outputs + branches, branch_starts),
+            (self.outputs + branches + classes, self.starts),
+        ]
 
     @classmethod
     def new(cls, tokens: list[bytes], counts: np.ndarray) -> Model:
         """A network that starts from the frequencies of the tokens."""
-        share = np.cumsum(np.sqrt(counts)) / np.sqrt(counts).sum()
-        groups = np.minimum(share * math.isqrt(len(tokens)), math.isqrt(len(tokens)) - 1).astype(int)
+        share, most = np.cumsum(np.sqrt(counts)) / np.sqrt(counts).sum(), 2 * math.isqrt(len(tokens))
+        groups = np.minimum(share * most, most - 1).astype(int)
         starts = np.append(np.flatnonzero(np.diff(groups, prepend=-1)), len(tokens))
-        totals = np.add.reduceat(counts, starts[:-1])
-        inputs = len(tokens) + 1 + 2 * SIDE * WIDTH
-        rows = np.zeros((inputs + len(totals) + len(tokens), WIDTH), dtype=np.float32)
-        rows[:inputs] = np.random.default_rng(0).normal(0, 1, (inputs, WIDTH))
-        rows[len(tokens) + 1 : inputs] /= math.sqrt(2 * SIDE * WIDTH)
-        rows[inputs:, -1] = np.log(np.concatenate([totals / counts.sum(), counts / np.repeat(totals, np.diff(starts))]))
+        found = cls(tokens, starts, np.empty(0), np.empty(0))
+        totals = [counts]
+        for _, below in reversed(found.levels):
+            totals.insert(0, np.add.reduceat(totals[0], below[:-1]))
+        shares = [t / np.repeat(over, np.diff(below)) for over, t, (_, below) in zip(totals, totals[1:], found.levels, strict=False)]
+        rows = np.zeros((found.outputs + sum(map(len, shares)), WIDTH), dtype=np.float32)
+        rows[: found.outputs] = np.random.default_rng(0).normal(0, 1, (found.outputs, WIDTH))
+        rows[found.mixing : found.outputs] /= math.sqrt(2 * SIDE * WIDTH)
+        rows[found.outputs :, -1] = np.log(np.concatenate(shares))
         return cls(tokens, starts, rows, np.full(len(rows), 1e-8, dtype=np.float32))
 
     def _learn(self, at: slice | np.ndarray, slope: np.ndarray) -> None:
@@ -180,40 +196,36 @@ class Model:
         n = len(padded) - 2 * SIDE
         offsets = [k for k in range(2 * SIDE + 1) if k != SIDE]
         around = self.rows[padded]
-        mixing = self.rows[self.mixing : self.classes].reshape(2 * SIDE, WIDTH, WIDTH)
+        mixing = self.rows[self.mixing : self.outputs].reshape(2 * SIDE, WIDTH, WIDTH)
         hidden = np.tanh(sum(around[k : k + n] @ m for k, m in zip(offsets, mixing, strict=True)))
         hidden[:, -1] = 1  # carries the frequencies
         own = padded[SIDE : SIDE + n]
-        # tokens of a class stand together
+        # tokens of a class stand together, and so do those of a branch
         order = np.argsort(own, kind="stable")[: np.count_nonzero(own != self.edge)]
         seen, own = hidden[order], own[order]
+        found, back = np.zeros(len(own)), np.zeros_like(seen)
         group = self.class_of[own]
-        found, error = _softmax(seen, self.rows[self.classes : self.words], group)
-        back = np.zeros_like(seen)
-
-        def correct(part: slice, at: slice, error: np.ndarray, right: np.ndarray) -> None:
-            error[np.arange(len(right)), right] -= 1
-            back[part] += error @ self.rows[at]
-            self._learn(at, error.T @ seen[part])
-
-        if learn:
-            correct(slice(None), slice(self.classes, self.words), error, group)
-        ends = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
-        for start, stop in zip(ends[:-1], ends[1:], strict=True):
-            low, high = self.starts[group[start] : group[start] + 2]
-            if high - low > 1:
-                part, at, right = slice(start, stop), slice(self.words + low, self.words + high), own[start:stop] - low
-                inner, error = _softmax(seen[part], self.rows[at], right)
+        path = [np.zeros_like(own), self.branch_of[group], group, own]
+        for (first, below), over, right in zip(self.levels, path, path[1:], strict=False):
+            ends = np.append(np.flatnonzero(np.diff(over, prepend=-1)), len(over))
+            for start, stop in zip(ends[:-1], ends[1:], strict=True):
+                low, high = below[over[start]], below[over[start] + 1]
+                if high - low == 1:
+                    continue
+                part, at, chosen = slice(start, stop), slice(first + low, first + high), right[start:stop] - low
+                inner, error = _softmax(seen[part], self.rows[at], chosen)
                 found[part] += inner
                 if learn:
-                    correct(part, at, error, right)
+                    error[np.arange(len(chosen)), chosen] -= 1
+                    back[part] += error @ self.rows[at]
+                    self._learn(at, error.T @ seen[part])
         if learn:
             slope = np.zeros_like(hidden)
             slope[order] = back * (1 - seen**2)  # 0 for the last column
             inputs = np.zeros_like(around)
             for k, m in zip(offsets, mixing, strict=True):
                 inputs[k : k + n] += slope @ m.T
-            self._learn(slice(self.mixing, self.classes), np.concatenate([around[k : k + n].T @ slope for k in offsets]))
+            self._learn(slice(self.mixing, self.outputs), np.concatenate([around[k : k + n].T @ slope for k in offsets]))
             order_in = np.argsort(padded, kind="stable")
             first = np.flatnonzero(np.diff(padded[order_in], prepend=-1))
             self._learn(padded[order_in][first], np.add.reduceat(inputs[order_in], first))
@@ -276,7 +288,7 @@ def fit(documents: DataFrame) -> Model:
     tokens, counts, total = _vocabulary(texts)
     model = Model.new(tokens, counts)
     if total:
-        copies = min(texts.sparkSession.sparkContext.defaultParallelism, 1 + total // LEAST)
+        copies = 1 + total // COPY
         trained = texts.coalesce(copies).mapInArrow(
             _trained(model, math.ceil(LEAST / total)), "start long, rows binary, learned binary"
         )

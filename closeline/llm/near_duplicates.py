@@ -281,17 +281,20 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
 
     Different texts under one id, or without an id, are documents of their own;
     one without an id stays only if its whole group has none. Documents without
-    words are no duplicates of each other, and all stay.
+    words are no duplicates of each other, and all stay. Columns of any name pass
+    through.
     """
     grouped = _grouped(documents, width, percent)
     first = F.min(F.struct((F.col("doc") == id_key(F.lit(None))).alias("no_id"), "doc", "key")).alias("row")
     worded = grouped.where("node is not null").groupBy("component").agg(first)
-    worded = worded.select(F.col("row.doc").alias("kept_doc"), F.col("row.key").alias("kept_key"), F.lit(True).alias("words"))
+    worded = worded.select("row.doc", "row.key", F.lit(True).alias("words"))
     wordless = grouped.where("node is null").select("doc", "key", F.lit(False)).distinct()
-    joined = documents.join(worded.union(wordless), (id_key("doc_id") == F.col("kept_doc")) & (_row_key() == F.col("kept_key")))
+    whole = F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document")
+    keyed = documents.select(id_key("doc_id").alias("doc"), _row_key().alias("key"), whole)
+    joined = keyed.join(worded.union(wordless), ["doc", "key"])
     # repeated rows of one document are duplicates too, unless they have no words
     own = F.when(~F.col("words"), F.monotonically_increasing_id())
-    return joined.withColumn("own_row", own).dropDuplicates(["kept_doc", "kept_key", "own_row"]).select(*(documents[c] for c in documents.columns))
+    return joined.withColumn("own_row", own).dropDuplicates(["doc", "key", "own_row"]).select("document.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -184,12 +184,13 @@ def rate(documents: DataFrame) -> DataFrame:
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with all their columns.
+    """The documents that the rules keep, with all their columns, whatever these are called.
 
     Texts are measured twice, once for the limits and once for the verdict,
     which costs less at scale than storing or shuffling them.
     """
-    return judge(with_measures(documents)).where("kept").select(*documents.columns)
+    whole = F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document")
+    return judge(with_measures(documents.select("text", "lang", "source", whole))).where("kept").select("document.*")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from closeline.llm.differencing import fit
+from closeline.llm.lm_scoring import SIDE, WIDTH, Model, score
 from closeline.llm.lm_scoring import fit as fit_model
-from closeline.llm.lm_scoring import score
 from closeline.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from closeline.llm.packing import CAPACITY, pack
 from closeline.llm.quality_rules import keep_good, rate
@@ -218,6 +218,35 @@ def test_word_bpe_equals_the_library(odd):
     assert got == expected
 
 
+def test_log_probabilities_equal_a_plain_softmax():
+    rng = np.random.default_rng(4)
+    tokens, counts = [b"%d" % i for i in range(90)], np.sort(rng.integers(1, 500, 90))[::-1].astype(float)
+    model = Model.new(tokens, counts)
+    model.over([rng.integers(0, 90, 50).astype(np.int32) for _ in range(20)], learn=True)
+    text = rng.integers(0, 90, 2 * SIDE + 1).astype(np.int32)
+    changed = np.tile(text, (90, 1))
+    changed[:, SIDE] = np.arange(90)
+    found = np.array([model.run(row)[0] for row in changed])
+    assert abs(np.exp(found).sum() - 1) < 1e-4
+    # the same by hand: scores from the tokens around, a softmax per level, and the product along the path
+    mixing = model.rows[model.mixing : model.outputs].reshape(2 * SIDE, WIDTH, WIDTH).astype(float)
+    around = np.delete(model.rows[text].astype(float), SIDE, axis=0)
+    hidden = np.tanh(np.einsum("ki,kij->j", around, mixing))
+    hidden[-1] = 1
+    scores = model.rows[model.outputs :].astype(float) @ hidden
+    branches, classes = len(set(model.branch_of)), len(model.branch_of)
+    softmax = lambda part: part - np.log(np.exp(part).sum())
+    wanted = []
+    for token in range(90):
+        group = model.class_of[token]
+        branch = model.branch_of[group]
+        of_class = branches + np.flatnonzero(model.branch_of == branch)
+        of_token = branches + classes + np.flatnonzero(model.class_of == group)
+        levels = [(np.arange(branches), branch), (of_class, branches + group), (of_token, branches + classes + token)]
+        wanted.append(sum(softmax(scores[at])[np.flatnonzero(at == own)[0]] for at, own in levels))
+    assert np.allclose(found, wanted, atol=1e-4)
+
+
 def test_scores_tell_held_out_text_from_shuffled_words(spark):
     rng = np.random.default_rng(2)
     # a made-up language in which each word is followed by one of two others
