@@ -28,11 +28,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages that an earlier place has too."""
-    cleaned = remove_repeats(docs).drop("n_removed", "repeats")
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+    """All documents, without passages that an earlier place has too; n_chars counts what is left."""
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("document")
+    cleaned = remove_repeats(docs.select("doc_id", "text", whole))
+    columns = {c: F.col(f"document.`{c}`") for c in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cleaned.select(*(column.alias(c) for c, column in columns.items()))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
