@@ -56,7 +56,8 @@ _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95)
 RUNS = "bucket int, shard int, anchor array<int>, span array<long>, doc array<long>"
 ANSWERS = "shard int, span array<long>, part array<int>, repeats array<long>"
 TEXTS = "bucket int, shard int, anchor array<int>, part array<int>, doc array<long>, span array<long>, size array<long>, text binary"
-STRINGS = "bucket int, string binary, first long, shard array<int>, doc array<long>, span array<long>, repeats array<long>"
+SETTLED = "shard int, span array<long>, repeats array<long>"
+STRINGS = "string binary, first long, shard array<int>, doc array<long>, span array<long>, repeats array<long>"
 SPANS = ArrayType(StructType().add("start", "long").add("length", "long"))
 
 
@@ -273,32 +274,50 @@ def sort_suffixes(data: np.ndarray, at: np.ndarray, group: np.ndarray) -> tuple[
     return order, same
 
 
-def _sort_texts(table: pa.Table) -> pa.Table:
-    """Strings that an earlier document has: bits of the runs, per shard; strings of parts are listed one by one."""
+def _sorted_strings(table: pa.Table, split: bool) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Equal strings of texts whose anchors are sorted in parts, or of the others, side by side.
+
+    Columns, a value per string: its place in the data (at), number, bit within
+    its run, text and the least doc that has it; then the texts' columns, and the data.
+    """
     column = {c: _flat(table, c)[0] for c in ("anchor", "part", "doc", "span", "size")}
     column["shard"] = np.asarray(table["shard"])[_flat(table, "span")[1]]
-    data, size = np.frombuffer(b"".join(table["text"].to_pylist()), dtype=np.uint8), column["size"]
-    text = np.repeat(np.arange(len(size)), size)
+    data, ends = np.frombuffer(b"".join(table["text"].to_pylist()), dtype=np.uint8), np.cumsum(column["size"] + WINDOW - 1)
+    chosen = np.flatnonzero((column["part"] > 0) == split)
+    if not len(chosen):
+        return dict.fromkeys(("at", "number", "bit", "text", "first"), np.empty(0, dtype=np.int64)), column, data
+    size = column["size"][chosen]
+    text = np.repeat(chosen, size)
     within = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size)
-    starts = np.cumsum(size + WINDOW - 1) - (size + WINDOW - 1)
-    order, same = sort_suffixes(data, starts[text] + within, column["anchor"][text])
-    text, at, bit = text[order], (starts[text] + within)[order], np.int64(1) << within[order]
-    heads, string = np.flatnonzero(~same), np.cumsum(~same) - 1
-    first = np.minimum.reduceat(column["doc"][text], heads)
-    split = column["part"][text] > 0
-    repeat = np.flatnonzero(~split & (column["doc"][text] > first[string]))
-    bits = np.zeros(len(size), dtype=np.int64)
-    np.bitwise_or.at(bits, text[repeat], bit[repeat])
-    hit, some = np.flatnonzero(bits), np.flatnonzero(split)
-    names = ("shard", "doc", "span")
-    shards, lists = _lists(column["shard"][hit], {n: column[n][hit] for n in names} | {"repeats": bits[hit]})
-    settled = {"string": pa.nulls(len(shards), pa.binary()), "first": pa.nulls(len(shards), pa.int64()), **lists}
-    strings, lists = _lists(string[some], {n: column[n][text[some]] for n in names} | {"repeats": bit[some]})
-    spread = (at[heads[strings]][:, None] + np.arange(WINDOW)).ravel()
-    texts = _binary(np.arange(len(strings) + 1) * WINDOW, data[spread])
-    parts = {"string": texts, "first": pa.array(first[strings], pa.int64()), **lists}
-    found = pa.concat_tables([pa.table(settled), pa.table(parts)])
-    return found.add_column(0, "bucket", pa.array(np.full(len(found), table["bucket"][0].as_py(), dtype=np.int32)))
+    at = (ends - column["size"] - WINDOW + 1)[text] + within
+    order, same = sort_suffixes(data, at, column["anchor"][text])
+    number, heads = np.cumsum(~same) - 1, np.flatnonzero(~same)
+    text = text[order]
+    first = np.minimum.reduceat(column["doc"][text], heads)[number]
+    return {"at": at[order], "number": number, "bit": np.int64(1) << within[order], "text": text, "first": first}, column, data
+
+
+def _sort_whole(table: pa.Table) -> pa.Table:
+    """For each shard, the strings of its runs that an earlier document has, as bits."""
+    strings, column, _ = _sorted_strings(table, split=False)
+    bits = np.zeros(len(column["doc"]), dtype=np.int64)
+    repeats = np.flatnonzero(column["doc"][strings["text"]] > strings["first"])
+    np.bitwise_or.at(bits, strings["text"][repeats], strings["bit"][repeats])
+    hit = np.flatnonzero(bits)
+    shards, lists = _lists(column["shard"][hit], {"span": column["span"][hit], "repeats": bits[hit]})
+    return pa.table({"shard": pa.array(shards, pa.int32()), **lists})
+
+
+def _sort_parts(table: pa.Table) -> pa.Table:
+    """Each string of a part, its first document there, and where it stands."""
+    strings, column, data = _sorted_strings(table, split=True)
+    text = strings["text"]
+    columns = {n: column[n][text] for n in ("shard", "doc", "span")} | {"repeats": strings["bit"]}
+    numbers, lists = _lists(strings["number"], columns)
+    heads = np.searchsorted(strings["number"], numbers)
+    spread = (strings["at"][heads][:, None] + np.arange(WINDOW)).ravel()
+    texts = _binary(np.arange(len(heads) + 1) * WINDOW, data[spread])
+    return pa.table({"string": texts, "first": strings["first"][heads], **lists})
 
 
 def _cut(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -367,10 +386,8 @@ def remove_repeated_bytes(documents: DataFrame, texts_per_part: int = TEXTS_PER_
     runs = by_shard.applyInArrow(lambda t: _send_runs(t, shards), RUNS)
     answers = runs.groupBy("bucket").applyInArrow(lambda t: _compare_runs(t, texts_per_part), ANSWERS)
     needed = by_shard.cogroup(answers.groupBy("shard")).applyInArrow(lambda t, a: _send_texts(t, a, shards), TEXTS)
-    # dealt out once more, so that all three readers share one exchange and the sort runs once
-    strings = needed.groupBy("bucket").applyInArrow(_sort_texts, STRINGS).repartition("bucket")
-    settled = strings.where("string is null").select(F.col("shard")[0].alias("shard"), "span", "repeats")
-    parts = strings.where("string is not null")
+    by_bucket = needed.groupBy("bucket")
+    settled, parts = by_bucket.applyInArrow(_sort_whole, SETTLED), by_bucket.applyInArrow(_sort_parts, STRINGS)
     first = parts.groupBy("string").agg(F.min("first").alias("least"))
     parts = parts.join(first, "string").select("least", F.inline(F.arrays_zip("shard", "doc", "span", "repeats")))
     parts = parts.where("doc > least").select("shard", F.array("span").alias("span"), F.array("repeats").alias("repeats"))
