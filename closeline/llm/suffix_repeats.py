@@ -358,7 +358,7 @@ def _cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         "n_bytes": shard.ends - shard.starts,
         "kept": _binary(kept[np.append(shard.starts, len(gone))], shard.data[~gone]),
         "removed": pa.ListArray.from_arrays(pa.array(before.astype(np.int32)), removed),
-    })
+    })
 
 
 def remove_repeated_bytes(documents: DataFrame, texts_per_part: int = TEXTS_PER_PART) -> DataFrame:
