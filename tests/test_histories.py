@@ -98,7 +98,7 @@ def entry(watchlist, symbol, start, end=None, added=at(1, 3)):
 def test_gains_since_an_entry_was_added(spark, monkeypatch):
     monkeypatch.setattr(watchlists, "WATCHLISTS_PER_COPY", 1)
     rows = [entry(1, "A", D(2024, 1, 1)), entry(1, "A", D(2024, 2, 1)), entry(2, "A", D(2024, 1, 1), added=at(1, 1)),
-            entry(3, "B", D(2024, 1, 1), added=dt.datetime(2024, 1, 5)), entry(3, "?", D(2024, 1, 1))]
+            entry(3, "B", D(2024, 1, 1), added=dt.datetime(2024, 1, 5)), entry(3, "?", D(2024, 1, 1))]
     found = watchlists.watchlist_gains(spark.createDataFrame(CLOSES, PRICES_DDL), spark.createDataFrame(rows, schema.WATCHLISTS))
     found = {(r.watchlist_id, r.symbol): (r.entry_date, r.entry_close, r.latest_date, r.latest_close, r.gain) for r in found.collect()}
     assert found == {
@@ -133,7 +133,8 @@ def test_other_closes_fill_what_is_missing(spark):
 
 
 def test_sectors_share_a_rank(spark):
-    instruments = [(i, s, "X", None, sector) + (None,) * 4 for i, (s, sector) in enumerate([("A", "one"), ("B", "one"), ("C", "two"), ("D", "six"), ("D", "six"), ("E", None), ("F", "low")])]
+    listed = [("A", "one"), ("B", "one"), ("C", "two"), ("D", "six"), ("D", "six"), ("E", None), ("F", "low")]
+    instruments = [(i, s, "X", None, sector) + (None,) * 4 for i, (s, sector) in enumerate(listed)]
     monthly = [("2024-01", t, r) for t, r in [("A", 0.1), ("B", 0.3), ("C", 0.2), ("D", 9.0), ("E", 9.0), ("F", -0.1), ("a", 9.0)]]
     monthly = spark.createDataFrame(monthly, "year_month string, ticker string, compound_monthly_return double")
     found = reports.sector_rotation(monthly, spark.createDataFrame(instruments, schema.INSTRUMENTS)).collect()
