@@ -6,7 +6,9 @@ record is a gzip member of its own whose header tells its compressed length,
 so a reader looks at the record's headers first and leaves the rest of an
 unwanted record where it is. Predicates on record_type, record_id,
 payload_digest and refers_to are pushed down to that point, and with
-``option("payload", "false")`` no payload is decoded at all.
+``option("payload", "false")`` no payload is decoded at all. Archives of other
+writers are read too, but where a header tells no length, records that are not
+wanted have to be unpacked to find the next one.
 """
 
 from __future__ import annotations
@@ -54,14 +56,14 @@ BATCH_BYTES = 8 << 20
 
 #: A gzip header with a field of the record's compressed and plain lengths, as the WARC standard's annex describes.
 GZIP = struct.Struct("<4sIBBH2sHII")
-MAGIC = b"\x1f\x8b\x08\x04"
+MAGIC, LENGTHS = b"\x1f\x8b\x08\x04", b"sl"
 
 
 def _member(data: bytes) -> bytes:
     """One gzip member whose header tells how far the next one is."""
     packer = zlib.compressobj(1, zlib.DEFLATED, -15)
     body = packer.compress(data) + packer.flush()
-    head = GZIP.pack(MAGIC, 0, 0, 255, 12, b"sl", 8, GZIP.size + len(body) + 8, len(data) & 0xFFFFFFFF)
+    head = GZIP.pack(MAGIC, 0, 0, 255, 12, LENGTHS, 8, GZIP.size + len(body) + 8, len(data) & 0xFFFFFFFF)
     return head + body + struct.pack("<II", zlib.crc32(data), len(data) & 0xFFFFFFFF)
 
 
@@ -88,7 +90,41 @@ def _headers(data: bytes) -> dict[str, str]:
 
 
 def _place(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
+    """The file system of a path and the path there; Spark's names of S3 are known here as s3."""
+    scheme, colon, rest = path.partition(":")
+    if colon and (scheme == "file" or rest.startswith("//")):
+        return fs.FileSystem.from_uri(("s3" if scheme in ("s3a", "s3n") else scheme) + colon + rest)
+    return fs.LocalFileSystem(), path
+
+
+class Member:
+    """The gzip member at a file's position, unpacked only as far as it is read."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        head = file.read(GZIP.size)
+        self.file, self.exists, self.left = file, bool(head), None
+        if len(head) == GZIP.size and head.startswith(MAGIC) and GZIP.unpack(head)[5] == LENGTHS:
+            self.left = GZIP.unpack(head)[7] - GZIP.size
+        else:
+            file.seek(-len(head), 1)
+        self.unpacker = zlib.decompressobj(31 if self.left is None else -15)
+
+    def read(self, most: int) -> bytes:
+        """The next bytes, from ``most`` packed ones or more; nothing at the end."""
+        while not self.unpacker.eof and (data := self.file.read(most if self.left is None else min(self.left, most))):
+            self.left = None if self.left is None else self.left - len(data)
+            if plain := self.unpacker.decompress(data):
+                return plain
+        return b""
+
+    def leave(self) -> None:
+        """Moves the file to the next member. If its header does not tell the length, the rest is unpacked for that."""
+        if self.left is None:
+            while self.read(1 << 16):
+                pass
+            self.file.seek(-len(self.unpacker.unused_data), 1)
+        else:
+            self.file.seek(self.left, 1)
 
 
 @dataclass
@@ -124,29 +160,22 @@ class WarcReader(DataSourceReader):
         return [WarcFile(f.path) for f in sorted(found, key=lambda f: f.path) if f.path.endswith(".warc.gz")]
 
     def _rows(self, file: pa.NativeFile) -> Iterator[tuple]:
-        while head := file.read(GZIP.size):
-            packed = GZIP.unpack(head)[7] - GZIP.size
-            data, unpacker, plain = file.read(min(packed, 4096)), zlib.decompressobj(-15), b""
-            read = len(data)
-            while True:
-                plain += unpacker.decompress(data)
-                end = plain.find(b"\r\n\r\n")
-                if end >= 0 or read == packed:
-                    break
-                data = file.read(min(packed - read, 4096))
-                read += len(data)
+        while (member := Member(file)).exists:
+            plain = b""
+            while (end := plain.find(b"\r\n\r\n")) < 0 and (data := member.read(4096)):
+                plain += data
             headers = _headers(plain[:end])
             values = {name: headers.get(header.lower()) for name, header in HEADERS.items()}
             if any(values[name] not in wanted for name, wanted in self.wanted.items()):
-                file.seek(packed - read, 1)
+                member.leave()
                 continue
             payload = None
             if self.payload and values["record_type"] != "revisit":
-                plain += unpacker.decompress(file.read(packed - read))
-                block = plain[end + 4 : end + 4 + int(headers["content-length"])]
-                payload = block[block.index(b"\r\n\r\n") + 4 :]
-            else:
-                file.seek(packed - read, 1)
+                plain = b"".join([plain, *iter(lambda: member.read(1 << 20), b"")])
+                payload = plain[end + 4 : end + 4 + int(headers["content-length"])]
+                if headers.get("content-type", "").startswith("application/http"):
+                    payload = payload[payload.index(b"\r\n\r\n") + 4 :]
+            member.leave()
             values["payload_bytes"] = int(values["payload_bytes"]) if values["payload_bytes"] else None
             yield *values.values(), payload
 
