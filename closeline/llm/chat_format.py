@@ -6,13 +6,15 @@ A conversation becomes blocks of turns by the same role::
 
 Control strings inside roles and texts are escaped, so the output parses back
 to the very turns, and no text can forge a turn. The loss mask is a list of
-character spans over the assistant's texts, without the markers. All of it is
-built-in Spark expressions over one array of turns per conversation.
+spans over the assistant's texts, without the markers. All of it is built-in
+Spark expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, TEXT, END = "<|start|>", "<|text|>", "<|end|>"
@@ -38,45 +40,51 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(turns: DataFrame) -> DataFrame:
-    """One row per conversation: conv_id, formatted, loss_spans (start and length in characters).
+    """One row per conversation: conv_id, formatted, loss_spans.
+
+    A span has start and length in characters, and first_byte and n_bytes in
+    the UTF-8 text, by which it is cut without counting characters.
 
     ``turns`` has conv_id, turn, role and text; further columns are ignored.
     Turns are ordered by turn, then role, then text, nulls first, so ties have
     one result; repeated rows are repeated turns. Null roles and texts count as
     empty. Rows without a conv_id form one conversation.
+
+    Each turn finds its neighbours and its place by windows before the turns are
+    collected, so the work grows in proportion to the turns of a conversation.
     """
     empty = lambda name: F.coalesce(F.col(name), F.lit("")).alias(name)
-    collected = turns.select("conv_id", F.struct("turn", empty("role"), empty("text")).alias("turn"))
-    ordered = collected.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-
-    def piece(turn: Column, i: Column) -> Column:
-        """Marks before the text, the text, marks after it; neighbours of one role share a block."""
-        role = lambda at: F.get(F.col("turns"), at).getField("role")
-        first = (i == 0) | (role(i - 1) != turn.getField("role"))
-        last = F.coalesce(role(i + 1) != turn.getField("role"), F.lit(True))
-        head = F.when(first, F.concat(F.lit(START), escape(turn.getField("role")), F.lit(TEXT))).otherwise(TEXT)
-        return F.struct(
-            head.alias("head"),
-            escape(turn.getField("text")).alias("text"),
-            F.when(last, END).otherwise("").alias("tail"),
-            (turn.getField("role") == ASSISTANT).alias("loss"),
-        )
+    series = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    role = F.col("role")
+    first = F.coalesce(F.lag("role").over(series) != role, F.lit(True))
+    last = F.coalesce(F.lead("role").over(series) != role, F.lit(True))
+    # neighbours of one role share a block
+    pieces = turns.select("conv_id", "turn", empty("role"), empty("text")).select(
+        "*",
+        F.when(first, F.concat(F.lit(START), escape(role), F.lit(TEXT))).otherwise(TEXT).alias("head"),
+        escape(F.col("text")).alias("body"),
+        F.when(last, END).otherwise("").alias("tail"),
+    )
+
+    def place(size: Callable[[str], Column]) -> Column:
+        """Where the text of each turn begins, by a running sum of sizes."""
+        so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(size("head") + size("body") + size("tail")).over(so_far) - size("body") - size("tail")
 
-    def add(state: Column, x: Column) -> Column:
-        """Moves past one piece and notes its text's span if the loss covers it."""
-        start = state.getField("at") + F.length(x.getField("head"))
-        size = F.length(x.getField("text"))
-        span = F.array(F.struct(start.alias("start"), size.alias("length")))
-        spans = F.when(x.getField("loss"), F.concat(state.getField("spans"), span)).otherwise(state.getField("spans"))
-        return F.struct((start + size + F.length(x.getField("tail"))).alias("at"), spans.alias("spans"))
-
-    nothing = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start:int,length:int>>)").alias("spans"))
-    pieces = ordered.select("conv_id", F.transform("turns", piece).alias("pieces"))
-    joined = lambda x: F.concat(x.getField("head"), x.getField("text"), x.getField("tail"))
-    return pieces.select(
+    span = F.struct(
+        place(F.length).cast("int").alias("start"),
+        F.length("body").alias("length"),
+        place(F.octet_length).cast("int").alias("first_byte"),
+        F.octet_length("body").alias("n_bytes"),
+    )
+    placed = pieces.select("conv_id", span.alias("span"), F.concat("head", "body", "tail").alias("piece"), (role == ASSISTANT).alias("loss"))
+    # every piece has marks before its text, so no two texts begin at one place
+    ordered = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("span", "piece", "loss"))).alias("pieces"))
+    under_loss = F.filter("pieces", lambda x: x.getField("loss"))
+    return ordered.select(
         "conv_id",
-        F.array_join(F.transform("pieces", joined), "").alias("formatted"),
-        F.aggregate("pieces", nothing, add, lambda state: state.getField("spans")).alias("loss_spans"),
+        F.array_join(F.col("pieces.piece"), "").alias("formatted"),
+        F.transform(under_loss, lambda x: x.getField("span")).alias("loss_spans"),
     )
 
 
@@ -90,12 +98,17 @@ def parse_conversations(formatted: DataFrame) -> DataFrame:
             F.slice(parts, 2, F.size(parts)), lambda text: F.struct(role.alias("role"), unescape(text).alias("text"))
         )
 
+    def loss_text(whole: Column) -> Column:
+        cut = lambda span: F.substring(whole, span.getField("first_byte") + 1, span.getField("n_bytes")).cast("string")
+        return F.array_join(F.transform("loss_spans", lambda span: unescape(cut(span))), "")
+
     blocks = F.split("formatted", r"<\|start\|>")
-    cut = lambda span: F.substring(F.col("formatted"), span.getField("start") + 1, span.getField("length"))
+    # bound once as the variable of a one-element array: spans are cut from the same bytes, which are not copied for each
+    whole = F.array(F.col("formatted").cast("binary"))
     return formatted.withColumns(
         {
             "turns": F.flatten(F.transform(F.slice(blocks, 2, F.size(blocks)), block_turns)),
-            "loss_text": F.array_join(F.transform("loss_spans", lambda span: unescape(cut(span))), ""),
+            "loss_text": F.element_at(F.transform(whole, loss_text), 1),
         }
     )
 

@@ -114,3 +114,12 @@ def test_escaping_is_reversible(spark):
 def test_no_turns(spark):
     none = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert parse_conversations(format_conversations(none)).count() == 0
+
+
+def test_spans_of_a_long_conversation(spark):
+    roles = ["user", "assistant", "assistant"]
+    rows = [(1, i, roles[i % 3], f"é中😀 <| {i}") for i in range(3000)]
+    got = parse_conversations(format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))).first()
+    assert got.loss_text == "".join(text for *_, role, text in rows if role == "assistant")
+    assert [got.formatted[s.start : s.start + s.length].replace("&lt;", "<") for s in got.loss_spans] == [r[3] for r in rows if r[2] == "assistant"]
+    assert got.formatted.encode()[got.loss_spans[-1].first_byte :].startswith("é中😀".encode())
