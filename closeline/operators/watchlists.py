@@ -128,18 +128,29 @@ def covered_ranges(watchlists: DataFrame) -> DataFrame:
     return merged.select("watchlist_id", "ticker", "start_date", F.nullif("end_date", never).alias("end_date"))
 
 
+def member_returns(closes: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Non-NULL returns per watchlist, ticker and date.
+
+    A ticker's returns are taken from its covered closes only, and a close that
+    several entries cover counts once.
+    """
+    covered = watchlist_prices(closes, covered_ranges(watchlists).withColumnRenamed("ticker", "symbol"))
+    return daily_returns(covered, keys=("watchlist_id",)).where(F.col("daily_return").isNotNull())
+
+
+def portfolio_returns(closes: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Mean of the members' returns per watchlist and date, and how many they are."""
+    days = member_returns(closes, watchlists).groupBy("watchlist_id", "trade_date")
+    return days.agg(F.count(F.lit(1)).alias("tickers"), mean_half_up_6("daily_return").alias("portfolio_return"))
+
+
 def watchlist_portfolio(closes: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Each watchlist as one equal-weight portfolio: return, growth and drawdown per date.
 
-    A ticker's returns are taken from its covered closes only, and a close that
-    several entries cover counts once. The portfolio's return is their mean; it
-    compounds without returns of -1 or below. Each value is rounded to 6 places
-    and computed from the rounded values before it.
+    It compounds without returns of -1 or below. Each value is rounded to 6
+    places and computed from the rounded values before it.
     """
-    rets = daily_returns(watchlist_prices(closes, covered_ranges(watchlists).withColumnRenamed("ticker", "symbol")), keys=("watchlist_id",))
-    r = F.col("daily_return")
-    days = rets.where(r.isNotNull()).groupBy("watchlist_id", "trade_date")
-    days = days.agg(F.count(F.lit(1)).alias("tickers"), mean_half_up_6(r).alias("portfolio_return"))
+    days = portfolio_returns(closes, watchlists)
     so_far = Window.partitionBy("watchlist_id").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     growth = F.product(kept_factor(F.col("portfolio_return"))).over(so_far)
     days = days.withColumn("cumulative_return", round_half_up(growth - 1, 6))

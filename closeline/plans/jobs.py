@@ -16,6 +16,8 @@ from closeline.functions.lineage import default_output_dir, materialize
 from closeline.operators import (
     correlation,
     histories,
+    outlook,
+    portfolio_risk,
     prices,
     quality,
     reports,
@@ -349,6 +351,28 @@ def watchlist_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return watchlists.watchlist_portfolio(_all_closes(spark, tables_dir), read_table(spark, tables_dir, "watchlists"))
 
 
+def watchlist_value_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one-day loss each watchlist should exceed on one day in twenty, and how often it did."""
+    days = watchlists.portfolio_returns(_all_closes(spark, tables_dir), read_table(spark, tables_dir, "watchlists"))
+    return portfolio_risk.value_at_risk(days, window=250, level=0.05)
+
+
+def lowest_risk_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights that had the lowest volatility over the twelve months before, per watchlist and month."""
+    members = watchlists.member_returns(_all_closes(spark, tables_dir), read_table(spark, tables_dir, "watchlists"))
+    return portfolio_risk.lowest_risk_weights(members)
+
+
+def momentum_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly returns of five groups of tickers formed by their previous year's return."""
+    return outlook.momentum_backtest(returns.monthly_returns(_returns(spark, tables_dir)))
+
+
+def volatility_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ticker's expected volatility per month, the coming one included, beside the actual one."""
+    return outlook.volatility_forecast(returns.monthly_returns(_returns(spark, tables_dir)))
+
+
 # Jobs that write files. Each returns what it wrote. The output goes to ``place``
 # or, by default, to the job's own folder for these tables, which is the same on
 # every run (``default_output_dir``): a rerun replaces it, a stream goes on in it.
