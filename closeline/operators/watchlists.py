@@ -112,6 +112,23 @@ def watchlist_gains(closes: DataFrame, watchlists: DataFrame) -> DataFrame:
     )
 
 
+def first_falls(falls: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """The first of a ticker's ``falls`` at or after the time that each entry was first added.
+
+    ``falls`` has ticker, alerted_at and further columns; entries without one are
+    left out. Like ``watchlist_gains`` an as-of join by a window, here looking ahead.
+    """
+    entries = watchlists.groupBy("watchlist_id", F.col("symbol").alias("ticker")).agg(F.min("added_at").alias("at"))
+    details = [c for c in falls.columns if c != "ticker"]
+    copied, dealt = _dealt(falls.select("ticker", F.col("alerted_at").alias("at"), F.struct(*details).alias("fall")), entries)
+    # backwards in time; at the same instant, the fall stands before the entry
+    ahead = Window.partitionBy("ticker", "copy").orderBy(F.desc("at"), F.col("watchlist_id").isNotNull())
+    ahead = ahead.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = copied.unionByName(dealt, allowMissingColumns=True)
+    rows = rows.select("watchlist_id", F.col("ticker").alias("symbol"), F.last("fall", ignorenulls=True).over(ahead).alias("fall"))
+    return rows.where("watchlist_id is not null and fall is not null").select("watchlist_id", "symbol", "fall.*")
+
+
 def covered_ranges(watchlists: DataFrame) -> DataFrame:
     """Each watchlist's ranges per ticker without overlaps, so that a date lies in one at most.
 

@@ -29,6 +29,7 @@ from closeline.operators import (
 from closeline.plans import refresh
 from closeline.sources import base_tables, csv_files, price_table, published
 from closeline.sources.tables import read_quotes, read_table
+from closeline.streaming import alerts
 from closeline.streaming import quotes as quotes_stream
 
 
@@ -510,9 +511,9 @@ BACKFILL_GRAIN = "month"
 FILES_PER_BATCH = 200
 
 
-def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _stream(spark: SparkSession, tables_dir: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     # written as a pattern: a stream takes the path of a single file only so, and a folder's as well
-    return quotes_stream.quote_stream(spark, f"{tables_dir}/daily_quotes.parque[t]", files_per_batch=FILES_PER_BATCH)
+    return quotes_stream.quote_stream(spark, f"{tables_dir}/daily_quotes.parque[t]", files_per_batch=files_per_batch)
 
 
 def incremental_quote_load(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
@@ -541,3 +542,12 @@ def quote_arrivals_by_hour(spark: SparkSession, tables_dir: str, place: str | No
     root = place or default_output_dir(spark, "quote_arrivals_by_hour", tables_dir)
     quotes_stream.quote_arrivals_by_hour(spark, _stream(spark, tables_dir), root)
     return quotes_stream.hourly_arrivals(spark, root)
+
+
+def watchlist_alerts(spark: SparkSession, tables_dir: str, place: str | None = None) -> DataFrame:
+    """One alert per watchlist entry when its ticker has fallen 20% from its peak."""
+    root = place or default_output_dir(spark, "watchlist_alerts", tables_dir)
+    # all landed files in one batch, as they may not lie in order of arrival
+    stream = _stream(spark, tables_dir, files_per_batch=None)
+    alerts.watchlist_alerts(spark, stream, read_table(spark, tables_dir, "watchlists"), root, threshold=0.2)
+    return alerts.alerts(spark, root)

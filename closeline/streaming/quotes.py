@@ -241,8 +241,9 @@ def refresh_drawdowns(spark: SparkSession, changed: DataFrame, prices_path: str,
     price_table.upsert(spark, drawdown_path, materialize(differing), DRAWDOWNS, deleted=gone, grain=grain)
 
 
-def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
-         once: bool = True, name: str | None = None):
+def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
+               once: bool = True, name: str | None = None):
+    """Apply ``handle`` to each batch; with ``once``, to what has landed so far, and wait for the end."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
@@ -262,7 +263,7 @@ def incremental_quote_load(spark: SparkSession, stream: DataFrame, state_root: s
     def handle(batch: DataFrame, batch_id: int) -> None:
         apply_deliveries(spark, batch, prices_path, grain=grain)
 
-    return _run(stream, handle, f"{state_root.rstrip('/')}/_checkpoints/prices", once)
+    return run_stream(stream, handle, f"{state_root.rstrip('/')}/_checkpoints/prices", once)
 
 
 def streaming_daily_returns(spark: SparkSession, stream: DataFrame, state_root: str, once: bool = True,
@@ -275,7 +276,7 @@ def streaming_daily_returns(spark: SparkSession, stream: DataFrame, state_root:
         if not changed.isEmpty():
             refresh_returns(spark, changed, f"{root}/stock_prices", f"{root}/stock_returns", grain)
 
-    return _run(stream, handle, f"{root}/_checkpoints/returns", once)
+    return run_stream(stream, handle, f"{root}/_checkpoints/returns", once)
 
 
 def streaming_drawdown(spark: SparkSession, stream: DataFrame, state_root: str, once: bool = True,
@@ -288,7 +289,7 @@ def streaming_drawdown(spark: SparkSession, stream: DataFrame, state_root: str,
         if not changed.isEmpty():
             refresh_drawdowns(spark, changed, f"{root}/stock_prices", f"{root}/drawdown", grain)
 
-    return _run(stream, handle, f"{root}/_checkpoints/drawdown", once)
+    return run_stream(stream, handle, f"{root}/_checkpoints/drawdown", once)
 
 
 def quote_arrivals_by_hour(spark: SparkSession, stream: DataFrame, state_root: str, once: bool = True):
@@ -309,7 +310,7 @@ def quote_arrivals_by_hour(spark: SparkSession, stream: DataFrame, state_root: s
         )
         counts.write.mode("overwrite").parquet(f"{root}/arrivals/batch={batch_id}")
 
-    return _run(stream, handle, f"{root}/_checkpoints/arrivals", once)
+    return run_stream(stream, handle, f"{root}/_checkpoints/arrivals", once)
 
 
 def hourly_arrivals(spark: SparkSession, state_root: str) -> DataFrame:
