@@ -324,3 +324,17 @@ def hourly_arrivals(spark: SparkSession, state_root: str) -> DataFrame:
         F.sum("late_rows").alias("late_rows"),
         F.count(F.lit(1)).alias("distinct_symbols"),
     )
+
+
+def final_arrivals(spark: SparkSession, state_root: str, disorder_hours: int = 0) -> DataFrame:
+    """The ``hourly_arrivals`` that no further row can change.
+
+    Deliveries land in order of arrival, so an hour is final once a row of a
+    later hour has been counted. If files can land out of order, by up to
+    ``disorder_hours``, an hour waits that much longer. Rows that come later all
+    the same are not lost: they count in their hour from then on.
+    """
+    counts = price_table.read_table(spark, f"{state_root.rstrip('/')}/arrivals", ARRIVALS)
+    latest = counts.agg(F.max(F.unix_micros("hour_start"))).first()[0] or 0
+    before = latest - disorder_hours * 3_600_000_000
+    return hourly_arrivals(spark, state_root).where(F.unix_micros("hour_start") < before)

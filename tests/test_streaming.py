@@ -1,5 +1,6 @@
 """Streaming jobs: resume after a stop, replayed batches, and equality with the batch jobs."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from closeline.operators import prices as price_ops, returns, risk
 from closeline.sources import price_table
 from closeline.streaming import quotes as qs
 from tests.oracle import data_dir
+from tests.panel import QUOTES_DDL, quote
 
 
 def _split_source(spark, scratch):
@@ -69,6 +71,18 @@ def test_hourly_arrivals_resume(spark, scratch):
     assert _rows(got, cols) == _rows(want, cols)
 
 
+def test_hours_are_final_once_a_later_one_begins(spark, scratch):
+    made_up = [quote(dt.date(2024, 1, 2), "A", 1.0, dt.datetime(2024, 1, 2, hour, 30)) for hour in (8, 8, 9, 11)]
+    finals = []
+    for run, rows in enumerate((made_up[:2], made_up[2:3], made_up[3:])):
+        spark.createDataFrame(rows, QUOTES_DDL).write.parquet(f"{scratch}/landing/{run}")
+        qs.quote_arrivals_by_hour(spark, qs.quote_stream(spark, f"{scratch}/landing/*"), f"{scratch}/state")
+        finals.append([(r.hour_start.hour, r.rows) for r in qs.final_arrivals(spark, f"{scratch}/state").orderBy("hour_start").collect()])
+    assert finals == [[], [(8, 2)], [(8, 2), (9, 1)]]
+    waiting = qs.final_arrivals(spark, f"{scratch}/state", disorder_hours=2).collect()
+    assert [(r.hour_start.hour, r.rows) for r in waiting] == [(8, 2)]
+
+
 def test_replay_after_failure_between_price_and_return_upserts(spark, scratch):
     quotes = spark.read.parquet(os.path.join(data_dir("sf0.001"), "daily_quotes.parquet"))
     prices_path = os.path.join(scratch, "stock_prices")
