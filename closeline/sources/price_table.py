@@ -6,6 +6,10 @@ written, which is what makes late-quote merges and streaming upserts cost
 in proportion to the change, not to the table. Month partitions suit tables
 rebuilt or merged in bulk; day partitions suit tables updated every day by
 a stream, where a month partition would be rewritten every day.
+
+An update is first written whole beside the periods and marked as open until
+they are replaced. If a job stops in between, reads take those periods from the
+update, and the next update completes it, so no row is lost.
 """
 
 from __future__ import annotations
@@ -15,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from closeline.functions.lineage import materialize
 from closeline.functions.numeric import utc_date
 
 PARTITION = "period"
@@ -48,19 +51,48 @@ def is_missing(error: AnalysisException) -> bool:
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
+def _declared(columns: T.StructType) -> T.StructType:
+    return T.StructType([*columns.fields, T.StructField(PARTITION, T.StringType())])
+
+
+def _open_update(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame | None:
+    """The periods of an update that was written, but may not have replaced those of the table."""
+    try:
+        if spark.read.schema("id long").parquet(f"{path}/_update/open").isEmpty():
+            return None
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return None
+    return spark.read.schema(_declared(columns)).parquet(f"{path}/_update/periods")
+
+
+def _replace_periods(spark: SparkSession, path: str, periods: DataFrame) -> None:
+    """Puts the periods of the open update in place of the table's and closes it."""
+    (
+        periods.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION)
+        .parquet(path)
+    )
+    spark.range(0).write.mode("overwrite").parquet(f"{path}/_update/open")
+
+
 def read_partitioned(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
     """The table's rows with the period partition column; empty if the table does not exist yet.
 
     A join on the partition column lets dynamic partition pruning skip the
     periods the other side does not hold.
     """
-    declared = T.StructType(columns.fields + [T.StructField(PARTITION, T.StringType())])
     try:
-        stored = spark.read.schema(declared).parquet(path)
+        stored = spark.read.schema(_declared(columns)).parquet(path)
     except AnalysisException as error:
         if not is_missing(error):
             raise
-        return spark.createDataFrame([], declared)
+        stored = spark.createDataFrame([], _declared(columns))
+    update = _open_update(spark, path, columns)
+    if update is not None:
+        stored = stored.join(update.select(PARTITION).distinct(), PARTITION, "left_anti").unionByName(update)
     # a period whose rows were all deleted holds one row without values
     return stored.where(F.coalesce(*[F.col(f.name).cast("string") for f in columns.fields]).isNotNull())
 
@@ -75,15 +107,17 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, columns: T.StructTyp
            date_col: str = "trade_date", grain: str = "month") -> None:
     """Replace rows by ``key`` with ``rows`` and drop the ``deleted`` keys.
 
-    Only the period partitions holding a changed key are rewritten. The
-    merged periods are checkpointed before the write so the job does not read
-    the files it is replacing; replaying the same update gives the same table.
+    Only the period partitions holding a changed key are rewritten; replaying
+    the same update gives the same table.
     A period whose every row is deleted gets one row without values, which
     reads leave out (a dynamic overwrite cannot write an empty partition).
     ``grain`` must be the one the table was written with.
     """
     if rows.isEmpty() and (deleted is None or deleted.isEmpty()):
         return
+    interrupted = _open_update(spark, path, columns)
+    if interrupted is not None:
+        _replace_periods(spark, path, interrupted)
     rows = rows.select([f.name for f in columns.fields])
     changed_keys = rows.select(*key)
     if deleted is not None:
@@ -94,10 +128,7 @@ def upsert(spark: SparkSession, path: str, rows: DataFrame, columns: T.StructTyp
     by = [k for k in key if k != date_col]
     left = kept.unionByName(with_partition(rows, date_col, grain))
     emptied = touched.join(left.select(PARTITION).distinct(), PARTITION, "left_anti")
-    merged = materialize(_clustered(left.unionByName(emptied, allowMissingColumns=True), by))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
+    merged = _clustered(left.unionByName(emptied, allowMissingColumns=True), by)
+    merged.write.mode("overwrite").parquet(f"{path}/_update/periods")
+    spark.range(1).write.mode("overwrite").parquet(f"{path}/_update/open")
+    _replace_periods(spark, path, _open_update(spark, path, columns))

@@ -64,3 +64,25 @@ def test_lines_that_do_not_parse_are_reported(spark, scratch):
         file.write(",".join(schema.PRICES_HEADERS) + "\n2024-03-04,AAA,1.5\n2024-03-05,AAA,not a number\n")
     with pytest.raises(ValueError, match="1 lines do not parse"):
         csv_files.all_parsed(*csv_files.read_prices_csv(spark, path))
+
+
+def test_update_survives_a_stop_between_removing_and_adding_files(spark, scratch, monkeypatch):
+    columns, table = schema.RETURNS, f"{scratch}/table"
+    days = [dt.date(2024, month, 1) for month in (1, 2, 3)]
+    frame = lambda rows: spark.createDataFrame(rows, columns)
+    stored = lambda: {(r.trade_date, r.ticker): r.daily_return for r in price_table.read_table(spark, table, columns).collect()}
+    price_table.upsert(spark, table, frame([(d, t, 0.1) for d in days for t in "AB"]), columns)
+
+    def stopped(spark, path, periods):
+        os.rename(f"{path}/{price_table.PARTITION}=2024-02", f"{scratch}/removed")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(price_table, "_replace_periods", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            price_table.upsert(spark, table, frame([(days[1], "A", 0.2)]), columns)
+    expected = {(d, t): 0.1 for d in days for t in "AB"} | {(days[1], "A"): 0.2}
+    assert stored() == expected
+    price_table.upsert(spark, table, frame([(days[2], "B", 0.3)]), columns)
+    assert stored() == expected | {(days[2], "B"): 0.3}
+    assert os.path.exists(f"{table}/{price_table.PARTITION}=2024-02")
