@@ -10,6 +10,9 @@ from closeline.functions.numeric import nan_to_null, round_half_even, utc_date
 from closeline.operators.prices import delivery_rank
 from closeline.operators.returns import trading_calendar
 
+# Delivered rows that one task groups by all their columns.
+ROWS_PER_TASK = 500_000
+
 
 def row_counts(prices: DataFrame) -> DataFrame:
     """Price rows per ticker, NULL prices included."""
@@ -121,10 +124,12 @@ def delivery_duplicates(quotes: DataFrame) -> DataFrame:
 
     Exact repeats are counted by first collapsing identical rows (NULL equals
     NULL, NaN equals NaN in grouping). All groupings contain the key, so one
-    exchange by the key serves them all.
+    exchange by the key serves them all; a task groups about ``ROWS_PER_TASK``
+    rows, however many were delivered.
     """
     cols = quotes.columns
-    distinct_rows = quotes.repartition("quote_date", "symbol").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    tasks = max(quotes.sparkSession.sparkContext.defaultParallelism, 1 + quotes.count() // ROWS_PER_TASK)
+    distinct_rows = quotes.repartition(tasks, "quote_date", "symbol").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     per_key = distinct_rows.groupBy("quote_date", "symbol").agg(
         F.sum("copies").alias("deliveries"),
         (F.sum("copies") - F.count(F.lit(1))).alias("exact_repeats"),

@@ -37,6 +37,16 @@ def test_repeated_deliveries_are_counted_after_one_exchange(spark):
     assert final.count("Exchange hashpartitioning") == 1
 
 
+def test_more_deliveries_are_grouped_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 10)
+    at = datetime(2024, 1, 2, 18)
+    rows = [(DAY, f"T{i % 150}", 1.0, at) for i in range(300)]
+    quotes = spark.createDataFrame(rows, "quote_date date, symbol string, close double, received_at timestamp")
+    out = quality.delivery_duplicates(quotes)
+    assert out.rdd.getNumPartitions() == 31
+    assert {tuple(r)[2:4] for r in out.collect()} == {(2, 1)} and out.count() == 150
+
+
 def test_equal_values_share_a_rank_and_nulls_have_none(spark):
     rows = [("a", 3.0), ("b", 3.0), ("c", 2.0), ("d", None), ("e", 1.0)]
     ranked = competition_rank(spark.createDataFrame(rows, "ticker string, value double"), "value", rows_per_range=1)
