@@ -10,6 +10,8 @@ checkpoint and batch number, so a stop neither loses nor repeats an alert.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -50,9 +52,10 @@ def _follow(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> It
     priced = {d: c for d, (_, c) in known.items() if c is not None}
     latest, peak = max(priced, default=None), max(priced.values(), default=None)
     found = []
-    for arrived, together in rows.groupby("arrived"):
-        for day, close in zip(together["day"].tolist(), together["close"].tolist(), strict=True):
-            close = None if pd.isna(close) else close
+    in_order = zip(*(rows[c].tolist() for c in (*best, "close")), strict=True)
+    for arrived, together in groupby(in_order, key=itemgetter(0)):
+        for _, day, close in together:
+            close = None if close != close else close  # NaN
             before, old = known.get(day, (None, None))
             if before is not None and (before, old is not None, old or 0.0) >= (arrived, close is not None, close or 0.0):
                 continue

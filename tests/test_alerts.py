@@ -1,6 +1,11 @@
 """Watchlist alerts from streamed quotes, by hand-worked values and over a stop between deliveries."""
 
 import datetime as dt
+import time
+from types import SimpleNamespace
+
+import numpy as np
+import pandas as pd
 
 from closeline import schema
 from closeline.streaming import alerts
@@ -50,3 +55,16 @@ def test_alerts_go_on_after_a_stop(spark, scratch):
         spark.createDataFrame(rows, QUOTES_DDL).repartition(1).write.parquet(f"{scratch}/landing/{run}")
         for _ in range(2):  # the second time, nothing has landed since
             assert found(spark, f"{scratch}/landing", f"{scratch}/state", watchlists) == expected
+
+
+def test_many_arrivals_of_one_ticker_take_little_time():
+    # made-up closes that rise by the day and are corrected once, each delivery at a time of its own
+    days = np.arange(60_000)
+    first = pd.DataFrame({"ticker": "A", "arrived": 2 * days, "day": days, "close": 1.0 + days})
+    later = first.assign(arrived=first["arrived"] + 1, close=first["close"] + 0.5)
+    state = SimpleNamespace(exists=False, update=lambda kept: None)
+    began = time.process_time()
+    (found,) = alerts._follow(("A",), [first, later], state)
+    assert time.process_time() - began < 4
+    assert len(found) == 120_000
+    assert tuple(found.iloc[-1]) == ("A", 119_999, 59_999, 60_000.5, 60_000.5)
