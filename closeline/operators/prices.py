@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from closeline.functions.numeric import nan_to_null, round_half_even
 
+# Delivered rows that one task sorts.
+ROWS_PER_TASK = 500_000
+
 
 def delivery_rank(received_at: str = "received_at", close: str = "close") -> F.Column:
     """Sort key of deliveries of one (date, symbol): later arrival wins, then a non-null, larger close."""
@@ -17,6 +20,12 @@ def delivery_rank(received_at: str = "received_at", close: str = "close") -> F.C
     return F.struct(F.col(received_at), c.isNotNull(), c)
 
 
+def deal_deliveries(quotes: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``quotes`` with all deliveries of a (date, symbol) in one task, and more tasks for more rows."""
+    tasks = max(quotes.sparkSession.sparkContext.defaultParallelism, 1 + quotes.count() // rows_per_task)
+    return quotes.repartition(tasks, "quote_date", "symbol")
+
+
 def select_closes(
     quotes: DataFrame,
     tickers: Iterable[str] | None = None,

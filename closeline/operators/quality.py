@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 
 from closeline import schema
 from closeline.functions.numeric import nan_to_null, round_half_even, utc_date
-from closeline.operators.prices import delivery_rank
+from closeline.operators.prices import ROWS_PER_TASK, deal_deliveries, delivery_rank
 from closeline.operators.returns import trading_calendar
 
-# Delivered rows that one task groups by all their columns.
-ROWS_PER_TASK = 500_000
-
 
 def row_counts(prices: DataFrame) -> DataFrame:
     """Price rows per ticker, NULL prices included."""
@@ -128,8 +125,7 @@ def delivery_duplicates(quotes: DataFrame) -> DataFrame:
     rows, however many were delivered.
     """
     cols = quotes.columns
-    tasks = max(quotes.sparkSession.sparkContext.defaultParallelism, 1 + quotes.count() // ROWS_PER_TASK)
-    distinct_rows = quotes.repartition(tasks, "quote_date", "symbol").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    distinct_rows = deal_deliveries(quotes, ROWS_PER_TASK).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     per_key = distinct_rows.groupBy("quote_date", "symbol").agg(
         F.sum("copies").alias("deliveries"),
         (F.sum("copies") - F.count(F.lit(1))).alias("exact_repeats"),

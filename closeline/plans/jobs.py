@@ -339,7 +339,9 @@ def watchlist_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _all_closes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prices.with_other_closes(_prices(spark, tables_dir), basket_to_long(spark, tables_dir))
+    # the closes are sorted for their selection and again for the join with the others
+    closes = prices.select_closes(prices.deal_deliveries(read_quotes(spark, tables_dir)))
+    return prices.with_other_closes(closes, basket_to_long(spark, tables_dir))
 
 
 def watchlist_gains(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,3 +53,11 @@ def test_correlation_never_joins_returns_on_date(spark):
     assert "FlatMapGroupsInPandas" in text
     joins = [line for line in text.splitlines() if "Join" in line]
     assert not any("trade_date" in line or "day#" in line for line in joins)
+
+
+def test_more_deliveries_are_sorted_by_more_tasks(spark):
+    quotes = read_quotes(spark, data_dir("sf0.001"))
+    closes = price_ops.select_closes(price_ops.deal_deliveries(quotes, rows_per_task=100))
+    assert closes.rdd.getNumPartitions() == 1 + quotes.count() // 100 > 20
+    assert set(closes.collect()) == set(price_ops.select_closes(quotes).collect())
+    assert "REPARTITION_BY_NUM" in plan(jobs.watchlist_gains(spark, data_dir("sf0.001")))
