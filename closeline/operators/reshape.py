@@ -10,6 +10,8 @@ ticker lists (a sheet or a basket), never a whole market.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,7 +65,9 @@ def to_wide(long: DataFrame, tickers: Iterable[str], value: str, names: str = "c
 
 def complete_dates(wide: DataFrame) -> DataFrame:
     """Rows of a wide panel with no NULL cell."""
-    return wide.dropna(how="any")
+    # by quoted names, as dropna takes a ticker like KLV.B for a field of a column KLV
+    usable = (nan_to_null(F.col(_quoted(c))) if kind in ("double", "float") else F.col(_quoted(c)) for c, kind in wide.dtypes)
+    return wide.where(reduce(and_, (c.isNotNull() for c in usable), F.lit(True)))
 
 
 def return_direction(wide_returns: DataFrame, tickers: Iterable[str], names: str = "column") -> DataFrame:
@@ -71,7 +75,8 @@ def return_direction(wide_returns: DataFrame, tickers: Iterable[str], names: str
     tickers = list(tickers)
     label = column_for if names == "column" else (lambda t: t)
     pairs = [F.struct(F.lit(t).alias("ticker"), F.col(_quoted(label(t))).alias("daily_return")) for t in tickers]
-    long = wide_returns.select("trade_date", F.explode(F.array(*pairs)).alias("cell"))
+    cells = F.array(*pairs).cast("array<struct<ticker:string,daily_return:double>>")  # typed without tickers, too
+    long = wide_returns.select("trade_date", F.explode(cells).alias("cell"))
     r = F.col("cell.daily_return")
     return long.select(
         "trade_date",

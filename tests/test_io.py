@@ -146,3 +146,19 @@ def test_merge_leaves_untouched_months_alone(spark, scratch):
     assert before == after
     assert {(r.trade_date, r.close_price) for r in spark.read.parquet(table).collect()} == {
         (D(2024, 1, 2), 10.0), (D(2024, 2, 2), 12.0)}
+
+
+def test_workbook_takes_tickers_with_dots_and_tables_without_rows(spark, scratch):
+    # made-up closes
+    days = [dt.date(2024, 1, d) for d in (2, 3, 4)]
+    rows = [(d, t, c, dt.datetime(2024, 1, 5)) for t in ("KLV.B", "A`B") for d, c in zip(days, (10.0, 11.0, 9.9), strict=True)]
+    quotes = spark.createDataFrame(rows, "quote_date date, symbol string, close double, received_at timestamp")
+    tickers = refresh.busiest_tickers(price_ops.select_closes(quotes))
+    assert tickers == ["A`B", "KLV.B"]
+    counts = refresh.workbook_datasets(spark, quotes, tickers, f"{scratch}/dots").collect()
+    assert {r.sheet: r.row_count for r in counts} == {"summary": 2, "daily_prices": 3, "daily_returns": 2}
+    sheet = spark.read.parquet(f"{scratch}/dots/daily_returns")
+    assert sheet.columns == ["trade_date", "A`B", "KLV.B"]
+    assert sorted(map(tuple, sheet.collect())) == [(days[1], 0.1, 0.1), (days[2], -0.1, -0.1)]
+    none = refresh.workbook_datasets(spark, quotes.where("false"), [], f"{scratch}/none").collect()
+    assert {r.row_count for r in none} == {0}
