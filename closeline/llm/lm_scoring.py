@@ -20,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,44 +40,87 @@ FIRST, FURTHER = b" ", b"\n"
 SIDE = 3
 WIDTH = 32
 
-#: Tokens per training step, size of a step, and tokens that are trained on at least, by repeating a small corpus.
+#: Tokens per training step and scored at a time, size of a step, and tokens that are trained on at least, by repeating a small corpus.
 BATCH = 32_768
+SCORED = 65_536
 RATE = 0.1
 LEAST = 2_000_000
 
 #: Words that one copy of the network is trained on, about; their number alone decides how many copies there are.
 COPY = 10_000_000
 
-#: Words or rows of the network that a task holds or sends at a time.
+#: Exponents of this size neither overflow nor vanish, even summed.
+SAFE = 70
+
+#: Different words that a task counts, and rows of the network that it sends, at a time.
 MOST = 400_000
 ROWS = 4096
 
 
-class Tokens(dict):
-    """Word (bytes) to its token numbers, remembered for the words seen lately."""
-
-    def __init__(self, vocabulary: dict[bytes, int]) -> None:
-        super().__init__()
-        self.vocabulary = vocabulary
-
-    def __missing__(self, word: bytes) -> tuple[int, ...]:
-        if len(self) >= MOST:
-            self.clear()
-        known = self.vocabulary.get(word)
-        self[word] = found = tuple(self._spelled(word)) if known is None else (known,)
-        return found
-
-    def _spelled(self, word: bytes) -> Iterator[int]:
-        for start in range(0, len(word), PIECE):
-            piece, mark = word[start : start + PIECE], FURTHER if start else FIRST
-            if mark + piece in self.vocabulary:
-                yield self.vocabulary[mark + piece]
-            else:
-                for i in range(len(piece)):
-                    yield self.vocabulary[(FURTHER if start + i else FIRST) + piece[i : i + 1]]
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), dtype=np.int32)
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of binary texts in one array, and where the words of each text end; a null text has none."""
+    parts = pc.ascii_split_whitespace(texts.fill_null(b"").view(pa.string()))
+    words, sizes = parts.flatten().view(pa.binary()), pc.list_value_length(parts).to_numpy()
+    real = pc.not_equal(pc.binary_length(words), 0)  # white space at either end of a text leaves an empty part
+    seen = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])
+    return words.filter(real), seen[np.cumsum(sizes)]
+
+
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of all runs one after another; a run has ``sizes`` numbers from ``starts`` on."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
+class Tokens:
+    """Turns words into the numbers of their tokens, each different word of a block once."""
+
+    def __init__(self, tokens: list[bytes]) -> None:
+        self.known = pa.array(tokens, pa.binary())
+        pieces = [(self._key(token), i) for i, token in enumerate(tokens) if token[:1] in (FIRST, FURTHER)]
+        self.keys, self.numbers = np.array(sorted(pieces), dtype=np.int64).reshape(-1, 2).T
+
+    @staticmethod
+    def _key(token: bytes) -> int:
+        """A marked piece as one number: its mark, length and bytes."""
+        return ((token[:1] == FURTHER) * 4 + len(token) - 1 << 8 * PIECE) + int.from_bytes(token[1:].ljust(PIECE, b"\0"))
+
+    def _spelled(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of words that are not in the vocabulary, and how many each word has."""
+        sizes = pc.binary_length(words).to_numpy().astype(np.int64)
+        text = np.frombuffer(b"".join(words.to_pylist()) + bytes(PIECE), dtype=np.uint8).astype(np.int64)
+        counts = -(-sizes // PIECE)
+        word = np.repeat(np.arange(len(sizes)), counts)
+        inside = PIECE * _runs(np.zeros_like(counts), counts)
+        at, length = (np.cumsum(sizes) - sizes)[word] + inside, np.minimum(PIECE, sizes[word] - inside)
+
+        def keys(at: np.ndarray, length: np.ndarray, further: np.ndarray) -> np.ndarray:
+            found = further * 4 + length
+            for i in range(PIECE):
+                found = (found << 8) + np.where(i < length, text[at + i], 0)
+            return found
+
+        key = keys(at, length, inside > 0)
+        place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        rare = self.keys[place] != key
+        parts = np.where(rare, length, 1)
+        found = np.repeat(self.numbers[place], parts)
+        # a rare piece is spelled in bytes
+        single = _runs(at[rare], length[rare])
+        further = _runs(inside[rare], length[rare]) > 0
+        found[np.repeat(rare, parts)] = self.numbers[np.searchsorted(self.keys, keys(single, np.ones_like(single), further))]
+        return found, np.bincount(word, parts, len(sizes)).astype(np.int64)
+
+    def of(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all words, and where those of each word end."""
+        coded = words.dictionary_encode()
+        number = pc.index_in(coded.dictionary, value_set=self.known)
+        new = number.is_null().to_numpy(zero_copy_only=False)
+        spelled, counts = self._spelled(coded.dictionary.filter(number.is_null()))
+        numbers = np.concatenate([number.fill_null(0).to_numpy(), spelled]).astype(np.int32)
+        starts, sizes = np.arange(len(new)), np.ones(len(new), dtype=np.int64)
+        starts[new], sizes[new] = len(new) + np.cumsum(counts) - counts, counts
+        order = coded.indices.to_numpy()
+        return numbers[_runs(starts[order], sizes[order])], np.cumsum(sizes[order])
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,15 +172,18 @@ def _vocabulary(texts: DataFrame) -> tuple[list[bytes], np.ndarray, int]:
     return tokens, np.array([found[token] for token in tokens], dtype=float), total
 
 
-def _softmax(hidden: np.ndarray, weights: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probabilities of the right rows of ``weights``, and the probabilities of all rows."""
-    scores = hidden @ weights.T
-    scores -= scores.max(axis=1, keepdims=True)
-    found = scores[np.arange(len(right)), right]
-    np.exp(scores, out=scores)
-    total = scores.sum(axis=1, keepdims=True)
-    scores /= total
-    return found - np.log(total[:, 0]), scores
+def _softmax(hidden: np.ndarray, weights: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-probabilities of the right rows of ``weights``, and for all rows their odds and what these sum to.
+
+    Odds have a row per row of ``weights``, so that sums run over whole rows.
+    """
+    odds = weights @ hidden.T
+    if odds.max() > SAFE or odds.min() < -SAFE:
+        odds -= odds.max(axis=0)
+    found = odds[right, np.arange(len(right))]
+    np.exp(odds, out=odds)
+    total = np.ones(len(odds), dtype=odds.dtype) @ odds
+    return found - np.log(total), odds, total
 
 
 @dataclass
@@ -189,7 +236,7 @@ class Model:
 
     def _learn(self, at: slice | np.ndarray, slope: np.ndarray) -> None:
         self.learned[at] += np.einsum("ij,ij->i", slope, slope) / WIDTH
-        self.rows[at] -= RATE * slope / np.sqrt(self.learned[at])[:, None]
+        self.rows[at] -= slope * (RATE / np.sqrt(self.learned[at]))[:, None]
 
     def run(self, padded: np.ndarray, learn: bool = False) -> np.ndarray:
         """Log-probability of each token but the SIDE outer ones on either end; 0 for edges."""
@@ -213,12 +260,14 @@ class Model:
                 if high - low == 1:
                     continue
                 part, at, chosen = slice(start, stop), slice(first + low, first + high), right[start:stop] - low
-                inner, error = _softmax(seen[part], self.rows[at], chosen)
+                weights, states = self.rows[at], seen[part]
+                inner, error, total = _softmax(states, weights, chosen)
                 found[part] += inner
                 if learn:
-                    error[np.arange(len(chosen)), chosen] -= 1
-                    back[part] += error @ self.rows[at]
-                    self._learn(at, error.T @ seen[part])
+                    error[chosen, np.arange(len(chosen))] -= total
+                    share = (1 / total)[:, None]
+                    back[part] += (error.T @ weights) * share
+                    self._learn(at, error @ (states * share))
         if learn:
             slope = np.zeros_like(hidden)
             slope[order] = back * (1 - seen**2)  # 0 for the last column
@@ -237,8 +286,9 @@ class Model:
         """Summed log-probability of each text."""
         gap = np.full(SIDE, self.edge, dtype=np.int32)
         padded = np.concatenate([gap, *chain.from_iterable((text, gap) for text in texts)])
-        steps = range(0, len(padded) - 2 * SIDE, BATCH)
-        found = [self.run(padded[start : start + BATCH + 2 * SIDE], learn) for start in steps]
+        size = BATCH if learn else SCORED
+        steps = range(0, len(padded) - 2 * SIDE, size)
+        found = [self.run(padded[start : start + size + 2 * SIDE], learn) for start in steps]
         ends = np.cumsum([len(text) + SIDE for text in texts])
         sums = np.concatenate([[0.0], np.cumsum(np.concatenate([*found, np.zeros(SIDE)]))])
         return np.diff(sums[ends - SIDE], prepend=0.0)
@@ -246,10 +296,12 @@ class Model:
 
 def _tokenized(batches: Iterable[pa.RecordBatch], model: Model) -> Iterator[tuple[pa.RecordBatch, list[int], list[np.ndarray]]]:
     """Blocks of rows with the number of words and the tokens of each text."""
-    tokens = Tokens({token: i for i, token in enumerate(model.tokens)})
+    tokens = Tokens(model.tokens)
     for block in blocks(batches, "text"):
-        words = [(text or b"").split() for text in block.column("text").to_pylist()]
-        yield block, [len(w) for w in words], [tokens.of(w) for w in words]
+        words, ends = _split(block.column("text"))
+        found, stops = tokens.of(words)
+        stops = np.concatenate([[0], stops])[ends]
+        yield block, np.diff(ends, prepend=0).tolist(), np.split(found, stops[:-1])
 
 
 def _trained(model: Model, repeats: int) -> Callable:
