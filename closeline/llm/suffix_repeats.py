@@ -1,9 +1,9 @@
 """Removal of bytes that an earlier document has too, found by sorting suffixes.
 
 A byte goes if a string of WINDOW bytes that covers it also starts in a
-document with a smaller id. Equal strings are neighbours in suffix order. Two
-suffixes are compared by binary search for their common extension, on prefix
-polynomial hashes; strings found equal are verified byte by byte.
+document with a smaller id. Equal strings are neighbours in suffix order.
+Suffixes are sorted by a few bytes at a time, and only those that still tie by
+the next ones, so strings found equal are equal in every byte.
 
 Sorting every suffix of a corpus would shuffle many times its size, so only
 those that can matter are sorted:
@@ -217,60 +217,26 @@ def _send_texts(table: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
     return pa.table({"bucket": groups, "shard": number, **lists, "text": text})
 
 
-def _after(data: np.ndarray, hashes: Hashes, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether suffix a comes after b, by the byte after their common extension; they differ within WINDOW bytes."""
-    low, high = np.zeros(len(a), dtype=np.int64), np.full(len(a), WINDOW - 1)
-    for _ in range(WINDOW.bit_length()):
-        middle = (low + high + 1) // 2
-        same = hashes.of(a, a + middle) == hashes.of(b, b + middle)
-        low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-    return data[a + low] > data[b + low]
-
-
 def sort_suffixes(data: np.ndarray, at: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of the suffixes ``at`` within their groups, and whether each one equals its predecessor in WINDOW bytes.
 
-    Eight bytes are compared as a number; suffixes that share them are merge
-    sorted. All pairs of sorted runs merge at once: each suffix finds its rank
-    in the other run by binary search.
+    The next bytes of each suffix are sorted as one number, led by the number
+    of the suffixes that it ties with. Only those that still tie go on.
+    Groups are numbers of 32 bits.
     """
-    hashes, start = Hashes(data), np.zeros(len(at), dtype=np.uint64)
-    whole = hashes.each(WINDOW)[at]
-    for i in range(8):
-        start = start << np.uint64(8) | data[at + i].astype(np.uint64)
-    order = np.lexsort((start, group))
-    tied = np.append(False, (start[order[1:]] == start[order[:-1]]) & (group[order[1:]] == group[order[:-1]]))
-    heads = np.flatnonzero(~tied)
-    sizes = np.diff(np.append(heads, len(at)))
-    begin, end = np.repeat(heads, sizes), np.repeat(heads + sizes, sizes)
-    width, place = 1, np.flatnonzero(end - begin > 1)
-    while len(place):
-        run = (place - begin[place]) // width
-        other = begin[place] + (run ^ 1) * width
-        limit = np.minimum(other + width, end[place])
-        merged = np.flatnonzero(other < limit)
-        here, run, other, limit = place[merged], run[merged], other[merged], limit[merged]
-        own, low, high = order[here], other.copy(), limit
-        searching = np.arange(len(here))
-        while len(searching):
-            middle = (low[searching] + high[searching]) // 2
-            a, b = own[searching], order[middle]
-            up = run[searching] % 2 == 1  # of equal suffixes, those of the first run stay in front
-            differ = np.flatnonzero(whole[a] != whole[b])
-            up[differ] = _after(data, hashes, at[a[differ]], at[b[differ]])
-            low[searching[up]], high[searching[~up]] = middle[up] + 1, middle[~up]
-            searching = searching[low[searching] < high[searching]]
-        order[here - (run % 2) * width + low - other] = own
-        width *= 2
-        place = place[(end - begin)[place] > width]
-    same = np.zeros(len(at), dtype=bool)
-    near = np.flatnonzero(tied)
-    near = near[whole[order[near]] == whole[order[near - 1]]]
-    a, b = at[order[near]], at[order[near - 1]]
-    verified = np.ones(len(near), dtype=bool)
-    for i in range(WINDOW):
-        verified &= data[a + i] == data[b + i]
-    same[near] = verified
+    words = np.ndarray(len(data) + 1, ">u8", np.append(data, np.zeros(8, dtype=np.uint8)), strides=1)
+    order, same = np.arange(len(at)), np.zeros(len(at), dtype=bool)
+    place, tie, depth = order.copy(), group.astype(np.uint32).astype(np.uint64), 0
+    while depth < WINDOW and len(place):
+        taken = min((64 - int(tie.max()).bit_length()) // 8, WINDOW - depth, 7)
+        bits = np.uint64(8 * taken)
+        key = tie << bits | words[at[order[place]] + depth].astype(np.uint64) >> np.uint64(64) - bits
+        found = np.argsort(key)
+        order[place], key = order[place[found]], key[found]
+        equal = np.concatenate([[False], key[1:] == key[:-1], [False]])
+        same[place] = equal[:-1]
+        left = equal[:-1] | equal[1:]
+        place, tie, depth = place[left], np.cumsum(~equal[:-1][left], dtype=np.uint64), depth + taken
     return order, same
 
 

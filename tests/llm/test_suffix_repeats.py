@@ -90,3 +90,14 @@ def test_suffixes_are_sorted_within_groups():
     strings = [(int(group[i]), data[i : i + WINDOW].tobytes()) for i in at[order]]
     assert strings == sorted(strings)
     assert same.tolist() == [False] + [a == b for a, b in zip(strings, strings[1:], strict=False)]
+
+
+def test_only_suffixes_that_tie_are_sorted_again(monkeypatch):
+    data = np.random.default_rng(4).integers(0, 256, 4000).astype(np.uint8)
+    data[3000:3060] = data[100:160]
+    sizes, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda keys: sizes.append(len(keys)) or argsort(keys))
+    at = np.arange(len(data) - WINDOW)
+    _, same = sort_suffixes(data, at, np.zeros(len(at), dtype=np.int64))
+    assert same.sum() == 60 - WINDOW + 1
+    assert sizes[0] == len(at) and 0 < max(sizes[1:]) <= 2 * 60
